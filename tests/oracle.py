@@ -34,7 +34,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
         ts = pd.Timestamp(v)
@@ -56,7 +56,7 @@ def _key(v):
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     norm = _normalise(df)
-    rows = [tuple(_plain(v) for v in r) for r in norm.itertuples(index=False, name=None)]
+    rows = [tuple(_plain(v) for v in r) for r in norm.astype(object).itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 
 

@@ -17,8 +17,10 @@ from tidemark.operators.traffic import cap_per_group
 from tidemark.operators.windows import event_time, sliding_window_agg
 from tidemark.sources.tables import read_table
 
-# Buckets that split one user's ordered clicks over several tasks.
-HOUR_BUCKET = F.floor(F.col("ts_s") / 3600)
+
+def hour_bucket() -> F.Column:
+    """Hour of ``ts_s``: splits one key's ordered rows over several tasks."""
+    return F.floor(F.col("ts_s") / 3600)
 SEQ_BUCKET_WIDTH = 1 << 16
 
 
@@ -119,7 +121,7 @@ def click_quota(spark: SparkSession, data_dir: str, quota: int = 10, expiry_s: i
     """
     clicks = ad_clicks(spark, data_dir).select("seq", "user_id", "ts_s")
     order = [F.col("ts_s"), F.col("seq")]
-    runs = number_runs(clicks, ["user_id"], order, HOUR_BUCKET,
+    runs = number_runs(clicks, ["user_id"], order, hour_bucket(),
                        lambda d: (F.col("ts_s") - F.col("prev1_ts_s")) >= expiry_s, ["ts_s"])
 
     def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
