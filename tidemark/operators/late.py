@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 def arrival_watermark(
     events: DataFrame,
     event_time_s: Column,
-    arrival_col: str,
+    arrival_order: Column,
     delay_s: int,
-    bucket_s: int = 1,
+    bucket_width: int,
     out_col: str = "watermark_s",
 ) -> DataFrame:
     """Add the watermark each row saw on arrival, in epoch seconds.
 
     ``watermark = max(event time of rows arriving strictly earlier) - delay_s``;
-    null when nothing arrived earlier.
+    null when nothing arrived earlier. ``arrival_order`` is numeric (epoch
+    micros of an arrival instant, or an offset); ``bucket_width`` is in its
+    units and sets the size of the arrival buckets.
     """
-    bucket_us = bucket_s * 1_000_000
-    a = F.unix_micros(F.col(arrival_col))
-    staged = events.withColumn("_et", event_time_s).withColumn("_a", a) \
-                   .withColumn("_ab", F.col("_a") - F.pmod(F.col("_a"), F.lit(bucket_us)))
+    staged = (events.withColumn("_et", event_time_s).withColumn("_a", arrival_order)
+                    .withColumn("_ab", F.col("_a") - F.pmod(F.col("_a"), F.lit(bucket_width))))
     per_bucket = staged.groupBy("_ab").agg(F.max("_et").alias("_bmax"))
     earlier_buckets = per_bucket.select(
         "_ab",
@@ -57,7 +57,8 @@ def route_late(
     window end, in epoch seconds, is at most the arrival watermark.
     """
     end_s = event_time_s - F.pmod(event_time_s, F.lit(window_s)) + F.lit(window_s)
-    marked = arrival_watermark(events, event_time_s, arrival_col, delay_s, bucket_s)
+    marked = arrival_watermark(events, event_time_s, F.unix_micros(F.col(arrival_col)), delay_s,
+                               bucket_s * 1_000_000)
     return (marked.withColumn("_end", end_s)
                   .withColumn("late", F.coalesce(F.col("_end") <= F.col("watermark_s"), F.lit(False)))
                   .withColumn("window_end", F.timestamp_seconds(F.col("_end")))

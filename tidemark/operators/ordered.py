@@ -116,3 +116,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
         term = left[c].eqNullSafe(renamed[f"_r_{c}"])
         cond = term if cond is None else cond & term
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
+def with_next_match(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    match: Column,
+    cols: Sequence[str],
+    out_col: str = "next_match",
+) -> DataFrame:
+    """Add ``out_col``: a struct of ``cols`` from the first later row of the key where
+    ``match`` holds (strictly after the current row in ``order_by`` order), or null.
+
+    Inside a bucket the first later match comes from a window; otherwise it
+    is the first match of the key's later buckets, found on a table with one
+    row per (key, bucket).
+    """
+    order_names = [f"_o{i}" for i in range(len(order_by))]
+    staged = df.withColumn("_bkt", bucket).withColumn("_m", F.coalesce(match, F.lit(False)))
+    for name, c in zip(order_names, order_by):
+        staged = staged.withColumn(name, c)
+    payload = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
+    later_inside = (Window.partitionBy(*keys, "_bkt").orderBy(*order_by)
+                          .rowsBetween(1, Window.unboundedFollowing))
+    staged = staged.withColumn("_nx", F.first(F.when(F.col("_m"), payload), ignorenulls=True).over(later_inside))
+    per_bucket = staged.groupBy(*keys, "_bkt").agg(F.min(F.when(F.col("_m"), payload)).alias("_bf"))
+    later_buckets = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    carry = per_bucket.select(*keys, "_bkt", F.first("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
+    out = join_null_safe(staged, carry, [*keys, "_bkt"])
+    found = F.coalesce(F.col("_nx"), F.col("_carry"))
+    return (out.withColumn(out_col, F.struct(*[found[c].alias(c) for c in cols]))
+               .withColumn(out_col, F.when(found.isNotNull(), F.col(out_col)))
+               .drop("_bkt", "_m", "_nx", "_carry", *order_names))

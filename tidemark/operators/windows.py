@@ -89,6 +89,7 @@ def sliding_window_agg(
     keys: Sequence[str],
     sums: dict[str, Column] | None = None,
     count_col: str = "cnt",
+    min_start: Column | None = None,
 ) -> DataFrame:
     """Row count (and sums of additive measures) per key in sliding windows.
 
@@ -97,6 +98,10 @@ def sliding_window_agg(
     row: ``window_start``, ``window_end``, the keys, ``count_col`` and one
     column per entry of ``sums``. Null keys form their own group.
 
+    ``min_start`` (epoch micros, optional) is the earliest window start a row
+    may still count in; a row counts only in its windows starting at or after
+    it (allowed lateness), and in none when all its windows start earlier.
+
     Plan: one partial+final aggregate to panes, a small exchange of pane change
     events clustered by key, a running sum, and an explode of each constant
     stretch into the window starts it covers. Per key the work is bounded by
@@ -106,18 +111,27 @@ def sliding_window_agg(
     size, slide = _micros(size_s), _micros(slide_s)
     sums = dict(sums or {})
     if size % slide != 0 or size < slide:
+        if min_start is not None:
+            raise ValueError("min_start needs a size that is a multiple of the slide")
         return _sliding_window_agg_expand(df, time_col, size_s, slide_s, keys, sums, count_col)
 
     t = F.unix_micros(F.col(time_col))
-    pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
-    panes = (df.select(*keys, pane, *[c.alias(f"_v_{name}") for name, c in sums.items()])
-               .groupBy(*keys, "_pane")
-               .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in sums]))
-
+    pane = t - F.pmod(t, F.lit(slide))
     # Pane p is inside windows starting in [p - size + slide, p]: it enters at
-    # start p - size + slide and leaves at start p + slide.
+    # start p - size + slide (or later, with min_start) and leaves at p + slide.
+    first = pane - F.lit(size - slide)
+    if min_start is not None:
+        aligned = min_start + F.pmod(F.lit(slide) - F.pmod(min_start, F.lit(slide)), F.lit(slide))
+        first = F.greatest(first, aligned)
+    staged = df.select(*keys, pane.alias("_pane"), first.alias("_first"),
+                       *[c.alias(f"_v_{name}") for name, c in sums.items()])
+    if min_start is not None:
+        staged = staged.where(F.col("_first") <= F.col("_pane"))
+    panes = (staged.groupBy(*keys, "_pane", "_first")
+                   .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in sums]))
+
     enter = F.struct(
-        (F.col("_pane") - F.lit(size - slide)).alias("s"),
+        F.col("_first").alias("s"),
         F.col("_n").alias("dn"),
         *[F.col(f"_v_{n}").alias(f"d_{n}") for n in sums],
     )

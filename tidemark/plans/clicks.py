@@ -21,6 +21,8 @@ from tidemark.sources.tables import read_table
 def hour_bucket() -> F.Column:
     """Hour of ``ts_s``: splits one key's ordered rows over several tasks."""
     return F.floor(F.col("ts_s") / 3600)
+
+
 SEQ_BUCKET_WIDTH = 1 << 16
 
 

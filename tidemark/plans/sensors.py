@@ -59,6 +59,7 @@ SELECT line_no, CASE WHEN status = 'ok' THEN a END AS sensor_id,
 FROM g
 """
 
+
 READINGS_SQL = f"(SELECT line_no, sensor_id, ts_s, temperature FROM ({SENSOR_INGEST_SQL}) WHERE status = 'ok')"
 
 

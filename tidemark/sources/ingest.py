@@ -32,17 +32,15 @@ def parse_sensor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     parts = F.split(line, ",", -1)
     sid, ts_txt, temp_txt = _strip(F.get(parts, 0)), _strip(F.get(parts, 1)), _strip(F.get(parts, 2))
-    ts = F.when(ts_txt.rlike(_INT_RE), F.expr("try_cast(_ts_txt AS BIGINT)"))
-    staged = lines.withColumn("_ts_txt", ts_txt)
+    ts = F.when(ts_txt.rlike(_INT_RE), ts_txt.try_cast("bigint"))
     ok = ((F.size(parts) == 3) & (F.length(sid) > 0) & ts.isNotNull() & temp_txt.rlike(_DECIMAL_RE))
     status = (F.when(line.rlike(_SPACE_ONLY_RE), "blank")
                .when(F.coalesce(ok, F.lit(False)), "ok").otherwise("rejected"))
-    return (staged.withColumn("status", status)
-                  .withColumn("sensor_id", F.when(F.col("status") == "ok", sid))
-                  .withColumn("ts_s", F.when(F.col("status") == "ok", ts))
-                  .withColumn("temp_text", F.when(F.col("status") == "ok", temp_txt))
-                  .withColumn("temperature", F.col("temp_text").cast("double"))
-                  .drop("_ts_txt"))
+    return (lines.withColumn("status", status)
+                 .withColumn("sensor_id", F.when(F.col("status") == "ok", sid))
+                 .withColumn("ts_s", F.when(F.col("status") == "ok", ts))
+                 .withColumn("temp_text", F.when(F.col("status") == "ok", temp_txt))
+                 .withColumn("temperature", F.col("temp_text").try_cast("double")))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -86,11 +84,10 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     def metric(i: int) -> Column:
         field = F.get(parts, i)
         name = F.substring_index(field, ":", 1)
-        has_colon = F.instr(field, ":") > 0
-        number = F.when(has_colon, F.expr(f"substr(get(split({line_col}, ',', -1), {i}), "
-                                          f"instr(get(split({line_col}, ',', -1), {i}), ':') + 1)"))
-        ok = has_colon & (F.length(name) > 0) & number.rlike(_DECIMAL_RE)
-        return F.struct(name.alias("metric"), number.cast("double").alias("value"), ok.alias("ok"))
+        colon = F.instr(field, ":")
+        number = F.when(colon > 0, field.substr(colon + 1, F.length(field)))
+        ok = (colon > 0) & (F.length(name) > 0) & number.rlike(_DECIMAL_RE)
+        return F.struct(name.alias("metric"), F.when(ok, number).try_cast("double").alias("value"), ok.alias("ok"))
 
     metrics = F.array(metric(2), metric(3), metric(4))
     names_distinct = F.size(F.array_distinct(F.transform(metrics, lambda m: m["metric"]))) == 3
