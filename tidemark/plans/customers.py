@@ -63,7 +63,7 @@ def customer_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_messages(spark, data_dir).select("msg_offset", "msg_ts", "status", "cust_id", "cust_key")
 
 
-CUSTOMER_MESSAGES_SQL = """
+PARSED_MESSAGES_SQL = """
 WITH m AS (SELECT msg_offset, make_timestamp(epoch_us(msg_ts)) AS msg_ts, payload,
                   coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS ok FROM customer_msgs),
 f AS (SELECT *, CASE WHEN ok THEN json_type(payload, '$.custId') END AS ti,
@@ -88,10 +88,10 @@ FROM t
 """
 
 CUSTOMER_JSON_INGEST_SQL = f"""
-SELECT msg_offset, msg_ts, status, cust_id, cust_key FROM ({CUSTOMER_MESSAGES_SQL})
+SELECT msg_offset, msg_ts, status, cust_id, cust_key FROM ({PARSED_MESSAGES_SQL})
 """
 
-VALID_SQL = f"(SELECT * FROM ({CUSTOMER_MESSAGES_SQL}) WHERE status = 'ok')"
+VALID_SQL = f"(SELECT * FROM ({PARSED_MESSAGES_SQL}) WHERE status = 'ok')"
 
 
 def customer_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

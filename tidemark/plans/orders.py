@@ -37,7 +37,7 @@ def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pay_receipts")
 
 
-PAYMENTS_SQL = "(SELECT * FROM order_events WHERE event_type = 'pay' AND length(tx_id) > 0)"
+PAY_EVENTS_SQL = "(SELECT * FROM order_events WHERE event_type = 'pay' AND length(tx_id) > 0)"
 
 
 def order_timeout(spark: SparkSession, data_dir: str, limit_s: int = 900) -> DataFrame:
@@ -169,7 +169,7 @@ def payment_interval_join(spark: SparkSession, data_dir: str, lower_s: int = -5,
 
 PAYMENT_INTERVAL_JOIN_SQL = f"""
 SELECT p.seq AS pay_seq, r.seq AS receipt_seq, p.tx_id, p.order_id, p.ts_s AS pay_ts, r.ts_s AS receipt_ts, r.pay_channel
-FROM {PAYMENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id WHERE r.ts_s - p.ts_s BETWEEN -5 AND 10
+FROM {PAY_EVENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id WHERE r.ts_s - p.ts_s BETWEEN -5 AND 10
 """
 
 
@@ -181,7 +181,7 @@ def payment_receipt_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYMENT_RECEIPT_EQUI_JOIN_SQL = f"""
 SELECT p.seq AS pay_seq, r.seq AS receipt_seq, p.tx_id, p.order_id, p.ts_s AS pay_ts, r.ts_s AS receipt_ts, r.pay_channel
-FROM {PAYMENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id
+FROM {PAY_EVENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id
 """
 
 
@@ -195,7 +195,7 @@ def payment_window_join(spark: SparkSession, data_dir: str, size_s: int = 5) ->
 
 PAYMENT_WINDOW_JOIN_SQL = f"""
 SELECT make_timestamp((p.ts_s - p.ts_s % 5) * 1000000) AS window_start, p.tx_id, p.seq AS pay_seq, r.seq AS receipt_seq
-FROM {PAYMENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id AND r.ts_s - r.ts_s % 5 = p.ts_s - p.ts_s % 5
+FROM {PAY_EVENTS_SQL} p JOIN pay_receipts r ON r.tx_id = p.tx_id AND r.ts_s - r.ts_s % 5 = p.ts_s - p.ts_s % 5
 """
 
 
@@ -228,7 +228,7 @@ def payment_reconcile(spark: SparkSession, data_dir: str, before_s: int = 3, aft
 
 
 PAYMENT_RECONCILE_SQL = f"""
-WITH p AS (SELECT tx_id, arg_min(order_id, (ts_s, seq)) AS order_id, min(ts_s) AS pay_ts FROM {PAYMENTS_SQL} GROUP BY tx_id),
+WITH p AS (SELECT tx_id, arg_min(order_id, (ts_s, seq)) AS order_id, min(ts_s) AS pay_ts FROM {PAY_EVENTS_SQL} GROUP BY tx_id),
 r AS (SELECT tx_id, arg_min(pay_channel, (ts_s, seq)) AS pay_channel, min(ts_s) AS receipt_ts FROM pay_receipts GROUP BY tx_id),
 j AS (SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, p.order_id, p.pay_ts, r.receipt_ts, r.pay_channel,
              (p.tx_id IS NOT NULL AND r.tx_id IS NOT NULL AND r.receipt_ts - p.pay_ts BETWEEN -3 AND 5) AS m,

@@ -44,7 +44,7 @@ SELECT log_offset, CASE WHEN ok THEN p[1] END AS ip, CASE WHEN ok THEN p[2] END
 FROM v
 """
 
-REQUESTS_SQL = f"(SELECT * EXCLUDE (rejected) FROM ({ACCESS_LOG_INGEST_SQL}) WHERE NOT rejected)"
+VALID_REQUESTS_SQL = f"(SELECT * EXCLUDE (rejected) FROM ({ACCESS_LOG_INGEST_SQL}) WHERE NOT rejected)"
 
 
 def hot_pages(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5, n: int = 3,
@@ -69,7 +69,7 @@ def hot_pages(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: in
 
 
 HOT_PAGES_SQL = f"""
-WITH r AS {REQUESTS_SQL},
+WITH r AS {VALID_REQUESTS_SQL},
 w AS (SELECT *, epoch(event_time)::BIGINT AS et,
              max(epoch(event_time)::BIGINT) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
       FROM r),
@@ -90,7 +90,7 @@ def minute_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 MINUTE_METHOD_COUNTS_SQL = f"""
 SELECT method, strftime(time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE, '%Y-%m-%d %H:%M:%S')
        AS window_end_text, count(*) AS cnt
-FROM {REQUESTS_SQL} GROUP BY 1, 2
+FROM {VALID_REQUESTS_SQL} GROUP BY 1, 2
 """
 
 
@@ -105,8 +105,8 @@ def url_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 URL_TOKENS_SQL = f"""
 WITH t AS (SELECT log_offset, unnest(list_filter(regexp_split_to_array(url, '[_?]'), lambda x: length(x) > 0)) AS token
-           FROM {REQUESTS_SQL}),
-u AS (SELECT log_offset, list_filter(regexp_split_to_array(url, '[_?]'), lambda x: length(x) > 0) AS l FROM {REQUESTS_SQL})
+           FROM {VALID_REQUESTS_SQL}),
+u AS (SELECT log_offset, list_filter(regexp_split_to_array(url, '[_?]'), lambda x: length(x) > 0) AS l FROM {VALID_REQUESTS_SQL})
 SELECT log_offset, CAST(i AS INTEGER) AS pos, l[i] AS token, CAST(length(l[i]) AS INTEGER) AS token_length
 FROM u, range(1, len(l) + 1) AS q(i)
 """
@@ -122,7 +122,7 @@ IP_FINGERPRINT_SQL = f"""
 WITH h AS (SELECT log_offset, ip,
                   list_reduce(list_prepend(0::BIGINT, list_transform(string_split(ip, ''), lambda c: ord(c)::BIGINT)),
                               lambda a, c: (a * 31 + c) % 4294967296) AS u
-           FROM {REQUESTS_SQL}),
+           FROM {VALID_REQUESTS_SQL}),
 s AS (SELECT log_offset, ip, CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS h FROM h),
 t AS (SELECT *, ((h * 23 - 10000) % 4294967296 + 4294967296) % 4294967296 AS v FROM s)
 SELECT log_offset, ip, CAST(h AS INTEGER) AS ip_hash,
