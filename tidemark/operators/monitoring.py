@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_previous, with_running_totals
-from tidemark.operators.runs import apply_per_run, run_slices
+from tidemark.operators.runs import apply_per_run, object_column, run_slices
 
 
 def jump_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bucket: Column,
@@ -136,7 +136,7 @@ def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bu
             t = pdf[ts].to_numpy()[a:b].astype(np.float64)
             rises = np.flatnonzero(pdf["_rise"].to_numpy()[a:b])
             end_t = pdf["_next_ts"].to_numpy()[b - 1]
-            k = pdf[key].iloc[a]
+            k = pdf[key].to_numpy(dtype=object)[a]
             r = 0
             while r < len(rises):
                 start = t[rises[r]]
@@ -149,8 +149,9 @@ def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bu
                 if pd.isna(end_t) or deadline <= float(end_t):
                     out_key.append(k); out_rise.append(start); out_alert.append(deadline)
                 break
-        return pd.DataFrame({key: out_key, "rise_ts": np.asarray(out_rise, dtype=np.int64),
+        return pd.DataFrame({key: object_column(out_key), "rise_ts": np.asarray(out_rise, dtype=np.int64),
                              "alert_ts": np.asarray(out_alert, dtype=np.int64)})
 
     key_type = readings.schema[key].dataType.simpleString()
-    return apply_per_run(runs, [key], "run_id", per_run, f"{key} {key_type}, rise_ts long, alert_ts long")
+    return apply_per_run(runs, [key], "run_id", per_run, f"{key} {key_type}, rise_ts long, alert_ts long",
+                         order=[ts, tie])

@@ -79,23 +79,52 @@ def periods_in_run(t: np.ndarray, length: float) -> tuple[np.ndarray, np.ndarray
 
 
 def apply_per_run(df: DataFrame, keys: Sequence[str], run_col: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: str, runs_per_group: int = 64) -> DataFrame:
-    """Run ``fn`` on groups of whole runs as pandas frames.
-
-    Up to ``runs_per_group`` consecutive runs of one key share a group, which
-    cuts per-group overhead while a hot key still spreads over many groups.
-    ``fn`` must treat each run (same keys and ``run_col``) separately; see
-    ``run_slices``.
+                  schema: str, order: Sequence[str], runs_per_chunk: int = 64,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` over whole runs, streaming each partition through Python once.
+
+    Rows are clustered by (keys, chunk of ``runs_per_chunk`` runs), so a hot
+    key's runs spread over partitions, and sorted by (keys, run, order)
+    inside each partition. ``mapInPandas`` then feeds Arrow batches; a run cut
+    by a batch boundary is carried into the next batch, so ``fn`` always sees
+    complete runs (several per call; split them with ``run_slices``). Memory
+    per task is one batch plus the longest run.
     """
-    pack = F.floor(F.col(run_col) / F.lit(runs_per_group)).alias("_pack")
-    return df.groupBy(*keys, pack).applyInPandas(fn, schema)
+    chunk = F.floor(F.col(run_col) / F.lit(runs_per_chunk))
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = [*keys, run_col]
+    staged = df.repartition(parts, *keys, chunk).sortWithinPartitions(*group_cols, *order)
+
+    def per_partition(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            ids = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+            last_start = int(np.flatnonzero(ids != ids[-1])[-1]) + 1 if (ids != ids[-1]).any() else 0
+            carry = pdf.iloc[last_start:].reset_index(drop=True)
+            if last_start > 0:
+                yield fn(pdf.iloc[:last_start].reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield fn(carry)
+
+    return staged.mapInPandas(per_partition, schema)
 
 
 def run_slices(pdf: pd.DataFrame, keys: Sequence[str], run_col: str, order: Sequence[str]):
-    """Sort a packed group and yield ``(start, stop)`` row ranges, one per run."""
+    """Sort a frame of whole runs and yield ``(start, stop)`` row ranges, one per (keys, run)."""
     pdf.sort_values([*keys, run_col, *order], kind="mergesort", inplace=True, ignore_index=True)
-    ids = pdf[run_col].to_numpy()
+    ids = pdf.groupby([*keys, run_col], sort=False, dropna=False).ngroup().to_numpy()
     cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
     bounds = np.concatenate(([0], cuts, [len(pdf)]))
     for a, b in zip(bounds[:-1], bounds[1:]):
         yield int(a), int(b)
+
+
+def object_column(values) -> np.ndarray:
+    """Plain object array for string output columns (no Arrow-backed chunks)."""
+    out = np.empty(len(values), dtype=object)
+    out[:] = list(values)
+    return out

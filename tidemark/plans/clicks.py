@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_running_totals
-from tidemark.operators.runs import apply_per_run, number_runs, quota_in_run, run_slices
+from tidemark.operators.runs import apply_per_run, number_runs, object_column, quota_in_run, run_slices
 from tidemark.operators.traffic import cap_per_group
 from tidemark.operators.windows import event_time, sliding_window_agg
 from tidemark.sources.tables import read_table
@@ -134,12 +134,12 @@ def click_quota(spark: SparkSession, data_dir: str, quota: int = 10, expiry_s: i
         return pd.DataFrame({
             "seq": pdf["seq"].to_numpy(),
             "user_id": pdf["user_id"].to_numpy(),
-            "route": np.where(passed, "pass", "drop"),
+            "route": object_column(np.where(passed, "pass", "drop")),
             "prior_count": prior,
         })
 
     return apply_per_run(runs, ["user_id"], "run_id", per_run,
-                         "seq long, user_id long, route string, prior_count int")
+                         "seq long, user_id long, route string, prior_count int", order=["ts_s", "seq"])
 
 
 def province_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def login_fail_burst(spark: SparkSession, data_dir: str, period_s: int = 5, min_
                              "period_start": np.asarray(starts_out, dtype=np.int64),
                              "failures": np.asarray(counts_out, dtype=np.int32)})
 
-    return apply_per_run(runs, ["user_id"], "run_id", per_run, "user_id long, period_start long, failures int")
+    return apply_per_run(runs, ["user_id"], "run_id", per_run, "user_id long, period_start long, failures int",
+                         order=["ts_s", "seq"])
 
 
 def user_parity_partition(spark: SparkSession, data_dir: str) -> DataFrame:
