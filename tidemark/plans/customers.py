@@ -10,7 +10,10 @@ from tidemark.operators.enrich import (
     best_substring_rule,
     validity_ranges,
 )
+from tidemark.sinks.files import rolling_parts
+from tidemark.sources.snapshots import read_rules_file, rule_map_snapshots
 from tidemark.sources.tables import read_table
+from tidemark.streaming.runners import table_snapshot
 
 FIELDS = ("custId", "custInfo", "custPhone")
 
@@ -248,3 +251,58 @@ SELECT m.msg_offset, s.switch_id, s.control FROM customer_msgs m JOIN s
   ON m.msg_ts >= s.vf AND (s.vt IS NULL OR m.msg_ts < s.vt)
 WHERE contains(s.control, 'open')
 """
+
+
+def rolling_file_archive(spark: SparkSession, data_dir: str, max_part_bytes: int = 1 << 30,
+                         roll_every_minutes: int = 3, check_interval_s: int = 60) -> DataFrame:
+    """Every raw message with the minute folder and part file it is archived in.
+
+    Folders are ``dt/hour/minute`` of the arrival time (UTC). A part file
+    closes when it reaches ``max_part_bytes`` of UTF-8 text, and in minutes
+    divisible by ``roll_every_minutes`` at every roll check. Write the result
+    with ``tidemark.sinks.files.write_text_archive``; the live form is
+    ``start_text_archive``, which also closes files at every checkpoint.
+    """
+    msgs = read_table(spark, data_dir, "customer_msgs")
+    parted = rolling_parts(msgs, "msg_ts", "payload", "msg_offset", max_part_bytes, roll_every_minutes,
+                           check_interval_s)
+    return parted.select("msg_offset", "dt", "hour", "minute", "part", "payload")
+
+
+def rule_snapshot(spark: SparkSession, data_dir: str, period_s: int = 60, rules_file: str | None = None,
+                  first_load_from_file: bool = False) -> DataFrame:
+    """The rule map shared with enrichment tasks, reloaded every ``period_s`` from the rule store.
+
+    Reloads start at the first reload instant at or before the earliest
+    customer message. While the store holds no rule, the map of
+    ``rules_file`` (one JSON object) is used when given; otherwise the
+    interval is reported as ``empty``. Output columns: ``loaded_at,
+    replaced_at, source, rule_key, service_type, priority``.
+    """
+    first_msg = read_table(spark, data_dir, "customer_msgs").agg(F.min(F.unix_seconds("msg_ts"))).first()[0]
+    versions = read_table(spark, data_dir, "rule_versions")
+    start = None
+    if first_msg is not None:
+        start = F.timestamp_seconds(F.lit(first_msg // period_s * period_s))
+    fallback = read_rules_file(spark, rules_file) if rules_file else None
+    return rule_map_snapshots(versions, period_s, start, fallback, first_load_from_file)
+
+
+def table_snapshot_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One poll of the keyed customer table: every current profile row with the snapshot id.
+
+    The live form, ``tidemark.streaming.runners.start_table_poll``, repeats
+    this read every 10 seconds and writes each read as a new snapshot.
+    """
+    return table_snapshot(customer_profile_upsert(spark, data_dir), 0)
+
+
+ROLLING_FILE_ARCHIVE_SQL = """
+WITH m AS (SELECT msg_offset, payload, strftime(timezone('UTC', msg_ts), '%Y-%m-%d') AS dt,
+                  strftime(timezone('UTC', msg_ts), '%H') AS hour, strftime(timezone('UTC', msg_ts), '%M') AS minute
+           FROM customer_msgs),
+b AS (SELECT *, coalesce(sum(strlen(payload) + 1) OVER (PARTITION BY dt, hour, minute ORDER BY msg_offset
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM m)
+SELECT msg_offset, dt, hour, minute, CAST(floor(before / 1073741824) AS INTEGER) AS part, payload FROM b
+"""

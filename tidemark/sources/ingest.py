@@ -105,10 +105,12 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_tuple_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse parenthesised tuple text: drop every ``(`` and ``)``, split on commas and keep
-    the first three fields as text (quotes kept). Lines with fewer than three fields are
-    rejected."""
-    parts = F.split(F.translate(F.col(line_col), "()", ""), ",", -1)
-    ok = F.size(parts) >= 3
+    the first three fields as text (quotes kept). Lines with fewer than three fields, not
+    counting empty fields at the end, are rejected."""
+    text = F.translate(F.col(line_col), "()", "")
+    parts = F.split(text, ",", -1)
+    # Splitting on a comma drops trailing empty fields, so "a,b," has two fields.
+    ok = F.coalesce(F.size(F.split(F.regexp_replace(text, ",+$", ""), ",", -1)) >= 3, F.lit(False))
     return (lines.withColumn("rejected", ~ok)
                  .withColumn("f1", F.when(ok, F.get(parts, 0)))
                  .withColumn("f2", F.when(ok, F.get(parts, 1)))
