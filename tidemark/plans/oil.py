@@ -18,7 +18,9 @@ def parsed_oil_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def oil_metric_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per named metric of each valid sample line."""
     ok = parsed_oil_lines(spark, data_dir).where(F.col("status") == "ok")
-    return ok.select("line_no", "equip_id", "ts", F.explode("metrics").alias("m")).select(
+    # ok lines always carry three metrics; explode_outer avoids the optimizer adding a
+    # non-empty-array filter that would re-run the whole parse inside the scan filter.
+    return ok.select("line_no", "equip_id", "ts", F.explode_outer("metrics").alias("m")).select(
         "line_no", "equip_id", "ts", "m.metric", "m.value")
 
 

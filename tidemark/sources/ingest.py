@@ -74,33 +74,39 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A line is ok with exactly five comma-separated fields, a non-empty id, a
     real UTC time and three ``NAME:NUMBER`` fields with distinct non-empty
     names and finite decimal numbers.
+
+    Every check is a plain scalar expression (no lambdas), so the whole parse
+    stays in one generated-code stage.
     """
     line = F.col(line_col)
-    parts = F.split(line, ",", -1)
+    parts = F.col("_parts")
     ts_txt = F.get(parts, 1)
     ts = F.when(ts_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
                 F.try_to_timestamp(ts_txt, F.lit("yyyy-MM-dd HH:mm:ss")))
-
-    def metric(i: int) -> Column:
+    staged = lines.withColumn("_parts", F.split(line, ",", -1))
+    names, numbers, oks = [], [], []
+    for i in (2, 3, 4):
         field = F.get(parts, i)
-        name = F.substring_index(field, ":", 1)
         colon = F.instr(field, ":")
-        number = F.when(colon > 0, field.substr(colon + 1, F.length(field)))
-        ok = (colon > 0) & (F.length(name) > 0) & number.rlike(_DECIMAL_RE)
-        return F.struct(name.alias("metric"), F.when(ok, number).try_cast("double").alias("value"), ok.alias("ok"))
-
-    metrics = F.array(metric(2), metric(3), metric(4))
-    names_distinct = F.size(F.array_distinct(F.transform(metrics, lambda m: m["metric"]))) == 3
-    all_ok = F.forall(metrics, lambda m: m["ok"])
-    ok = ((F.size(parts) == 5) & (F.length(F.get(parts, 0)) > 0) & ts.isNotNull() & all_ok & names_distinct)
+        names.append(F.substring_index(field, ":", 1).alias(f"_n{i}"))
+        numbers.append(F.when(colon > 0, field.substr(colon + 1, F.length(field))).alias(f"_v{i}"))
+    staged = staged.select("*", ts.alias("_ts"), *names, *numbers)
+    for i in (2, 3, 4):
+        n, v = F.col(f"_n{i}"), F.col(f"_v{i}")
+        oks.append((F.length(n) > 0) & v.rlike(_DECIMAL_RE))
+    distinct = (F.col("_n2") != F.col("_n3")) & (F.col("_n2") != F.col("_n4")) & (F.col("_n3") != F.col("_n4"))
+    ok = ((F.size(parts) == 5) & (F.length(F.get(parts, 0)) > 0) & F.col("_ts").isNotNull()
+          & oks[0] & oks[1] & oks[2] & distinct)
     status = (F.when(line.rlike(_SPACE_ONLY_RE), "blank")
                .when(F.coalesce(ok, F.lit(False)), "ok").otherwise("rejected"))
-    return (lines.withColumn("status", status)
-                 .withColumn("equip_id", F.when(F.col("status") == "ok", F.get(parts, 0)))
-                 .withColumn("ts", F.when(F.col("status") == "ok", ts))
-                 .withColumn("metrics", F.when(F.col("status") == "ok",
-                                               F.transform(metrics, lambda m: F.struct(m["metric"].alias("metric"),
-                                                                                       m["value"].alias("value"))))))
+    metrics = F.array(*[F.struct(F.col(f"_n{i}").alias("metric"), F.col(f"_v{i}").try_cast("double").alias("value"))
+                        for i in (2, 3, 4)])
+    is_ok = F.col("status") == "ok"
+    out = (staged.withColumn("status", status)
+                 .withColumn("equip_id", F.when(is_ok, F.get(parts, 0)))
+                 .withColumn("ts", F.when(is_ok, F.col("_ts")))
+                 .withColumn("metrics", F.when(is_ok, metrics)))
+    return out.drop("_parts", "_ts", *[f"_n{i}" for i in (2, 3, 4)], *[f"_v{i}" for i in (2, 3, 4)])
 
 
 def parse_tuple_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
