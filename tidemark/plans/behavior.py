@@ -263,3 +263,21 @@ SELECT count(*) AS rows_in, count(*) FILTER (WHERE behavior = 'pv') AS rows_pv,
        count(*) - count(*) FILTER (WHERE behavior = 'pv') AS rows_other
 FROM user_behavior
 """
+
+
+def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 categories by page views in 1-hour windows sliding every 5 minutes (views with a category)."""
+    views = page_view_events(spark, data_dir).where(F.col("category_id").isNotNull())
+    ranked = traffic.hot_items(views, item_col="category_id", size_s=3600, slide_s=300, n=5)
+    return ranked
+
+
+HOT_CATEGORIES_SQL = """
+WITH pv AS (SELECT category_id, ts_s - ts_s % 300 AS pane FROM user_behavior
+            WHERE behavior = 'pv' AND category_id IS NOT NULL),
+w AS (SELECT category_id, pane - i * 300 AS ws FROM pv, range(0, 12) AS r(i)),
+c AS (SELECT ws, category_id, count(*) AS cnt FROM w GROUP BY ws, category_id),
+r AS (SELECT make_timestamp((ws + 3600) * 1000000) AS window_end, category_id, cnt,
+             CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, category_id) AS INTEGER) AS rank FROM c)
+SELECT window_end, category_id, cnt, rank FROM r WHERE rank <= 5
+"""

@@ -170,3 +170,29 @@ c AS (SELECT province, ts_s - ts_s % 3600 AS h, count(*) AS n FROM ad_clicks GRO
 SELECT p.province, make_timestamp(h.h * 1000000) AS hour_start, coalesce(c.n, 0) AS clicks
 FROM p CROSS JOIN h LEFT JOIN c ON c.province = p.province AND c.h = h.h
 """
+
+
+def bot_click_pairs(spark: SparkSession, data_dir: str, threshold: int = 100, size_s: int = 3600,
+                    slide_s: int = 300) -> DataFrame:
+    """(user, ad) pairs with more than ``threshold`` clicks inside some 1-hour window (sliding every 5 minutes).
+
+    One row per flagged pair: the first window start where it passed the
+    threshold, its peak window count and how many windows passed. Counting
+    runs through pane counts, so the hot fraud pair costs no more than others.
+    """
+    clicks = ad_clicks(spark, data_dir).withColumn("event_time", event_time("ts_s"))
+    counts = sliding_window_agg(clicks, "event_time", size_s, slide_s, ["user_id", "ad_id"])
+    flagged = counts.where(F.col("cnt") > threshold)
+    return flagged.groupBy("user_id", "ad_id").agg(
+        F.min("window_start").alias("first_window_start"), F.max("cnt").alias("peak_clicks"),
+        F.count(F.lit(1)).alias("flagged_windows"))
+
+
+BOT_CLICK_PAIRS_SQL = """
+WITH p AS (SELECT user_id, ad_id, ts_s - ts_s % 300 AS pane FROM ad_clicks),
+w AS (SELECT user_id, ad_id, pane - i * 300 AS ws FROM p, range(0, 12) AS r(i)),
+c AS (SELECT ws, user_id, ad_id, count(*) AS cnt FROM w GROUP BY ALL HAVING count(*) > 100)
+SELECT user_id, ad_id, make_timestamp(min(ws) * 1000000) AS first_window_start, max(cnt) AS peak_clicks,
+       count(*) AS flagged_windows
+FROM c GROUP BY user_id, ad_id
+"""

@@ -260,3 +260,32 @@ def order_events_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_EVENTS_EXACTLY_ONCE_SQL = """
 SELECT seq, order_id, event_type, tx_id, ts_s FROM order_events
 """
+
+
+def order_pay_conversion(spark: SparkSession, data_dir: str, limit_s: int = 900) -> DataFrame:
+    """Per hour of order creation: orders created, orders paid within ``limit_s`` of their create, and the share.
+
+    An order's create time is its earliest ``create`` event; it converts when
+    any ``pay`` event of the order falls in ``[create, create + limit_s)``.
+    One aggregation per order (a handful of events each) and one per hour.
+    """
+    events = order_events(spark, data_dir).select("order_id", "event_type", "ts_s")
+    per_order = events.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "create", F.col("ts_s"))).alias("created_s"),
+        F.collect_list(F.when(F.col("event_type") == "pay", F.col("ts_s"))).alias("pays"))
+    created = per_order.where(F.col("created_s").isNotNull())
+    converted = F.exists("pays", lambda p: (p >= F.col("created_s")) & (p < F.col("created_s") + F.lit(limit_s)))
+    hour = F.timestamp_seconds(F.col("created_s") - F.pmod(F.col("created_s"), F.lit(3600)))
+    per_hour = created.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("created"), F.count(F.when(converted, True)).alias("paid_in_time"))
+    return per_hour.withColumn("conversion", F.col("paid_in_time") / F.col("created"))
+
+
+ORDER_PAY_CONVERSION_SQL = """
+WITH c AS (SELECT order_id, min(ts_s) AS c FROM order_events WHERE event_type = 'create' GROUP BY order_id),
+p AS (SELECT DISTINCT c.order_id FROM c JOIN order_events e
+        ON e.order_id = c.order_id AND e.event_type = 'pay' AND e.ts_s >= c.c AND e.ts_s < c.c + 900)
+SELECT make_timestamp((c.c - c.c % 3600) * 1000000) AS hour_start, count(*) AS created,
+       count(p.order_id) AS paid_in_time, count(p.order_id) / count(*) AS conversion
+FROM c LEFT JOIN p USING (order_id) GROUP BY 1
+"""
