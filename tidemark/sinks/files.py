@@ -53,15 +53,18 @@ def write_text_archive(df: DataFrame, path: str, text: str, mode: str = "append"
 
 
 def start_text_archive(stream: DataFrame, path: str, checkpoint: str, text: str, ts: str,
-                       trigger_s: int = 60, max_records_per_file: int | None = None):
+                       trigger_s: int = 60, max_records_per_file: int | None = None, available_now: bool = False):
     """Archive a stream of text rows under minute folders; files close at each batch commit.
 
     The file sink's commit log keeps the output exactly-once across restarts
-    from ``checkpoint``. ``max_records_per_file`` caps a file's size.
+    from ``checkpoint``. ``max_records_per_file`` caps a file's size. With
+    ``available_now`` it archives what has arrived and stops.
     """
     out = stream.select(F.col(text).alias("value"), *minute_folders(F.col(ts)))
     writer = (out.writeStream.format("text").outputMode("append").partitionBy(*FOLDER_COLS)
-                 .option("checkpointLocation", checkpoint).trigger(processingTime=f"{trigger_s} seconds"))
+                 .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=f"{trigger_s} seconds")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     return writer.start(path)

@@ -109,3 +109,17 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_feed_stream(spark: SparkSession, data_dir: str, name: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one feed of ``data_dir``: its ``<name>.parquet`` folder of arriving files, or,
+    when that is a single file, the files of ``data_dir`` named ``<name>.parquet``."""
+    path = table_path(data_dir, name)
+    local = "://" not in path
+    if local and os.path.isfile(path):
+        reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(data_dir)
+    return read_stream(spark, path, name, max_files_per_trigger)
