@@ -50,3 +50,13 @@ def test_live_archive_writes_minute_folders(spark, scratch_dir):
     want = customers.message_time_archive(spark, data_dir).where(F.col("payload").isNotNull())
     assert out.count() == want.count()
     assert set(out.columns) == {"value", "dt", "hour", "minute"}
+
+
+def test_live_order_timeout_routes_paid_and_timeouts(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    q = cli.start_stream(spark, "order_timeout", data_dir, scratch_dir, available_now=True)
+    q.awaitTermination(300)
+    target = os.path.join(scratch_dir, "order_timeout")
+    got = spark.read.parquet(target)
+    want = orders.order_timeout(spark, data_dir)
+    assert got.select(*want.columns).exceptAll(want).count() == 0

@@ -212,3 +212,35 @@ def test_async_lookup_drops_timeouts_and_keeps_the_rest(spark):
     want = {i for i in range(200) if i % 50 not in (7, 9)}
     assert {r["id"] for r in got} == want
     assert all(r["v"] == f"v{r['id']}" for r in got)
+
+
+def test_live_order_timeouts_match_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming.sequences import order_timeouts
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    events = read_table(spark, data_dir, "order_events")
+    src = os.path.join(scratch_dir, "orders")
+    # Arrival order is seq: write the feed in seq ranges, one file per range, oldest first.
+    bounds = events.selectExpr("min(seq)", "max(seq)").first()
+    step = (bounds[1] - bounds[0]) // 12 + 1
+    for i in range(12):
+        lo = bounds[0] + i * step
+        events.where((F.col("seq") >= lo) & (F.col("seq") < lo + step)).coalesce(1) \
+              .write.parquet(os.path.join(src, f"batch={i:02d}"))
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(src)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    q = (order_timeouts(stream, 900, "2 hours").writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", cp).trigger(availableNow=True).start(out))
+    q.awaitTermination(600)
+    watermark = q.lastProgress["eventTime"].get("watermark")
+    got = spark.read.parquet(out)
+    want = orders.order_timeout(spark, data_dir)
+    # Every decided create matches the batch job exactly, and each appears once.
+    assert got.count() == got.select("create_seq").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    wm_s = int(dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).timestamp())
+    due = want.where(F.col("create_ts") + 900 <= wm_s - 3600)
+    assert due.count() > 0
+    assert due.select("create_seq").exceptAll(got.select("create_seq")).count() == 0

@@ -114,6 +114,14 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
 
     checkpoint = os.path.join(out_dir, "_checkpoints", job)
     target = os.path.join(out_dir, job)
+    if job == "order_timeout":
+        from tidemark.streaming.sequences import order_timeouts
+
+        matched = order_timeouts(read_feed_stream(spark, data_dir, "order_events"))
+        writer = (matched.writeStream.format("parquet").outputMode("append").partitionBy("status")
+                         .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start(target)
     msgs = read_feed_stream(spark, data_dir, "customer_msgs")
     if job == "message_time_archive":
         return start_text_archive(msgs, target, checkpoint, "payload", "msg_ts", available_now=available_now)
@@ -121,7 +129,8 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
         valid = customers.parse_customer_messages(msgs).where(F.col("status") == "ok")
         records = valid.select(F.col("cust_id").alias("key"), F.col("payload").alias("value"))
         return start_topic_forward(records, target, checkpoint, available_now=available_now)
-    raise ValueError(f"{job} has no live form; live jobs: message_time_archive, customer_topic_forward")
+    raise ValueError(f"{job} has no live form; live jobs: order_timeout, message_time_archive, "
+                     "customer_topic_forward")
 
 
 def main(argv: list[str] | None = None) -> None:
