@@ -21,6 +21,7 @@ from tidemark.streaming.runners import start_table_poll, start_window_counts
 
 
 def test_tuple_text_keeps_quotes_and_drops_trailing_empty_fields(spark):
+    # Tuple lines made up for the test, odd ones included.
     lines = spark.createDataFrame(
         [(1, "(1,'a',\"b\")"), (2, "((2,x,y,z))"), (3, "(3,a,)"), (4, "(4,,c)"), (5, ""), (6, None), (7, "5,6,7,,")],
         "line_no long, line string")
@@ -70,6 +71,7 @@ def _brute_map(rows, t, fallback):
     return store
 
 
+# Rule versions made up for the test.
 RULE_ROWS = [
     ("a", "x", 1, "2025-09-01 00:00:30"),
     ("a", "y", 2, "2025-09-01 00:00:50"),   # same reload as the row above: only this one is seen
@@ -95,6 +97,7 @@ def test_rule_snapshots_match_replayed_store(spark, fallback):
 
 def test_rules_file_is_read_as_a_map(spark, scratch_dir):
     path = os.path.join(scratch_dir, "rules.json")
+    # A rules file made up for the test.
     with open(path, "w") as f:
         f.write('{\n "tier=gold": "field_team",\n "C001": 7\n}\n')
     assert read_rules_file(spark, path) == {"tier=gold": "field_team", "C001": "7"}
