@@ -5,7 +5,7 @@
 
 Batch runs write ``OUT/JOB`` as Parquet through Spark's file committer: task
 files become visible only when the whole write commits, so a run stopped
-part-way leaves nothing behind that a reader would count. A ``_JOB.json``
+part-way leaves nothing behind that a reader would count. A ``_job`` run
 record written after the commit names the job and its parameters; running
 the same job with the same parameters again skips it, and any other run
 replaces the output whole. Either way every row is written once.
