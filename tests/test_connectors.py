@@ -247,3 +247,32 @@ def test_live_order_timeouts_match_the_batch_job(spark, scratch_dir):
     due = want.where(F.col("create_ts") + 900 <= wm_s - 3600)
     assert due.count() > 0
     assert due.select("create_seq").exceptAll(got.select("create_seq")).count() == 0
+
+
+def test_exactly_once_delivery_skips_replayed_batches(spark, scratch_dir):
+    from tidemark.streaming.runners import deliver_batch, start_exactly_once_delivery
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    events = read_table(spark, data_dir, "order_events").select("seq", "order_id", "event_type", "tx_id", "ts_s")
+    path = os.path.join(scratch_dir, "target")
+    assert deliver_batch(events, 0, path, "seq")
+    # A replay of batch 0 (as after a crash before the checkpoint commit) adds nothing.
+    assert not deliver_batch(events, 0, path, "seq")
+    assert spark.read.parquet(path).drop("batch_id").exceptAll(events).count() == 0
+    assert spark.read.parquet(path).count() == events.count()
+
+    src = os.path.join(scratch_dir, "src")
+    events.where(F.col("seq") % 2 == 0).write.parquet(os.path.join(src, "a"))
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+
+    def run_once():
+        stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_exactly_once_delivery(stream, out, cp, "seq", available_now=True).awaitTermination(300)
+
+    run_once()
+    events.where(F.col("seq") % 2 == 1).write.parquet(os.path.join(src, "b"))
+    run_once()
+    run_once()
+    got = spark.read.parquet(out).drop("batch_id")
+    assert got.count() == events.count()
+    assert got.exceptAll(events).count() == 0

@@ -122,6 +122,12 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                          .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
+    if job == "order_events_exactly_once":
+        from tidemark.streaming.runners import start_exactly_once_delivery
+
+        events = read_feed_stream(spark, data_dir, "order_events").select(
+            "seq", "order_id", "event_type", "tx_id", "ts_s")
+        return start_exactly_once_delivery(events, target, checkpoint, "seq", available_now=available_now)
     msgs = read_feed_stream(spark, data_dir, "customer_msgs")
     if job == "message_time_archive":
         return start_text_archive(msgs, target, checkpoint, "payload", "msg_ts", available_now=available_now)
@@ -129,8 +135,8 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
         valid = customers.parse_customer_messages(msgs).where(F.col("status") == "ok")
         records = valid.select(F.col("cust_id").alias("key"), F.col("payload").alias("value"))
         return start_topic_forward(records, target, checkpoint, available_now=available_now)
-    raise ValueError(f"{job} has no live form; live jobs: order_timeout, message_time_archive, "
-                     "customer_topic_forward")
+    raise ValueError(f"{job} has no live form; live jobs: order_timeout, order_events_exactly_once, "
+                     "message_time_archive, customer_topic_forward")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -65,3 +65,44 @@ def start_topic_forward(stream: DataFrame, path: str, checkpoint: str, available
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(path)
+
+
+def _is_recorded(spark: SparkSession, path: str, batch_id: int) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        done = spark.read.parquet(os.path.join(path, "_batches")).where(F.col("batch_id") == batch_id)
+    except AnalysisException:
+        return False
+    return done.limit(1).count() > 0
+
+
+def deliver_batch(batch: DataFrame, batch_id: int, path: str, row_id: str) -> bool:
+    """Publish one micro-batch into the table at ``path`` exactly once; False when already recorded.
+
+    The batch is written under ``batch_id=<id>`` with overwrite through Spark's
+    file committer, so its rows become visible together when the write
+    commits, and a retry of the same batch replaces rather than adds. The
+    batch id is then recorded in ``_batches``; a recorded batch is skipped.
+    Rows are deduplicated on ``row_id`` within the batch, so a source that
+    hands the same row twice in one batch still lands it once.
+    """
+    spark = batch.sparkSession
+    if _is_recorded(spark, path, batch_id):
+        return False
+    batch.dropDuplicates([row_id]).write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(os.path.join(path, "_batches"))
+    return True
+
+
+def start_exactly_once_delivery(stream: DataFrame, path: str, checkpoint: str, row_id: str,
+                                available_now: bool = False):
+    """Deliver a stream into a table folder exactly once across task retries, stops and restarts.
+
+    The checkpoint replays an unfinished batch with the same id after a
+    restart; ``deliver_batch`` makes that replay add nothing.
+    """
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: deliver_batch(df, bid, path, row_id))
+                    .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
