@@ -276,3 +276,30 @@ def test_exactly_once_delivery_skips_replayed_batches(spark, scratch_dir):
     got = spark.read.parquet(out).drop("batch_id")
     assert got.count() == events.count()
     assert got.exceptAll(events).count() == 0
+
+
+def test_live_hot_items_match_the_batch_ranking(spark, scratch_dir):
+    from tidemark.plans import behavior
+    from tidemark.streaming.runners import start_hot_items
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    ub = read_table(spark, data_dir, "user_behavior")
+    src = os.path.join(scratch_dir, "ub")
+    # Arrival order is recv_ts: one file per day of arrival, oldest first.
+    days = sorted(r[0] for r in ub.select(F.to_date("recv_ts").alias("d")).distinct().collect())
+    for i, d in enumerate(days):
+        ub.where(F.to_date("recv_ts") == F.lit(d)).coalesce(1).write.parquet(os.path.join(src, f"part={i:02d}"))
+    stream = (spark.readStream.schema(ub.schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(src)
+              .where(F.col("behavior") == "pv").withColumn("event_time", F.timestamp_seconds("ts_s")))
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    q = start_hot_items(stream, out, cp, lateness="1 day", available_now=True)
+    q.awaitTermination(600)
+    got = spark.read.parquet(out).drop("batch_id")
+    want = behavior.hot_items(spark, data_dir)
+    assert got.count() > 0
+    # Each window is ranked once, and matches the batch ranking of that window.
+    assert got.groupBy("window_end", "rank").count().where("count > 1").count() == 0
+    closed = want.join(got.select("window_end").distinct(), "window_end")
+    assert got.select(*want.columns).exceptAll(closed).count() == 0
+    assert closed.exceptAll(got.select(*want.columns)).count() == 0

@@ -106,3 +106,29 @@ def start_exactly_once_delivery(stream: DataFrame, path: str, checkpoint: str, r
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def start_hot_items(stream: DataFrame, path: str, checkpoint: str, item_col: str = "item_id", ts: str = "event_time",
+                    size: str = "1 hour", slide: str = "5 minutes", lateness: str = "1 minute", n: int = 5,
+                    available_now: bool = False):
+    """Live trending items: top ``n`` items per sliding window, written once each window closes.
+
+    Counts per (window, item) are kept in the state store and emitted in
+    append mode when the watermark passes the window end, so all counts of a
+    window arrive in one micro-batch; ``foreachBatch`` ranks them and writes
+    the batch under its id (a replay replaces its own folder).
+    """
+    from tidemark.operators.ranking import top_n
+
+    counts = (stream.withWatermark(ts, lateness).groupBy(F.window(F.col(ts), size, slide).alias("w"), item_col)
+                    .agg(F.count(F.lit(1)).alias("cnt"))
+                    .select(F.col("w.end").alias("window_end"), item_col, "cnt"))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_end"], [F.col("cnt").desc(), F.col(item_col).asc()], n)
+        ranked.select("window_end", item_col, "cnt", "rank").write.mode("overwrite") \
+              .parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
