@@ -303,3 +303,34 @@ def test_live_hot_items_match_the_batch_ranking(spark, scratch_dir):
     closed = want.join(got.select("window_end").distinct(), "window_end")
     assert got.select(*want.columns).exceptAll(closed).count() == 0
     assert closed.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_live_click_caps_match_the_batch_routes(spark, scratch_dir):
+    from tidemark.plans import clicks
+    from tidemark.streaming.caps import click_caps
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    feed = read_table(spark, data_dir, "ad_clicks")
+    src = os.path.join(scratch_dir, "clicks")
+    # Arrival order is seq: one file per seq range, oldest first.
+    lo, hi = feed.selectExpr("min(seq)", "max(seq)").first()
+    step = (hi - lo) // 10 + 1
+    for i in range(10):
+        feed.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)).coalesce(1) \
+            .write.parquet(os.path.join(src, f"part={i:02d}"))
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(src)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    q = (click_caps(stream, cap=100, lateness="2 hours").writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", cp).trigger(availableNow=True).start(out))
+    q.awaitTermination(600)
+    wm = q.lastProgress["eventTime"]["watermark"]
+    wm_s = int(dt.datetime.fromisoformat(wm.replace("Z", "+00:00")).timestamp())
+    got = spark.read.parquet(out)
+    want = clicks.click_blacklist(spark, data_dir)
+    assert got.count() == got.select("seq").distinct().count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    due = feed.where(F.col("ts_s") < wm_s).select("seq")
+    assert due.count() > 0
+    assert due.exceptAll(got.select("seq")).count() == 0
+    assert got.where(F.col("route") == "warn").count() > 0

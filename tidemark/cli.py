@@ -122,6 +122,14 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                          .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
+    if job == "click_blacklist":
+        from tidemark.streaming.caps import click_caps
+
+        routed = click_caps(read_feed_stream(spark, data_dir, "ad_clicks"))
+        writer = (routed.writeStream.format("parquet").outputMode("append").partitionBy("route")
+                        .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start(target)
     if job == "hot_items":
         from tidemark.streaming.runners import start_hot_items
 
@@ -141,7 +149,7 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
         valid = customers.parse_customer_messages(msgs).where(F.col("status") == "ok")
         records = valid.select(F.col("cust_id").alias("key"), F.col("payload").alias("value"))
         return start_topic_forward(records, target, checkpoint, available_now=available_now)
-    raise ValueError(f"{job} has no live form; live jobs: hot_items, order_timeout, order_events_exactly_once, "
+    raise ValueError(f"{job} has no live form; live jobs: hot_items, click_blacklist, order_timeout, order_events_exactly_once, "
                      "message_time_archive, customer_topic_forward")
 
 
