@@ -61,3 +61,23 @@ def test_live_order_timeout_routes_paid_and_timeouts(spark, scratch_dir):
     want = orders.order_timeout(spark, data_dir)
     assert got.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_live_click_blacklist_routes_into_folders(spark, scratch_dir):
+    from tidemark.plans import clicks
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    q = cli.start_stream(spark, "click_blacklist", data_dir, scratch_dir, available_now=True)
+    q.awaitTermination(300)
+    got = spark.read.parquet(os.path.join(scratch_dir, "click_blacklist"))
+    want = clicks.click_blacklist(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_every_live_job_starts(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    for job in cli.LIVE_JOBS:
+        q = cli.start_stream(spark, job, data_dir, os.path.join(scratch_dir, job), available_now=True)
+        q.awaitTermination(300)
+        assert q.exception() is None, job

@@ -52,6 +52,11 @@ ROUTED_BY = {
 }
 
 
+# Jobs with a live (streaming) form.
+LIVE_JOBS = ("hot_items", "click_blacklist", "order_timeout", "order_events_exactly_once", "message_time_archive",
+             "customer_topic_forward")
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the plan modules: public functions taking ``(spark, data_dir, ...)``."""
     found: dict[str, Callable[..., DataFrame]] = {}
@@ -149,8 +154,7 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
         valid = customers.parse_customer_messages(msgs).where(F.col("status") == "ok")
         records = valid.select(F.col("cust_id").alias("key"), F.col("payload").alias("value"))
         return start_topic_forward(records, target, checkpoint, available_now=available_now)
-    raise ValueError(f"{job} has no live form; live jobs: hot_items, click_blacklist, order_timeout, order_events_exactly_once, "
-                     "message_time_archive, customer_topic_forward")
+    raise ValueError(f"{job} has no live form; live jobs: {', '.join(LIVE_JOBS)}")
 
 
 def main(argv: list[str] | None = None) -> None:
