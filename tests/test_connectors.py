@@ -334,3 +334,53 @@ def test_live_click_caps_match_the_batch_routes(spark, scratch_dir):
     assert due.count() > 0
     assert due.exceptAll(got.select("seq")).count() == 0
     assert got.where(F.col("route") == "warn").count() > 0
+
+
+def _arrival_stream(spark, feed, order_col, src, parts=10):
+    """Write ``feed`` as ``parts`` files in ``order_col`` ranges and read them back as a stream, one file per batch."""
+    lo, hi = feed.selectExpr(f"min({order_col})", f"max({order_col})").first()
+    step = (hi - lo) // parts + 1
+    for i in range(parts):
+        feed.where((F.col(order_col) >= lo + i * step) & (F.col(order_col) < lo + (i + 1) * step)).coalesce(1) \
+            .write.parquet(os.path.join(src, f"part={i:02d}"))
+    return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(src)
+
+
+def _run_available(df, scratch_dir):
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    q = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", cp) \
+        .trigger(availableNow=True).start(out)
+    q.awaitTermination(600)
+    wm = q.lastProgress["eventTime"]["watermark"]
+    return out, int(dt.datetime.fromisoformat(wm.replace("Z", "+00:00")).timestamp())
+
+
+def test_live_jump_alerts_match_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import sensors
+    from tidemark.streaming.ordered import jump_alerts_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    readings = sensors.sensor_readings(spark, data_dir).select("sensor_id", "ts_s", "line_no", "temperature")
+    stream = _arrival_stream(spark, readings, "line_no", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(jump_alerts_live(stream, lateness="30 minutes"), scratch_dir)
+    got = spark.read.parquet(out)
+    want = sensors.temperature_jump_alert(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.where(F.col("ts_s") < wm_s).exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_live_failure_pairs_match_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import logins
+    from tidemark.streaming.ordered import failure_pairs_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    events = read_table(spark, data_dir, "login_events").select("user_id", "event_type", "ts_s", "seq")
+    stream = _arrival_stream(spark, events, "seq", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(failure_pairs_live(stream, lateness="1 minute"), scratch_dir)
+    got = spark.read.parquet(out)
+    want = logins.login_fail_pairs(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.where(F.col("second_ts") < wm_s).exceptAll(got.select(*want.columns)).count() == 0
