@@ -81,3 +81,16 @@ def test_every_live_job_starts(spark, scratch_dir):
         q = cli.start_stream(spark, job, data_dir, os.path.join(scratch_dir, job), available_now=True)
         q.awaitTermination(300)
         assert q.exception() is None, job
+
+
+def test_exports_write_csv_and_text(spark, scratch_dir):
+    from tidemark.plans import behavior, sensors
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    cli.run_batch(spark, "hourly_views_csv_export", data_dir, scratch_dir, {})
+    cli.run_batch(spark, "readings_text_export", data_dir, scratch_dir, {})
+    csv = spark.read.schema("window_start string, pv long").csv(os.path.join(scratch_dir, "hourly_views_csv_export"))
+    assert csv.exceptAll(behavior.hourly_views_csv_export(spark, data_dir)).count() == 0
+    assert csv.count() == behavior.hourly_views_csv_export(spark, data_dir).count()
+    text = spark.read.text(os.path.join(scratch_dir, "readings_text_export"))
+    assert text.exceptAll(sensors.readings_text_export(spark, data_dir).withColumnRenamed("line", "value")).count() == 0

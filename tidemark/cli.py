@@ -52,6 +52,13 @@ ROUTED_BY = {
 }
 
 
+# Jobs whose result is a file export rather than a table: the format they write.
+EXPORT_FORMAT = {
+    "hourly_views_csv_export": "csv",
+    "readings_text_export": "text",
+    "message_time_archive": "text",
+}
+
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "click_blacklist", "order_timeout", "temperature_jump_alert", "login_fail_pairs",
              "order_events_exactly_once", "message_time_archive", "customer_topic_forward")
@@ -102,10 +109,17 @@ def run_batch(spark: SparkSession, job: str, data_dir: str, out_dir: str, params
     if _committed_record(spark, target) == record:
         return "skipped"
     df = jobs()[job](spark, data_dir, **params)
-    writer = df.write.mode("overwrite")
+    fmt = EXPORT_FORMAT.get(job, "parquet")
+    if job == "message_time_archive":
+        df = df.select(F.col("payload").alias("value"), "dt", "hour", "minute").where(F.col("value").isNotNull())
+    writer = df.write.mode("overwrite").format(fmt)
     if job in ROUTED_BY:
         writer = writer.partitionBy(ROUTED_BY[job])
-    writer.parquet(target)
+    if job == "message_time_archive":
+        writer = writer.partitionBy("dt", "hour", "minute")
+    if fmt == "csv":
+        writer = writer.option("header", "false").option("quoteAll", "false")
+    writer.save(target)
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string") \
          .coalesce(1).write.mode("overwrite").text(os.path.join(target, "_job"))
     return "written"
