@@ -9,7 +9,6 @@ import math
 import os
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from conftest import data_root
