@@ -8,12 +8,13 @@ alerts and late-data routing.
 
 Layout:
 
-- ``tidemark.sources``   readers with declared schemas and parsers of raw lines
+- ``tidemark.sources``   readers with declared schemas, parsers of raw lines, rule snapshots and hashes
 - ``tidemark.operators`` reusable ``DataFrame -> DataFrame`` building blocks
 - ``tidemark.functions`` column expressions (hashes, time helpers)
 - ``tidemark.plans``     the analytics jobs, one function per result table
-- ``tidemark.sinks``     writers: text, CSV, time-bucketed files, JDBC, key-value
-- ``tidemark.streaming`` checkpointed streaming runners for the same jobs
+- ``tidemark.sinks``     file sinks: text archives in minute folders with rolling part files
+- ``tidemark.streaming`` checkpointed live forms of the jobs (keyed state, watermarks, exactly-once sinks)
+- ``tidemark.cli``       every job as its own entry point, with restart-safe outputs
 """
 
 __version__ = "0.1.0"
