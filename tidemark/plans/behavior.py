@@ -281,3 +281,31 @@ r AS (SELECT make_timestamp((ws + 3600) * 1000000) AS window_end, category_id, c
              CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, category_id) AS INTEGER) AS rank FROM c)
 SELECT window_end, category_id, cnt, rank FROM r WHERE rank <= 5
 """
+
+
+def session_conversion(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Per hour of session start: behaviour sessions (30-minute gap), those with a ``buy``, and the share.
+
+    Sessions are built as in ``user_sessions`` (actions counted per user and
+    second first, so a hot user's merge is bounded by seconds, not rows).
+    """
+    events = read_table(spark, data_dir, "user_behavior")
+    per_second = (events.groupBy("user_id", "ts_s")
+                        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("behavior") == "buy", 1)).alias("_b"))
+                        .withColumn("event_time", event_time("ts_s")))
+    sessions = session_window_agg(per_second, "event_time", gap_s, ["user_id"], [F.sum("_b").alias("buys")])
+    per_hour = sessions.groupBy(F.date_trunc("hour", "session_start").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("buys") > 0, True)).alias("buying_sessions"))
+    return per_hour.withColumn("conversion", F.col("buying_sessions") / F.col("sessions"))
+
+
+SESSION_CONVERSION_SQL = """
+WITH t AS (SELECT user_id, ts_s, count(*) FILTER (WHERE behavior = 'buy') AS b FROM user_behavior GROUP BY 1, 2),
+g AS (SELECT *, CASE WHEN ts_s - lag(ts_s) OVER (PARTITION BY user_id ORDER BY ts_s) <= 1800 THEN 0 ELSE 1 END AS brk
+      FROM t),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts_s ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+x AS (SELECT user_id, sid, min(ts_s) AS start_s, sum(b) AS buys FROM s GROUP BY user_id, sid)
+SELECT make_timestamp((start_s - start_s % 3600) * 1000000) AS hour_start, count(*) AS sessions,
+       count(*) FILTER (WHERE buys > 0) AS buying_sessions, count(*) FILTER (WHERE buys > 0) / count(*) AS conversion
+FROM x GROUP BY 1
+"""

@@ -289,3 +289,31 @@ SELECT make_timestamp((c.c - c.c % 3600) * 1000000) AS hour_start, count(*) AS c
        count(p.order_id) AS paid_in_time, count(p.order_id) / count(*) AS conversion
 FROM c LEFT JOIN p USING (order_id) GROUP BY 1
 """
+
+
+def receipt_latency_stats(spark: SparkSession, data_dir: str, within_s: int = 8) -> DataFrame:
+    """Per payment channel and hour of payment: receipts, their delay after the payment, and the share on time.
+
+    A receipt's delay is its ``ts_s`` minus the first payment of its
+    transaction (receipts of transactions nobody paid are left out). Re-sent
+    receipts count as receipts. ``on_time`` is the share with a delay of at
+    most ``within_s`` seconds.
+    """
+    first_pay = payments(spark, data_dir).groupBy("tx_id").agg(F.min("ts_s").alias("pay_ts"))
+    joined = receipts(spark, data_dir).select("tx_id", "pay_channel", "ts_s").join(first_pay, "tx_id")
+    delay = F.col("ts_s") - F.col("pay_ts")
+    hour = F.timestamp_seconds(F.col("pay_ts") - F.pmod(F.col("pay_ts"), F.lit(3600)))
+    stats = joined.groupBy("pay_channel", hour.alias("pay_hour")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.min(delay).alias("min_delay_s"), F.avg(delay).alias("avg_delay_s"),
+        F.max(delay).alias("max_delay_s"), F.count(F.when(delay <= within_s, True)).alias("_on"))
+    return stats.withColumn("on_time", F.col("_on") / F.col("receipts")).drop("_on")
+
+
+RECEIPT_LATENCY_STATS_SQL = f"""
+WITH p AS (SELECT tx_id, min(ts_s) AS pay_ts FROM {PAY_EVENTS_SQL} GROUP BY tx_id),
+j AS (SELECT r.pay_channel, r.ts_s - p.pay_ts AS d, p.pay_ts FROM pay_receipts r JOIN p USING (tx_id))
+SELECT pay_channel, make_timestamp((pay_ts - pay_ts % 3600) * 1000000) AS pay_hour, count(*) AS receipts,
+       min(d) AS min_delay_s, avg(d) AS avg_delay_s, max(d) AS max_delay_s,
+       count(*) FILTER (WHERE d <= 8) / count(*) AS on_time
+FROM j GROUP BY 1, 2
+"""
