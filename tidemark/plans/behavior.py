@@ -309,3 +309,26 @@ SELECT make_timestamp((start_s - start_s % 3600) * 1000000) AS hour_start, count
        count(*) FILTER (WHERE buys > 0) AS buying_sessions, count(*) FILTER (WHERE buys > 0) / count(*) AS conversion
 FROM x GROUP BY 1
 """
+
+
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC day: distinct users who viewed, carted and bought an item of the category.
+
+    Flags are first reduced per (category, day, user), so a trending category's
+    rows spread over its many users before the per-category count.
+    """
+    events = read_table(spark, data_dir, "user_behavior").where(F.col("category_id").isNotNull())
+    day = F.to_date(F.timestamp_seconds("ts_s"))
+    per_user = events.groupBy("category_id", day.alias("day"), "user_id").agg(
+        *[F.max(F.when(F.col("behavior") == b, 1).otherwise(0)).alias(b) for b in ("pv", "cart", "buy")])
+    return per_user.groupBy("category_id", "day").agg(
+        F.sum("pv").alias("viewers"), F.sum("cart").alias("carters"), F.sum("buy").alias("buyers"))
+
+
+CATEGORY_FUNNEL_SQL = """
+SELECT category_id, CAST(to_timestamp(ts_s) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1, 2
+"""
