@@ -8,6 +8,12 @@ along the order (an hour of event time, a range of arrival offsets). Rows are
 windowed per (key, bucket), which spreads a hot key over many tasks, and what
 a bucket needs from earlier buckets comes from a small table with one row per
 (key, bucket), ordered per key.
+
+Keys are packed into one struct column: structs compare equal when their
+null fields match, so null keys still form their own group, and the windows
+and the join of the small carry table all cluster on the same
+``(key struct, bucket)`` partitioning. Every window runs before that join,
+so the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -34,30 +40,30 @@ def with_running_totals(
     sums become 0 counts / null sums at the start).
     """
     sums = dict(sums or {})
-    staged = df.withColumn("_bkt", bucket)
+    staged = df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
     for name, c in sums.items():
         staged = staged.withColumn(f"_v_{name}", c)
-    per_bucket = staged.groupBy(*keys, "_bkt").agg(
+    per_bucket = staged.groupBy("_k", "_bkt").agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_v_{n}").alias(f"_bs_{n}") for n in sums])
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
-        *keys, "_bkt",
+        "_k", "_bkt",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_cn"),
         *[F.sum(f"_bs_{n}").over(before).alias(f"_cs_{n}") for n in sums])
 
     upper = Window.currentRow if include_current else -1
-    inside = Window.partitionBy(*keys, "_bkt").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upper)
+    inside = Window.partitionBy("_k", "_bkt").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upper)
     counted = staged.withColumn("_in", F.count(F.lit(1)).over(inside))
     for n in sums:
         counted = counted.withColumn(f"_is_{n}", F.sum(f"_v_{n}").over(inside))
-    out = join_null_safe(counted, carry, [*keys, "_bkt"])
+    out = counted.join(carry, ["_k", "_bkt"], "left")
     out = out.withColumn(count_col, (F.col("_in") + F.coalesce(F.col("_cn"), F.lit(0))).cast("long"))
     for n in sums:
         inside_sum, carried = F.col(f"_is_{n}"), F.col(f"_cs_{n}")
         total = F.when(inside_sum.isNull(), carried).when(carried.isNull(), inside_sum) \
                  .otherwise(inside_sum + carried)
         out = out.withColumn(n, total)
-    return out.drop("_bkt", "_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("v", "is", "cs", "bs")])
+    return out.drop("_k", "_bkt", "_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("v", "is", "cs", "bs")])
 
 
 def with_previous(
@@ -78,25 +84,27 @@ def with_previous(
     of each bucket (at most k non-empty buckets back suffice).
     """
     order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = df.withColumn("_bkt", bucket)
+    staged = df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
     for name, c in zip(order_names, order_by):
         staged = staged.withColumn(name, c)
-    inside = Window.partitionBy(*keys, "_bkt").orderBy(*order_by)
+    inside = Window.partitionBy("_k", "_bkt").orderBy(*order_by)
     staged = staged.withColumn("_rn", F.row_number().over(inside))
+    for j in range(1, k + 1):
+        for c in cols:
+            staged = staged.withColumn(f"_lag{j}_{c}", F.lag(c, j).over(inside))
 
     tail_struct = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
-    last_k = Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(n).desc() for n in order_names])
+    last_k = Window.partitionBy("_k", "_bkt").orderBy(*[F.col(n).desc() for n in order_names])
     # The last k rows of each bucket, oldest first.
-    tails = (staged.select(*keys, "_bkt", tail_struct.alias("_t"),
-                           F.row_number().over(last_k).alias("_rk"))
+    tails = (staged.select("_k", "_bkt", tail_struct.alias("_t"), F.row_number().over(last_k).alias("_rk"))
                    .where(F.col("_rk") <= k)
-                   .groupBy(*keys, "_bkt")
+                   .groupBy("_k", "_bkt")
                    .agg(F.array_sort(F.collect_list("_t")).alias("_tail")))
-    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-k, -1)
+    earlier = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(-k, -1)
     gathered = F.flatten(F.collect_list("_tail").over(earlier))
     start = F.greatest(F.size(gathered) - F.lit(k) + F.lit(1), F.lit(1))
-    carry = tails.select(*keys, "_bkt", F.slice(gathered, start, F.lit(k)).alias("_carry"))
-    out = join_null_safe(staged, carry, [*keys, "_bkt"])
+    carry = tails.select("_k", "_bkt", F.slice(gathered, start, F.lit(k)).alias("_carry"))
+    out = staged.join(carry, ["_k", "_bkt"], "left")
     out = out.withColumn("_carry", F.coalesce(F.col("_carry"), F.array().cast(carry.schema["_carry"].dataType)))
     csize = F.size("_carry")
     for j in range(1, k + 1):
@@ -104,18 +112,9 @@ def with_previous(
         for c in cols:
             from_carry = F.when(idx >= 1, F.get(F.col("_carry"), idx - 1)[c])
             out = out.withColumn(f"{prefix}{j}_{c}",
-                                 F.when(F.col("_rn") > j, F.lag(c, j).over(inside)).otherwise(from_carry))
-    return out.drop("_bkt", "_rn", "_carry", *order_names)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equal columns where null equals null (null keys are a group of their own)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+                                 F.when(F.col("_rn") > j, F.col(f"_lag{j}_{c}")).otherwise(from_carry))
+    return out.drop("_k", "_bkt", "_rn", "_carry", *order_names,
+                    *[f"_lag{j}_{c}" for j in range(1, k + 1) for c in cols])
 
 
 def with_next_match(
@@ -135,18 +134,19 @@ def with_next_match(
     row per (key, bucket).
     """
     order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = df.withColumn("_bkt", bucket).withColumn("_m", F.coalesce(match, F.lit(False)))
+    staged = (df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
+                .withColumn("_m", F.coalesce(match, F.lit(False))))
     for name, c in zip(order_names, order_by):
         staged = staged.withColumn(name, c)
     payload = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
-    later_inside = (Window.partitionBy(*keys, "_bkt").orderBy(*order_by)
+    later_inside = (Window.partitionBy("_k", "_bkt").orderBy(*order_by)
                           .rowsBetween(1, Window.unboundedFollowing))
     staged = staged.withColumn("_nx", F.first(F.when(F.col("_m"), payload), ignorenulls=True).over(later_inside))
-    per_bucket = staged.groupBy(*keys, "_bkt").agg(F.min(F.when(F.col("_m"), payload)).alias("_bf"))
-    later_buckets = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
-    carry = per_bucket.select(*keys, "_bkt", F.first("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
-    out = join_null_safe(staged, carry, [*keys, "_bkt"])
+    per_bucket = staged.groupBy("_k", "_bkt").agg(F.min(F.when(F.col("_m"), payload)).alias("_bf"))
+    later_buckets = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    carry = per_bucket.select("_k", "_bkt", F.first("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
+    out = staged.join(carry, ["_k", "_bkt"], "left")
     found = F.coalesce(F.col("_nx"), F.col("_carry"))
     return (out.withColumn(out_col, F.struct(*[found[c].alias(c) for c in cols]))
                .withColumn(out_col, F.when(found.isNotNull(), F.col(out_col)))
-               .drop("_bkt", "_m", "_nx", "_carry", *order_names))
+               .drop("_k", "_bkt", "_m", "_nx", "_carry", *order_names))
