@@ -24,14 +24,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _clustered(df: DataFrame, keys: Sequence[str], bucket: Column | None) -> DataFrame:
+    """Add the ``_k`` key struct and ``_bkt`` bucket; with ``bucket`` None, reuse the ones an
+    earlier step kept (``keep_cluster``), so the rows stay clustered as they are."""
+    if bucket is None:
+        return df
+    return df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
+
+
 def with_running_totals(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column],
-    bucket: Column,
+    bucket: Column | None,
     sums: dict[str, Column] | None = None,
     count_col: str = "running_count",
     include_current: bool = True,
+    keep_cluster: bool = False,
 ) -> DataFrame:
     """Add running count and sums per key in ``order_by`` order.
 
@@ -40,7 +49,7 @@ def with_running_totals(
     sums become 0 counts / null sums at the start).
     """
     sums = dict(sums or {})
-    staged = df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
+    staged = _clustered(df, keys, bucket)
     for name, c in sums.items():
         staged = staged.withColumn(f"_v_{name}", c)
     per_bucket = staged.groupBy("_k", "_bkt").agg(
@@ -63,17 +72,19 @@ def with_running_totals(
         total = F.when(inside_sum.isNull(), carried).when(carried.isNull(), inside_sum) \
                  .otherwise(inside_sum + carried)
         out = out.withColumn(n, total)
-    return out.drop("_k", "_bkt", "_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("v", "is", "cs", "bs")])
+    out = out.drop("_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("v", "is", "cs", "bs")])
+    return out if keep_cluster else out.drop("_k", "_bkt")
 
 
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column],
-    bucket: Column,
+    bucket: Column | None,
     cols: Sequence[str],
     k: int = 1,
     prefix: str = "prev",
+    keep_cluster: bool = False,
 ) -> DataFrame:
     """Add the values of the ``k`` previous rows of the same key, in ``order_by`` order.
 
@@ -84,7 +95,7 @@ def with_previous(
     of each bucket (at most k non-empty buckets back suffice).
     """
     order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
+    staged = _clustered(df, keys, bucket)
     for name, c in zip(order_names, order_by):
         staged = staged.withColumn(name, c)
     inside = Window.partitionBy("_k", "_bkt").orderBy(*order_by)
@@ -113,8 +124,8 @@ def with_previous(
             from_carry = F.when(idx >= 1, F.get(F.col("_carry"), idx - 1)[c])
             out = out.withColumn(f"{prefix}{j}_{c}",
                                  F.when(F.col("_rn") > j, F.col(f"_lag{j}_{c}")).otherwise(from_carry))
-    return out.drop("_k", "_bkt", "_rn", "_carry", *order_names,
-                    *[f"_lag{j}_{c}" for j in range(1, k + 1) for c in cols])
+    out = out.drop("_rn", "_carry", *order_names, *[f"_lag{j}_{c}" for j in range(1, k + 1) for c in cols])
+    return out if keep_cluster else out.drop("_k", "_bkt")
 
 
 def with_next_match(

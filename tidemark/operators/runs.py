@@ -36,10 +36,11 @@ def number_runs(
     ``breaks_before`` receives the frame with ``prev1_<c>`` columns for each
     of ``prev_cols`` (null on a key's first row) and returns a boolean column.
     """
-    with_prev = with_previous(df, keys, order_by, bucket, prev_cols, k=1)
+    with_prev = with_previous(df, keys, order_by, bucket, prev_cols, k=1, keep_cluster=True)
     flagged = with_prev.withColumn("_brk", F.coalesce(breaks_before(with_prev), F.lit(True)).cast("int"))
-    numbered = with_running_totals(flagged, keys, order_by, bucket, {run_col: F.col("_brk")})
-    return numbered.drop("_brk", "running_count", *[f"prev1_{c}" for c in prev_cols])
+    # Same keys and buckets: the running totals reuse the clustering of the previous step.
+    numbered = with_running_totals(flagged, keys, order_by, None, {run_col: F.col("_brk")})
+    return numbered.drop("_brk", "running_count", "_k", "_bkt", *[f"prev1_{c}" for c in prev_cols])
 
 
 def quota_in_run(t: np.ndarray, quota: int, expiry: float) -> tuple[np.ndarray, np.ndarray]:

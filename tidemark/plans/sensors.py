@@ -203,8 +203,10 @@ FROM r WHERE reading_no % 2 = 0
 def sensor_pair_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each complete consecutive pair of readings (1-2, 3-4, ...) per sensor."""
     readings = sensor_readings(spark, data_dir)
-    numbered = with_running_totals(readings, ["sensor_id"], reading_order(), hour_bucket(), count_col="n")
-    prev = with_previous(numbered, ["sensor_id"], reading_order(), hour_bucket(), ["temperature"], k=1)
+    numbered = with_running_totals(readings, ["sensor_id"], reading_order(), hour_bucket(), count_col="n",
+                                   keep_cluster=True)
+    # Same keys and buckets: the previous-row step reuses the clustering of the running count.
+    prev = with_previous(numbered, ["sensor_id"], reading_order(), None, ["temperature"], k=1)
     return (prev.where(F.pmod(F.col("n"), F.lit(2)) == 0)
                 .select("sensor_id", (F.col("n") / 2).cast("long").alias("pair_no"),
                         ((F.col("prev1_temperature") + F.col("temperature")) / 2).alias("avg_temp")))
