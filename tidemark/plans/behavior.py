@@ -241,6 +241,13 @@ def late_behavior_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.where("late").select("user_id", "item_id", "behavior", "ts_s", "recv_ts", "window_end")
 
 
+def on_time_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per hourly window among the behaviour rows that were on time (the rows the late route keeps)."""
+    events = read_table(spark, data_dir, "user_behavior")
+    routed = route_late(events, F.col("ts_s"), "recv_ts", window_s=3600, delay_s=3)
+    return routed.where(~F.col("late")).groupBy("window_end").agg(F.count(F.lit(1)).alias("rows"))
+
+
 LATE_BEHAVIOR_ROUTE_SQL = """
 WITH b AS (SELECT *, epoch_us(recv_ts) AS a FROM user_behavior),
 w AS (SELECT *, max(ts_s) OVER (ORDER BY a RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm FROM b)
@@ -332,3 +339,11 @@ SELECT category_id, CAST(to_timestamp(ts_s) AT TIME ZONE 'UTC' AS DATE) AS day,
        count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
 FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+ON_TIME_HOURLY_COUNTS_SQL = """
+WITH b AS (SELECT *, epoch_us(recv_ts) AS a FROM user_behavior),
+w AS (SELECT *, max(ts_s) OVER (ORDER BY a RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm FROM b)
+SELECT make_timestamp((ts_s - ts_s % 3600 + 3600) * 1000000) AS window_end, count(*) AS rows
+FROM w WHERE wm IS NULL OR ts_s - ts_s % 3600 + 3600 > wm GROUP BY 1
+"""
