@@ -94,3 +94,17 @@ def test_exports_write_csv_and_text(spark, scratch_dir):
     assert csv.count() == behavior.hourly_views_csv_export(spark, data_dir).count()
     text = spark.read.text(os.path.join(scratch_dir, "readings_text_export"))
     assert text.exceptAll(sensors.readings_text_export(spark, data_dir).withColumnRenamed("line", "value")).count() == 0
+
+
+def test_live_parsers_match_the_batch_ingest(spark, scratch_dir):
+    from tidemark.plans import sensors, weblog
+
+    data_dir = os.path.join(data_root(), "odd")
+    for job, batch in (("sensor_ingest", sensors.sensor_ingest), ("access_log_ingest", weblog.access_log_ingest),
+                       ("customer_json_ingest", customers.customer_json_ingest)):
+        q = cli.start_stream(spark, job, data_dir, scratch_dir, available_now=True)
+        q.awaitTermination(300)
+        got = spark.read.parquet(os.path.join(scratch_dir, job))
+        want = batch(spark, data_dir)
+        assert got.count() == want.count(), job
+        assert got.select(*want.columns).exceptAll(want).count() == 0, job

@@ -59,9 +59,26 @@ EXPORT_FORMAT = {
     "message_time_archive": "text",
 }
 
+def _live_parsers() -> dict:
+    from tidemark.sources.ingest import parse_access_log, parse_sensor_lines
+
+    return {
+        "sensor_ingest": ("sensor_lines", parse_sensor_lines,
+                          ["line_no", "sensor_id", "ts_s", "temperature", "status"]),
+        "access_log_ingest": ("web_log", parse_access_log,
+                              ["log_offset", "ip", "user_name", "event_time", "method", "url", "rejected"]),
+        "customer_json_ingest": ("customer_msgs", customers.parse_customer_messages,
+                                 ["msg_offset", "msg_ts", "status", "cust_id", "cust_key"]),
+    }
+
+
+# Line and message parsers run live as they are: (feed, parser, output columns); rows land in the
+# folders of their status, so typed rows and rejects are separate outputs.
+LIVE_PARSERS = _live_parsers()
+
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "click_blacklist", "order_timeout", "temperature_jump_alert", "login_fail_pairs",
-             "order_events_exactly_once", "message_time_archive", "customer_topic_forward")
+             "order_events_exactly_once", "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -141,6 +158,13 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                          .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
+    if job in LIVE_PARSERS:
+        feed, parse, cols = LIVE_PARSERS[job]
+        parsed = parse(read_feed_stream(spark, data_dir, feed)).select(*cols)
+        writer = (parsed.writeStream.format("parquet").outputMode("append").partitionBy(ROUTED_BY[job])
+                        .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start(target)
     if job == "click_blacklist":
         from tidemark.streaming.caps import click_caps
 
