@@ -108,3 +108,15 @@ def test_live_parsers_match_the_batch_ingest(spark, scratch_dir):
         want = batch(spark, data_dir)
         assert got.count() == want.count(), job
         assert got.select(*want.columns).exceptAll(want).count() == 0, job
+
+
+def test_live_page_views_match_closed_hours(spark, scratch_dir):
+    from tidemark.plans import behavior
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    q = cli.start_stream(spark, "page_views", data_dir, scratch_dir, available_now=True)
+    q.awaitTermination(300)
+    got = spark.read.parquet(os.path.join(scratch_dir, "page_views")).withColumnRenamed("count", "pv")
+    want = behavior.page_views(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0

@@ -77,7 +77,7 @@ def _live_parsers() -> dict:
 LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
-LIVE_JOBS = ("hot_items", "click_blacklist", "order_timeout", "temperature_jump_alert", "login_fail_pairs",
+LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout", "temperature_jump_alert", "login_fail_pairs",
              "order_events_exactly_once", "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
 
 
@@ -165,6 +165,20 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
+    if job in ("page_views", "minute_method_counts"):
+        from tidemark.sources.ingest import parse_access_log
+        from tidemark.streaming.runners import start_window_counts
+
+        if job == "page_views":
+            rows = read_feed_stream(spark, data_dir, "user_behavior").where(F.col("behavior") == "pv") \
+                .select(F.timestamp_seconds("ts_s").alias("event_time"))
+            keys, size, lateness = [], "1 hour", "1 hour"
+        else:
+            rows = parse_access_log(read_feed_stream(spark, data_dir, "web_log")).where(~F.col("rejected")) \
+                .select("method", "event_time")
+            keys, size, lateness = ["method"], "1 minute", "30 minutes"
+        return start_window_counts(rows, keys, "event_time", size, None, lateness, target, checkpoint,
+                                   available_now=available_now)
     if job == "click_blacklist":
         from tidemark.streaming.caps import click_caps
 
