@@ -267,17 +267,19 @@ def order_pay_conversion(spark: SparkSession, data_dir: str, limit_s: int = 900)
 
     An order's create time is its earliest ``create`` event; it converts when
     any ``pay`` event of the order falls in ``[create, create + limit_s)``.
-    One aggregation per order (a handful of events each) and one per hour.
+    Creates reduce to one row per order before pays are joined to them.
     """
     events = order_events(spark, data_dir).select("order_id", "event_type", "ts_s")
-    per_order = events.groupBy("order_id").agg(
-        F.min(F.when(F.col("event_type") == "create", F.col("ts_s"))).alias("created_s"),
-        F.collect_list(F.when(F.col("event_type") == "pay", F.col("ts_s"))).alias("pays"))
-    created = per_order.where(F.col("created_s").isNotNull())
-    converted = F.exists("pays", lambda p: (p >= F.col("created_s")) & (p < F.col("created_s") + F.lit(limit_s)))
+    created = (events.where(F.col("event_type") == "create")
+                     .groupBy("order_id").agg(F.min("ts_s").alias("created_s")))
+    pays = events.where(F.col("event_type") == "pay").select("order_id", F.col("ts_s").alias("pay_s"))
+    # One row per order on the create side, so a hot order's pays only stream past it.
+    in_time = (F.col("pay_s") >= F.col("created_s")) & (F.col("pay_s") < F.col("created_s") + F.lit(limit_s))
+    converted = pays.join(created, "order_id").where(in_time).select("order_id").distinct() \
+                    .withColumn("_paid", F.lit(True))
     hour = F.timestamp_seconds(F.col("created_s") - F.pmod(F.col("created_s"), F.lit(3600)))
-    per_hour = created.groupBy(hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("created"), F.count(F.when(converted, True)).alias("paid_in_time"))
+    per_hour = created.join(converted, "order_id", "left").groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("created"), F.count("_paid").alias("paid_in_time"))
     return per_hour.withColumn("conversion", F.col("paid_in_time") / F.col("created"))
 
 
