@@ -115,7 +115,11 @@ def login_fail_burst(spark: SparkSession, data_dir: str, period_s: int = 5, min_
 
 
 def user_parity_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Login events tagged with the partition chosen by user id parity (``bucket`` 0 or 1)."""
+    """Login events tagged with the partition chosen by user id parity (``bucket`` 0 or 1).
+
+    Written with ``partitionBy("bucket")`` (as the job entry point does), each
+    bucket is its own folder of many files, so no single task holds a bucket.
+    """
     events = login_events(spark, data_dir)
     return events.select("seq", "user_id", F.pmod(F.col("user_id"), F.lit(2)).cast("int").alias("bucket"))
 
@@ -125,11 +129,6 @@ SELECT seq, user_id, CAST(user_id % 2 AS INTEGER) AS bucket FROM login_events
 """
 
 
-def place_by_bucket(df: DataFrame, bucket_col: str = "bucket", partitions: int = 2) -> DataFrame:
-    """Place each row into the partition numbered by ``bucket_col`` (no re-hashing of the bucket)."""
-    return df.repartitionById(partitions, F.col(bucket_col))
-
-
 def login_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login events as appended to a relational table, values unchanged."""
     return login_events(spark, data_dir).select("seq", "user_id", "ip", "event_type", "ts_s")
