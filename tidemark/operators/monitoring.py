@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import with_previous, with_running_totals
+from tidemark.operators.ordered import with_next_match, with_previous, with_running_totals
 from tidemark.operators.runs import apply_per_run, object_column, run_slices
 
 
@@ -122,13 +122,13 @@ def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bu
     fire the run's last deadline. Output: ``key, rise_ts, alert_ts``.
     """
     order = [F.col(ts), F.col(tie)]
-    prev = with_previous(readings, [key], order, bucket, [value], k=1)
-    # The next reading is the previous one in reversed order (negated numeric order columns).
-    nxt = with_previous(prev, [key], [-F.col(ts), -F.col(tie)], -bucket, [ts], k=1, prefix="next")
+    # Previous reading, next reading and run numbers all cluster on (key, bucket) once.
+    prev = with_previous(readings, [key], order, bucket, [value], k=1, keep_cluster=True)
+    nxt = with_next_match(prev, [key], order, None, F.lit(True), [ts], out_col="_next", keep_cluster=True)
     flagged = (nxt.withColumn("_rise", F.coalesce(F.col(value) > F.col(f"prev1_{value}"), F.lit(False)))
                   .withColumn("_brk", F.coalesce(F.col(value) < F.col(f"prev1_{value}"), F.lit(True)).cast("int")))
-    runs = with_running_totals(flagged, [key], order, bucket, {"run_id": F.col("_brk")})
-    runs = runs.select(key, ts, tie, "_rise", F.col(f"next1_{ts}").alias("_next_ts"), "run_id")
+    runs = with_running_totals(flagged, [key], order, None, {"run_id": F.col("_brk")})
+    runs = runs.select(key, ts, tie, "_rise", F.col(f"_next.{ts}").alias("_next_ts"), "run_id")
 
     def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
         out_key, out_rise, out_alert = [], [], []

@@ -132,32 +132,35 @@ def with_next_match(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column],
-    bucket: Column,
+    bucket: Column | None,
     match: Column,
     cols: Sequence[str],
     out_col: str = "next_match",
+    keep_cluster: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: a struct of ``cols`` from the first later row of the key where
     ``match`` holds (strictly after the current row in ``order_by`` order), or null.
 
-    Inside a bucket the first later match comes from a window; otherwise it
-    is the first match of the key's later buckets, found on a table with one
-    row per (key, bucket).
+    Inside a bucket the first later match is the last match seen walking the
+    bucket backwards (a running frame, linear in the bucket's rows); otherwise
+    it is the first match of the key's later buckets, found the same way on a
+    table with one row per (key, bucket). ``order_by`` must be a total order.
     """
     order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = (df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
-                .withColumn("_m", F.coalesce(match, F.lit(False))))
+    staged = _clustered(df, keys, bucket).withColumn("_m", F.coalesce(match, F.lit(False)))
     for name, c in zip(order_names, order_by):
         staged = staged.withColumn(name, c)
     payload = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
-    later_inside = (Window.partitionBy("_k", "_bkt").orderBy(*order_by)
-                          .rowsBetween(1, Window.unboundedFollowing))
-    staged = staged.withColumn("_nx", F.first(F.when(F.col("_m"), payload), ignorenulls=True).over(later_inside))
+    later_inside = (Window.partitionBy("_k", "_bkt").orderBy(*[F.col(n).desc() for n in order_names])
+                          .rowsBetween(Window.unboundedPreceding, -1))
+    staged = staged.withColumn("_nx", F.last(F.when(F.col("_m"), payload), ignorenulls=True).over(later_inside))
     per_bucket = staged.groupBy("_k", "_bkt").agg(F.min(F.when(F.col("_m"), payload)).alias("_bf"))
-    later_buckets = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
-    carry = per_bucket.select("_k", "_bkt", F.first("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
+    later_buckets = (Window.partitionBy("_k").orderBy(F.col("_bkt").desc())
+                           .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select("_k", "_bkt", F.last("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
     out = staged.join(carry, ["_k", "_bkt"], "left")
     found = F.coalesce(F.col("_nx"), F.col("_carry"))
-    return (out.withColumn(out_col, F.struct(*[found[c].alias(c) for c in cols]))
-               .withColumn(out_col, F.when(found.isNotNull(), F.col(out_col)))
-               .drop("_k", "_bkt", "_m", "_nx", "_carry", *order_names))
+    out = (out.withColumn(out_col, F.struct(*[found[c].alias(c) for c in cols]))
+              .withColumn(out_col, F.when(found.isNotNull(), F.col(out_col)))
+              .drop("_m", "_nx", "_carry", *order_names))
+    return out if keep_cluster else out.drop("_k", "_bkt")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import with_previous, with_running_totals
+from tidemark.operators.ordered import with_next_match, with_previous, with_running_totals
 from tidemark.operators.runs import apply_per_run, periods_in_run, run_slices
 from tidemark.sources.tables import read_table
 
@@ -82,16 +82,17 @@ def login_fail_burst(spark: SparkSession, data_dir: str, period_s: int = 5, min_
     """
     events = login_events(spark, data_dir).select("user_id", "event_type", "ts_s", "seq")
     order, bucket = event_order(), hour_bucket()
-    prev = with_previous(events, ["user_id"], order, bucket, ["event_type", "ts_s"], k=1)
-    both = with_previous(prev, ["user_id"], [-F.col("ts_s"), -F.col("seq")], -bucket, ["event_type", "ts_s"],
-                         k=1, prefix="next")
+    # Previous event, next event and run numbers all cluster on (user, hour) once.
+    prev = with_previous(events, ["user_id"], order, bucket, ["event_type", "ts_s"], k=1, keep_cluster=True)
+    both = with_next_match(prev, ["user_id"], order, None, F.lit(True), ["event_type", "ts_s"], out_col="_next",
+                           keep_cluster=True)
     fails = both.where(F.col("event_type") == "fail")
     brk = (F.col("prev1_event_type").isNull() | (F.col("prev1_event_type") != "fail")
            | ((F.col("ts_s") - F.col("prev1_ts_s")) >= period_s))
-    runs = with_running_totals(fails.withColumn("_brk", brk.cast("int")), ["user_id"], order, bucket,
+    runs = with_running_totals(fails.withColumn("_brk", brk.cast("int")), ["user_id"], order, None,
                                {"run_id": F.col("_brk")})
     runs = runs.select("user_id", "ts_s", "seq", "run_id",
-                       F.col("next1_event_type").alias("_next_type"), F.col("next1_ts_s").alias("_next_ts"))
+                       F.col("_next.event_type").alias("_next_type"), F.col("_next.ts_s").alias("_next_ts"))
 
     def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
         users, starts_out, counts_out = [], [], []
