@@ -46,10 +46,14 @@ def moving_average(readings: DataFrame, key: str, ts: str, tie: str, value: str,
                    preceding: int = 2) -> DataFrame:
     """Count and mean over each reading and up to ``preceding`` readings before it."""
     prev = with_previous(readings, [key], [F.col(ts), F.col(tie)], bucket, [value], k=preceding)
-    frame = F.array(*[F.col(f"prev{j}_{value}") for j in range(preceding, 0, -1)], F.col(value))
-    present = F.filter(frame, lambda x: x.isNotNull())
-    return (prev.withColumn("n_rows", F.size(present))
-                .withColumn("avg_" + value, F.aggregate(present, F.lit(0.0), lambda a, x: a + x) / F.size(present))
+    # Oldest first, as plain column arithmetic (stays in generated code); a missing row adds 0.0.
+    frame = [F.col(f"prev{j}_{value}") for j in range(preceding, 0, -1)] + [F.col(value)]
+    n_rows = sum((c.isNotNull().cast("int") for c in frame[1:]), frame[0].isNotNull().cast("int"))
+    total = F.lit(0.0)
+    for c in frame:
+        total = total + F.coalesce(c.cast("double"), F.lit(0.0))
+    return (prev.withColumn("n_rows", n_rows)
+                .withColumn("avg_" + value, F.try_divide(total, F.col("n_rows")))
                 .drop(*[f"prev{j}_{value}" for j in range(1, preceding + 1)]))
 
 
@@ -60,8 +64,8 @@ def count_window_max(readings: DataFrame, key: str, ts: str, tie: str, value: st
     Adds ``reading_no``, ``readings`` (how many of the last ``size`` exist) and ``max_<value>``.
     """
     order = [F.col(ts), F.col(tie)]
-    numbered = with_running_totals(readings, [key], order, bucket, count_col="reading_no")
-    prev = with_previous(numbered, [key], order, bucket, [value], k=size - 1)
+    numbered = with_running_totals(readings, [key], order, bucket, count_col="reading_no", keep_cluster=True)
+    prev = with_previous(numbered, [key], order, None, [value], k=size - 1)
     frame = F.array(F.col(value), *[F.col(f"prev{j}_{value}") for j in range(1, size)])
     return (prev.where(F.pmod(F.col("reading_no"), F.lit(every)) == 0)
                 .withColumn("readings", F.least(F.col("reading_no"), F.lit(size)).cast("int"))
