@@ -384,3 +384,18 @@ def test_live_failure_pairs_match_the_batch_job(spark, scratch_dir):
     assert got.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.where(F.col("second_ts") < wm_s).exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_live_rise_alerts_match_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import sensors
+    from tidemark.streaming.ordered import rise_alerts_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    readings = sensors.sensor_readings(spark, data_dir).select("sensor_id", "ts_s", "line_no", "temperature")
+    stream = _arrival_stream(spark, readings, "line_no", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(rise_alerts_live(stream, lateness="30 minutes"), scratch_dir)
+    got = spark.read.parquet(out)
+    want = sensors.temperature_rise_alert(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.where(F.col("alert_ts") < wm_s).exceptAll(got.select(*want.columns)).count() == 0

@@ -111,3 +111,68 @@ def failure_pairs_live(events: DataFrame, within_s: int = 2, lateness: str = "1
     return (rows.where(F.col("has_prev") & both & (F.col("ts_s") - F.col("prev_ts_s") <= within_s))
                 .select("user_id", F.col("prev_seq").alias("first_seq"), F.col("seq").alias("second_seq"),
                         F.col("prev_ts_s").alias("first_ts"), F.col("ts_s").alias("second_ts")))
+
+
+RISE_OUTPUT = "sensor_id string, rise_ts long, alert_ts long"
+RISE_STATE = ("has_prev boolean, prev double, deadline long, start long, "
+              "buf_ts array<long>, buf_tie array<long>, buf_v array<double>")
+
+
+def _rise_step(hold_s: int):
+    def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            has_prev, prev, deadline, start, b_ts, b_tie, b_v = state.get
+            ts, tie, vals = list(b_ts), list(b_tie), list(b_v)
+        else:
+            has_prev, prev, deadline, start, ts, tie, vals = False, None, None, None, [], [], []
+        for pdf in batches:
+            ts.extend(pdf["ts_s"].tolist())
+            tie.extend(pdf["line_no"].tolist())
+            vals.extend(pdf["temperature"].tolist())
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        order = sorted(range(len(ts)), key=lambda i: (ts[i], tie[i]))
+        alerts, kept = [], []
+        for i in order:
+            t, v = ts[i], vals[i]
+            if t >= watermark_s:
+                kept.append(i)
+                continue
+            if deadline is not None and deadline <= t:
+                alerts.append((start, deadline))
+                deadline = None
+            if has_prev:
+                if v > prev and deadline is None:
+                    deadline, start = int(t + hold_s), int(t)
+                elif v < prev:
+                    deadline = None
+            has_prev, prev = True, float(v)
+        # Every reading still to come is at or after the watermark, so a deadline it
+        # has passed would fire before that reading: fire it now.
+        if deadline is not None and deadline <= watermark_s:
+            alerts.append((start, deadline))
+            deadline = None
+        state.update((has_prev, prev, deadline, start, [int(ts[i]) for i in kept], [int(tie[i]) for i in kept],
+                      [float(vals[i]) for i in kept]))
+        wakes = ([min(ts[i] for i in kept) + 1] if kept else []) + ([deadline] if deadline is not None else [])
+        if wakes:
+            state.setTimeoutTimestamp(max(int(min(wakes) * 1000), state.getCurrentWatermarkMs() + 1))
+        if alerts:
+            yield pd.DataFrame({"sensor_id": key_value[0], "rise_ts": [a for a, _ in alerts],
+                                "alert_ts": [b for _, b in alerts]})
+
+    return step
+
+
+def rise_alerts_live(readings: DataFrame, hold_s: int = 10, lateness: str = "20 minutes") -> DataFrame:
+    """Live sustained-rise alert over parsed readings (``sensor_id, ts_s, line_no, temperature``).
+
+    Readings are applied per sensor in event order once the watermark passes
+    them; a deadline fires when a later reading reaches it or the watermark
+    passes it. The state holds the previous value, the pending deadline and
+    the readings not yet released.
+    """
+    staged = (readings.select("sensor_id", "ts_s", "line_no", "temperature",
+                              F.timestamp_seconds("ts_s").alias("_event_time"))
+                      .withWatermark("_event_time", lateness))
+    return staged.groupBy("sensor_id").applyInPandasWithState(
+        _rise_step(hold_s), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
