@@ -77,9 +77,9 @@ def _live_parsers() -> dict:
 LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
-LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout", "temperature_jump_alert",
-             "temperature_rise_alert", "login_fail_pairs",
-             "order_events_exactly_once", "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
+LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout",
+             "temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "order_events_exactly_once",
+             "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
