@@ -78,8 +78,8 @@ LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout",
-             "temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "order_events_exactly_once",
-             "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
+             "temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive",
+             "order_events_exactly_once", "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -188,17 +188,18 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
-    if job in ("temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs"):
+    if job in ("temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive"):
         from tidemark.sources.ingest import parse_sensor_lines
-        from tidemark.streaming.ordered import failure_pairs_live, jump_alerts_live, rise_alerts_live
+        from tidemark.streaming.ordered import (consecutive_failures_live, failure_pairs_live, jump_alerts_live,
+                                                rise_alerts_live)
 
-        if job != "login_fail_pairs":
+        if job.startswith("temperature"):
             readings = parse_sensor_lines(read_feed_stream(spark, data_dir, "sensor_lines")) \
                 .where(F.col("status") == "ok").select("sensor_id", "ts_s", "line_no", "temperature")
             alerts = jump_alerts_live(readings) if job == "temperature_jump_alert" else rise_alerts_live(readings)
         else:
-            alerts = failure_pairs_live(read_feed_stream(spark, data_dir, "login_events")
-                                        .select("user_id", "event_type", "ts_s", "seq"))
+            logins = read_feed_stream(spark, data_dir, "login_events").select("user_id", "event_type", "ts_s", "seq")
+            alerts = failure_pairs_live(logins) if job == "login_fail_pairs" else consecutive_failures_live(logins)
         writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)

@@ -1,9 +1,9 @@
 """Live "previous row of the same key" in event order, for alerting on consecutive events.
 
-``with_previous_live`` keeps, per key, the last released row and the rows
+``with_previous_live`` keeps, per key, the last ``k`` released rows and the rows
 that arrived but are not yet behind the watermark. Rows are released in
 (time, tie) order once the watermark passes their time, each carrying the
-values of the key's previous released row; rows that could still precede a
+values of the key's previous ``k`` released rows; rows that could still precede a
 released row are behind the watermark and dropped as late, so the previous
 row is the same as in the table form (``tidemark.operators.ordered.with_previous``).
 Alerts on consecutive events are then plain filters on the released rows.
@@ -32,17 +32,16 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
-def _step(key: str, ts: str, tie: str, cols: Sequence[str]):
+def _step(key: str, ts: str, tie: str, cols: Sequence[str], k: int):
     carried = _carried(ts, tie, cols)
 
     def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             saved = state.get
-            has_last = bool(saved[0])
-            last = list(saved[1:1 + len(carried)])
-            buf = {c: list(v) for c, v in zip(carried, saved[1 + len(carried):])}
+            last = {c: list(v) for c, v in zip(carried, saved[:len(carried)])}
+            buf = {c: list(v) for c, v in zip(carried, saved[len(carried):])}
         else:
-            has_last, last, buf = False, [None] * len(carried), {c: [] for c in carried}
+            last, buf = {c: [] for c in carried}, {c: [] for c in carried}
         for pdf in batches:
             for c in carried:
                 buf[c].extend(pdf[c].tolist())
@@ -54,18 +53,19 @@ def _step(key: str, ts: str, tie: str, cols: Sequence[str]):
         if len(released):
             out = released.copy()
             out.insert(0, key, key_value[0])
+            h = len(last[ts])
             for c in cols:
-                prev = released[c].astype(object).shift(1)
-                prev.iloc[0] = last[carried.index(c)] if has_last else None
-                out[f"prev_{c}"] = prev
-            out["has_prev"] = True
-            out.loc[0, "has_prev"] = has_last
-            last = [_plain(released[c].iloc[-1]) for c in carried]
-            has_last = True
-        if has_last or len(kept):
-            state.update((has_last, *[_plain(v) for v in last], *[kept[c].tolist() for c in carried]))
-            wake = float(kept[ts].min()) + 1 if len(kept) else None
-            if wake is not None:
+                history = last[c] + released[c].tolist()  # oldest first
+                for j in range(1, k + 1):
+                    out[f"prev{j}_{c}"] = pd.Series(
+                        [history[h + r - j] if h + r - j >= 0 else None for r in range(len(released))], dtype=object)
+            out["n_prev"] = [min(k, h + r) for r in range(len(released))]
+            for c in carried:
+                last[c] = [_plain(v) for v in (last[c] + released[c].tolist())[-k:]]
+        if last[ts] or len(kept):
+            state.update((*[last[c] for c in carried], *[kept[c].tolist() for c in carried]))
+            if len(kept):
+                wake = float(kept[ts].min()) + 1
                 state.setTimeoutTimestamp(max(int(wake * 1000), state.getCurrentWatermarkMs() + 1))
         if len(released):
             yield out
@@ -74,24 +74,24 @@ def _step(key: str, ts: str, tie: str, cols: Sequence[str]):
 
 
 def with_previous_live(stream: DataFrame, key: str, ts: str, tie: str, cols: Sequence[str],
-                       lateness: str) -> DataFrame:
-    """Release ``key, ts, tie, cols`` rows in event order with ``prev_<c>`` and ``has_prev``.
+                       lateness: str, k: int = 1) -> DataFrame:
+    """Release ``key, ts, tie, cols`` rows in event order with ``prev{j}_<c>`` (j = 1..k) and ``n_prev``.
 
     ``ts`` is epoch seconds; the watermark trails the largest ``ts`` by
-    ``lateness``. The last row of every key stays in state (it is the
-    previous row of the key's next one).
+    ``lateness``. The last ``k`` rows of every key stay in state (they are
+    the previous rows of the key's next ones).
     """
     fields = {f.name: f.dataType for f in stream.schema.fields}
     carried = _carried(ts, tie, cols)
     out_fields = [T.StructField(key, fields[key]), *[T.StructField(c, fields[c]) for c in carried],
-                  *[T.StructField(f"prev_{c}", fields[c]) for c in cols], T.StructField("has_prev", T.BooleanType())]
-    state_fields = [T.StructField("has_last", T.BooleanType()),
-                    *[T.StructField(f"last_{c}", fields[c]) for c in carried],
+                  *[T.StructField(f"prev{j}_{c}", fields[c]) for c in cols for j in range(1, k + 1)],
+                  T.StructField("n_prev", T.IntegerType())]
+    state_fields = [*[T.StructField(f"last_{c}", T.ArrayType(fields[c])) for c in carried],
                     *[T.StructField(f"buf_{c}", T.ArrayType(fields[c])) for c in carried]]
     staged = (stream.select(key, *carried, F.timestamp_seconds(F.col(ts)).alias("_event_time"))
                     .withWatermark("_event_time", lateness))
     return staged.groupBy(key).applyInPandasWithState(
-        _step(key, ts, tie, cols), T.StructType(out_fields), T.StructType(state_fields), "append",
+        _step(key, ts, tie, cols, k), T.StructType(out_fields), T.StructType(state_fields), "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
@@ -99,18 +99,29 @@ def jump_alerts_live(readings: DataFrame, threshold: float = 10.0, lateness: str
     """Live form of the temperature jump alert over a stream of parsed readings
     (``sensor_id, ts_s, line_no, temperature``)."""
     rows = with_previous_live(readings, "sensor_id", "ts_s", "line_no", ["temperature"], lateness)
-    return (rows.where(F.col("has_prev") & (F.abs(F.col("temperature") - F.col("prev_temperature")) > threshold))
-                .select("line_no", "sensor_id", "ts_s", F.col("prev_temperature").alias("prev_temp"),
+    jump = F.abs(F.col("temperature") - F.col("prev1_temperature")) > threshold
+    return (rows.where((F.col("n_prev") >= 1) & jump)
+                .select("line_no", "sensor_id", "ts_s", F.col("prev1_temperature").alias("prev_temp"),
                         F.col("temperature").alias("temp")))
 
 
 def failure_pairs_live(events: DataFrame, within_s: int = 2, lateness: str = "1 minute") -> DataFrame:
     """Live form of the login failure pairs over a stream of ``user_id, event_type, ts_s, seq``."""
     rows = with_previous_live(events, "user_id", "ts_s", "seq", ["event_type", "seq", "ts_s"], lateness)
-    both = (F.col("event_type") == "fail") & (F.col("prev_event_type") == "fail")
-    return (rows.where(F.col("has_prev") & both & (F.col("ts_s") - F.col("prev_ts_s") <= within_s))
-                .select("user_id", F.col("prev_seq").alias("first_seq"), F.col("seq").alias("second_seq"),
-                        F.col("prev_ts_s").alias("first_ts"), F.col("ts_s").alias("second_ts")))
+    both = (F.col("event_type") == "fail") & (F.col("prev1_event_type") == "fail")
+    return (rows.where((F.col("n_prev") >= 1) & both & (F.col("ts_s") - F.col("prev1_ts_s") <= within_s))
+                .select("user_id", F.col("prev1_seq").alias("first_seq"), F.col("seq").alias("second_seq"),
+                        F.col("prev1_ts_s").alias("first_ts"), F.col("ts_s").alias("second_ts")))
+
+
+def consecutive_failures_live(events: DataFrame, within_s: int = 5, lateness: str = "1 minute") -> DataFrame:
+    """Live form of three adjacent login failures spanning less than ``within_s`` seconds."""
+    rows = with_previous_live(events, "user_id", "ts_s", "seq", ["event_type", "seq", "ts_s"], lateness, k=2)
+    fails = ((F.col("event_type") == "fail") & (F.col("prev1_event_type") == "fail")
+             & (F.col("prev2_event_type") == "fail"))
+    return (rows.where((F.col("n_prev") >= 2) & fails & (F.col("ts_s") - F.col("prev2_ts_s") < within_s))
+                .select("user_id", F.col("prev2_seq").alias("first_seq"), F.col("prev2_ts_s").alias("first_ts"),
+                        F.col("ts_s").alias("last_ts")))
 
 
 RISE_OUTPUT = "sensor_id string, rise_ts long, alert_ts long"
