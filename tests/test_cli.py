@@ -120,3 +120,17 @@ def test_live_page_views_match_closed_hours(spark, scratch_dir):
     want = behavior.page_views(spark, data_dir)
     assert got.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_live_minute_method_counts_match_closed_minutes(spark, scratch_dir):
+    from tidemark.plans import weblog
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    q = cli.start_stream(spark, "minute_method_counts", data_dir, scratch_dir, available_now=True)
+    q.awaitTermination(300)
+    got = spark.read.parquet(os.path.join(scratch_dir, "minute_method_counts")).select(
+        "method", F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end_text"),
+        F.col("count").alias("cnt"))
+    want = weblog.minute_method_counts(spark, data_dir)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0
