@@ -414,3 +414,18 @@ def test_live_consecutive_failures_match_the_batch_job(spark, scratch_dir):
     assert got.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.where(F.col("last_ts") < wm_s).exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_live_failure_bursts_match_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import logins
+    from tidemark.streaming.sequences import failure_bursts_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    events = read_table(spark, data_dir, "login_events").select("user_id", "event_type", "ts_s", "seq")
+    stream = _arrival_stream(spark, events, "seq", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(failure_bursts_live(stream, lateness="1 minute"), scratch_dir)
+    got = spark.read.parquet(out)
+    want = logins.login_fail_burst(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.where(F.col("period_start") + 5 < wm_s).exceptAll(got.select(*want.columns)).count() == 0

@@ -79,7 +79,8 @@ LIVE_PARSERS = _live_parsers()
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout",
              "temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive",
-             "order_events_exactly_once", "message_time_archive", "customer_topic_forward", *LIVE_PARSERS)
+             "login_fail_burst", "order_events_exactly_once", "message_time_archive", "customer_topic_forward",
+             *LIVE_PARSERS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -188,7 +189,8 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
-    if job in ("temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive"):
+    if job in ("temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive",
+               "login_fail_burst"):
         from tidemark.sources.ingest import parse_sensor_lines
         from tidemark.streaming.ordered import (consecutive_failures_live, failure_pairs_live, jump_alerts_live,
                                                 rise_alerts_live)
@@ -198,8 +200,12 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                 .where(F.col("status") == "ok").select("sensor_id", "ts_s", "line_no", "temperature")
             alerts = jump_alerts_live(readings) if job == "temperature_jump_alert" else rise_alerts_live(readings)
         else:
+            from tidemark.streaming.sequences import failure_bursts_live
+
             logins = read_feed_stream(spark, data_dir, "login_events").select("user_id", "event_type", "ts_s", "seq")
-            alerts = failure_pairs_live(logins) if job == "login_fail_pairs" else consecutive_failures_live(logins)
+            detect = {"login_fail_pairs": failure_pairs_live, "login_fail_consecutive": consecutive_failures_live,
+                      "login_fail_burst": failure_bursts_live}[job]
+            alerts = detect(logins)
         writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)

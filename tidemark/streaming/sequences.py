@@ -101,3 +101,67 @@ def order_timeouts(events: DataFrame, limit_s: int = 900, lateness: str = "30 mi
                     .withWatermark("event_time", lateness))
     return staged.groupBy("order_id").applyInPandasWithState(
         _step(limit_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+BURST_OUTPUT = "user_id long, period_start long, failures int"
+BURST_STATE = "open boolean, start long, n int, buf_ts array<long>, buf_seq array<long>, buf_type array<string>"
+
+
+def _burst_step(period_s: int, min_failures: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            is_open, start, n, b_ts, b_seq, b_type = state.get
+            ts, seq, kind = list(b_ts), list(b_seq), list(b_type)
+        else:
+            is_open, start, n, ts, seq, kind = False, None, 0, [], [], []
+        for pdf in batches:
+            ts.extend(pdf["ts_s"].tolist())
+            seq.extend(pdf["seq"].tolist())
+            kind.extend(pdf["event_type"].tolist())
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        periods, kept = [], []
+        for i in sorted(range(len(ts)), key=lambda i: (ts[i], seq[i])):
+            t = ts[i]
+            if t >= watermark_s:
+                kept.append(i)
+                continue
+            if is_open and t >= start + period_s:
+                if n >= min_failures:
+                    periods.append((start, n))
+                is_open = False
+            if not is_open:
+                if kind[i] == "fail":
+                    is_open, start, n = True, int(t), 1
+            elif kind[i] == "fail":
+                n += 1
+            else:
+                is_open = False
+        # Every event still to come is at or after the watermark: one past the period end closes it first.
+        if is_open and start + period_s <= watermark_s:
+            if n >= min_failures:
+                periods.append((start, n))
+            is_open = False
+        state.update((is_open, start, n, [int(ts[i]) for i in kept], [int(seq[i]) for i in kept],
+                      [kind[i] for i in kept]))
+        wakes = ([min(ts[i] for i in kept) + 1] if kept else []) + ([start + period_s] if is_open else [])
+        if wakes:
+            state.setTimeoutTimestamp(max(int(min(wakes) * 1000), state.getCurrentWatermarkMs() + 1))
+        if periods:
+            yield pd.DataFrame({"user_id": int(key[0]), "period_start": [p for p, _ in periods],
+                                "failures": np.asarray([c for _, c in periods], dtype=np.int32)})
+
+    return step
+
+
+def failure_bursts_live(events: DataFrame, period_s: int = 5, min_failures: int = 3,
+                        lateness: str = "1 minute") -> DataFrame:
+    """Live form of ``tidemark.plans.logins.login_fail_burst`` over ``user_id, event_type, ts_s, seq``.
+
+    Events are applied per user in event order once the watermark passes
+    them; an open period closes at the first later event past its end or when
+    the watermark passes its end, and a success inside it cancels it.
+    """
+    staged = (events.select("user_id", "event_type", "ts_s", "seq", F.timestamp_seconds("ts_s").alias("event_time"))
+                    .withWatermark("event_time", lateness))
+    return staged.groupBy("user_id").applyInPandasWithState(
+        _burst_step(period_s, min_failures), BURST_OUTPUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout)
