@@ -429,3 +429,22 @@ def test_live_failure_bursts_match_the_batch_job(spark, scratch_dir):
     assert got.count() > 0
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.where(F.col("period_start") + 5 < wm_s).exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_live_mean_deviation_matches_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import sensors
+    from tidemark.streaming.ordered import mean_deviation_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    readings = sensors.sensor_readings(spark, data_dir).select("sensor_id", "ts_s", "line_no", "temperature")
+    stream = _arrival_stream(spark, readings, "line_no", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(mean_deviation_live(stream, lateness="30 minutes"), scratch_dir)
+    # Sums are added in a different order than the batch job's bucketed totals: compare means rounded.
+    def rounded(df):
+        return df.select("line_no", "sensor_id", "ts_s", "label", F.round("prior_mean", 6).alias("m"))
+
+    got = rounded(spark.read.parquet(out))
+    want = rounded(sensors.mean_deviation_alert(spark, data_dir))
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0
+    assert want.where(F.col("ts_s") < wm_s).exceptAll(got).count() == 0

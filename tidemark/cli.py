@@ -78,9 +78,9 @@ LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout",
-             "temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive",
-             "login_fail_burst", "order_events_exactly_once", "message_time_archive", "customer_topic_forward",
-             *LIVE_PARSERS)
+             "temperature_jump_alert", "temperature_rise_alert", "mean_deviation_alert", "login_fail_pairs",
+             "login_fail_consecutive", "login_fail_burst", "order_events_exactly_once", "message_time_archive",
+             "customer_topic_forward", *LIVE_PARSERS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -189,16 +189,17 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
-    if job in ("temperature_jump_alert", "temperature_rise_alert", "login_fail_pairs", "login_fail_consecutive",
-               "login_fail_burst"):
+    if job in ("temperature_jump_alert", "temperature_rise_alert", "mean_deviation_alert", "login_fail_pairs",
+               "login_fail_consecutive", "login_fail_burst"):
         from tidemark.sources.ingest import parse_sensor_lines
         from tidemark.streaming.ordered import (consecutive_failures_live, failure_pairs_live, jump_alerts_live,
-                                                rise_alerts_live)
+                                                mean_deviation_live, rise_alerts_live)
 
-        if job.startswith("temperature"):
+        if not job.startswith("login"):
             readings = parse_sensor_lines(read_feed_stream(spark, data_dir, "sensor_lines")) \
                 .where(F.col("status") == "ok").select("sensor_id", "ts_s", "line_no", "temperature")
-            alerts = jump_alerts_live(readings) if job == "temperature_jump_alert" else rise_alerts_live(readings)
+            detect = {"temperature_jump_alert": jump_alerts_live, "temperature_rise_alert": rise_alerts_live}
+            alerts = detect.get(job, mean_deviation_live)(readings)
         else:
             from tidemark.streaming.sequences import failure_bursts_live
 

@@ -187,3 +187,52 @@ def rise_alerts_live(readings: DataFrame, hold_s: int = 10, lateness: str = "20
                       .withWatermark("_event_time", lateness))
     return staged.groupBy("sensor_id").applyInPandasWithState(
         _rise_step(hold_s), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+MEAN_OUTPUT = "line_no long, sensor_id string, ts_s long, temperature double, prior_mean double, label string"
+MEAN_STATE = "n long, total double, buf_ts array<long>, buf_tie array<long>, buf_v array<double>"
+
+
+def _mean_step(threshold: float):
+    def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            n, total, b_ts, b_tie, b_v = state.get
+            ts, tie, vals = list(b_ts), list(b_tie), list(b_v)
+        else:
+            n, total, ts, tie, vals = 0, 0.0, [], [], []
+        for pdf in batches:
+            ts.extend(pdf["ts_s"].tolist())
+            tie.extend(pdf["line_no"].tolist())
+            vals.extend(pdf["temperature"].tolist())
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        rows, kept = [], []
+        for i in sorted(range(len(ts)), key=lambda i: (ts[i], tie[i])):
+            if ts[i] >= watermark_s:
+                kept.append(i)
+                continue
+            v = float(vals[i])
+            if n > 0:
+                mean = total / n
+                label = "high" if v > mean + threshold else ("low" if v < mean - threshold else None)
+                if label:
+                    rows.append((int(tie[i]), key_value[0], int(ts[i]), v, mean, label))
+            n, total = n + 1, total + v
+        state.update((n, total, [int(ts[i]) for i in kept], [int(tie[i]) for i in kept],
+                      [float(vals[i]) for i in kept]))
+        if kept:
+            wake = min(ts[i] for i in kept) + 1
+            state.setTimeoutTimestamp(max(int(wake * 1000), state.getCurrentWatermarkMs() + 1))
+        if rows:
+            yield pd.DataFrame(rows, columns=["line_no", "sensor_id", "ts_s", "temperature", "prior_mean", "label"])
+
+    return step
+
+
+def mean_deviation_live(readings: DataFrame, threshold: float = 5.0, lateness: str = "20 minutes") -> DataFrame:
+    """Live form of the mean-deviation alert: each reading against the mean of the sensor's earlier
+    readings (flagged ones included), applied in event order; the state is a count and a sum."""
+    staged = (readings.select("sensor_id", "ts_s", "line_no", "temperature",
+                              F.timestamp_seconds("ts_s").alias("_event_time"))
+                      .withWatermark("_event_time", lateness))
+    return staged.groupBy("sensor_id").applyInPandasWithState(
+        _mean_step(threshold), MEAN_OUTPUT, MEAN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
