@@ -6,8 +6,9 @@ failure period opened by whichever failure came first, a rising-temperature
 timer. Their state resets at known points (a long enough gap, a success, a
 fall), so each key's rows are cut there into runs with ``with_previous`` and
 ``with_running_totals`` (both parallel for hot keys), and each run is handled
-by ``apply_per_run``, one streaming ``mapInPandas`` pass over sorted partitions. Inside a run the code jumps between block
-starts with ``numpy.searchsorted`` instead of stepping row by row.
+by ``apply_per_run``, one streaming ``mapInPandas`` pass over sorted
+partitions. Inside a run the code jumps between block starts with
+``numpy.searchsorted`` instead of stepping row by row.
 """
 
 from __future__ import annotations
