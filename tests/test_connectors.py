@@ -448,3 +448,19 @@ def test_live_mean_deviation_matches_the_batch_job(spark, scratch_dir):
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0
     assert want.where(F.col("ts_s") < wm_s).exceptAll(got).count() == 0
+
+
+def test_live_click_quota_matches_the_batch_job(spark, scratch_dir):
+    from tidemark.plans import clicks
+    from tidemark.streaming.caps import click_quota_live
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    feed = read_table(spark, data_dir, "ad_clicks").select("user_id", "ts_s", "seq")
+    stream = _arrival_stream(spark, feed, "seq", os.path.join(scratch_dir, "src"))
+    out, wm_s = _run_available(click_quota_live(stream, lateness="2 hours"), scratch_dir)
+    got = spark.read.parquet(out)
+    want = clicks.click_quota(spark, data_dir)
+    assert got.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    due = feed.where(F.col("ts_s") < wm_s).select("seq")
+    assert due.exceptAll(got.select("seq")).count() == 0

@@ -77,7 +77,7 @@ def _live_parsers() -> dict:
 LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
-LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "order_timeout",
+LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "click_quota", "order_timeout",
              "temperature_jump_alert", "temperature_rise_alert", "mean_deviation_alert", "login_fail_pairs",
              "login_fail_consecutive", "login_fail_burst", "order_events_exactly_once", "message_time_archive",
              "customer_topic_forward", *LIVE_PARSERS)
@@ -181,10 +181,11 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
             keys, size, lateness = ["method"], "1 minute", "30 minutes"
         return start_window_counts(rows, keys, "event_time", size, None, lateness, target, checkpoint,
                                    available_now=available_now)
-    if job == "click_blacklist":
-        from tidemark.streaming.caps import click_caps
+    if job in ("click_blacklist", "click_quota"):
+        from tidemark.streaming.caps import click_caps, click_quota_live
 
-        routed = click_caps(read_feed_stream(spark, data_dir, "ad_clicks"))
+        feed = read_feed_stream(spark, data_dir, "ad_clicks")
+        routed = click_caps(feed) if job == "click_blacklist" else click_quota_live(feed)
         writer = (routed.writeStream.format("parquet").outputMode("append").partitionBy("route")
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer

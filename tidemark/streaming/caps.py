@@ -8,6 +8,10 @@ would be behind the watermark and dropped as late, so numbering in release
 order equals numbering in event order. The buffer of a key holds only the
 rows within the lateness bound; the state goes when the watermark passes the
 end of the key's day.
+
+``click_quota_live`` applies the expiring per-user quota of
+``tidemark.plans.clicks.click_quota`` the same way: clicks released in event
+order against a count and the time of the last accepted click.
 """
 
 from __future__ import annotations
@@ -68,3 +72,57 @@ def click_caps(clicks: DataFrame, cap: int = 100, offset_s: int = 8 * 3600, late
                     .withWatermark("event_time", lateness))
     return staged.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _step(cap, offset_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+QUOTA_OUTPUT = "seq long, user_id long, route string, prior_count int"
+QUOTA_STATE = "n int, accepted_at long, buf_ts array<long>, buf_seq array<long>"
+
+
+def _quota_step(quota: int, expiry_s: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            n, accepted_at, b_ts, b_seq = state.get
+            ts, seqs = list(b_ts), list(b_seq)
+        else:
+            n, accepted_at, ts, seqs = 0, None, [], []
+        for pdf in batches:
+            ts.extend(pdf["ts_s"].tolist())
+            seqs.extend(pdf["seq"].tolist())
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        out_seq, out_route, out_prior, kept = [], [], [], []
+        for i in sorted(range(len(ts)), key=lambda i: (ts[i], seqs[i])):
+            t = ts[i]
+            if t >= watermark_s:
+                kept.append(i)
+                continue
+            if n > 0 and t >= accepted_at + expiry_s:
+                n = 0
+            out_seq.append(int(seqs[i]))
+            out_prior.append(n)
+            if n < quota:
+                out_route.append("pass")
+                n, accepted_at = n + 1, int(t)
+            else:
+                out_route.append("drop")
+        state.update((n, accepted_at, [int(ts[i]) for i in kept], [int(seqs[i]) for i in kept]))
+        if kept:
+            state.setTimeoutTimestamp(max(int((min(ts[i] for i in kept) + 1) * 1000),
+                                          state.getCurrentWatermarkMs() + 1))
+        if out_seq:
+            yield pd.DataFrame({"seq": out_seq, "user_id": int(key[0]), "route": out_route,
+                                "prior_count": np.asarray(out_prior, dtype=np.int32)})
+
+    return step
+
+
+def click_quota_live(clicks: DataFrame, quota: int = 10, expiry_s: int = 10, lateness: str = "1 hour") -> DataFrame:
+    """Live form of the expiring per-user click quota over ``user_id, ts_s, seq``.
+
+    Clicks are applied per user in event order once the watermark passes
+    them; the state is the count, the last accepted time and the clicks not
+    yet released.
+    """
+    staged = (clicks.select("user_id", "ts_s", "seq", F.timestamp_seconds("ts_s").alias("event_time"))
+                    .withWatermark("event_time", lateness))
+    return staged.groupBy("user_id").applyInPandasWithState(
+        _quota_step(quota, expiry_s), QUOTA_OUTPUT, QUOTA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
