@@ -134,3 +134,10 @@ def test_live_minute_method_counts_match_closed_minutes(spark, scratch_dir):
     want = weblog.minute_method_counts(spark, data_dir)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_list_names_every_job_and_marks_live_ones(capsys):
+    cli.main(["--list"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(cli.jobs())
+    assert sum(line.endswith("(live)") for line in lines) == len(cli.LIVE_JOBS)

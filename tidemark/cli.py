@@ -235,13 +235,20 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark", description="Run one tidemark job.")
-    parser.add_argument("job")
-    parser.add_argument("--data", required=True, help="folder of feed tables, one <feed>.parquet each")
-    parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("job", nargs="?")
+    parser.add_argument("--list", action="store_true", help="print the jobs (live ones marked) and stop")
+    parser.add_argument("--data", help="folder of feed tables, one <feed>.parquet each")
+    parser.add_argument("--out", help="output folder")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     parser.add_argument("--stream", action="store_true", help="run the live form")
     parser.add_argument("--available-now", action="store_true", help="live form: process what is there, then stop")
     args = parser.parse_args(argv)
+    if args.list:
+        for name in sorted(jobs()):
+            print(name + ("  (live)" if name in LIVE_JOBS else ""))
+        return
+    if not (args.job and args.data and args.out):
+        parser.error("a job, --data and --out are needed")
 
     params = {}
     for item in args.set:
