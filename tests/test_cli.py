@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from tidemark import cli
 from tidemark.plans import customers, orders
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_root
+from table_folders import data_root
 from oracle import duck_for
 from tidemark.operators.lookup import async_lookup
 from tidemark.plans import customers

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_folders import data_root
 from oracle import assert_same
 
 PLAN_MODULES = ["behavior", "clicks", "marketing", "sensors", "weblog", "logins", "orders", "customers", "oil",

@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from table_folders import data_root
 from oracle import duck_for
 from tidemark.plans import behavior, clicks, logins, sensors
 
