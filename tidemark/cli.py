@@ -117,14 +117,23 @@ def _committed_record(spark: SparkSession, target: str) -> dict | None:
     return json.loads(rows[0][0]) if rows else None
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> dict:
+    """What identifies the content of the feeds: number, bytes, names and times of their files (not read)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+                  .select("path", "length", "modificationTime"))
+    row = files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"),
+                    F.expr("bit_xor(xxhash64(path, length, modificationTime))").alias("digest")).first()
+    return row.asDict()
+
+
 def run_batch(spark: SparkSession, job: str, data_dir: str, out_dir: str, params: dict) -> str:
-    """Write one job's result to ``out_dir/job``; skip when the same run already committed.
+    """Write one job's result to ``out_dir/job``; skip when the same run over the same input files already committed.
 
     The run record goes to ``_job`` inside the output (readers skip folders
     starting with ``_``) only after the data committed.
     """
     target = os.path.join(out_dir, job)
-    record = {"job": job, "data": data_dir, "params": params}
+    record = {"job": job, "data": data_dir, "params": params, "input": _input_state(spark, data_dir)}
     if _committed_record(spark, target) == record:
         return "skipped"
     df = jobs()[job](spark, data_dir, **params)

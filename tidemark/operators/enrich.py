@@ -61,7 +61,6 @@ def best_substring_rule(
     fact_time: str,
     rank_cols: Sequence[Column],
     keep: Sequence[str],
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """For each fact, the best rule in effect at ``fact_time`` whose key occurs in ``text_col``.
 
@@ -69,23 +68,17 @@ def best_substring_rule(
     (smallest wins); ``keep`` names rule columns to return. Facts without a
     rule are dropped.
 
-    A small rule set is broadcast and matched with ``contains``. A large one
-    is matched exactly by an equi-join on substrings: each fact emits its
-    substrings of the lengths that rule keys have, so the join never pairs a
-    fact with rules it does not contain.
+    Each fact emits its distinct substrings of the lengths that rule keys have
+    and joins the rules on equality, so no fact meets a rule it does not
+    contain, whatever the number of rules. An empty rule key occurs in every text.
     """
-    fact_cols = facts.select(fact_id, text_col, fact_time)
-    if small_enough(rules, broadcast_limit):
-        cond = F.col(text_col).contains(F.col(rule_key)) & in_effect(F.col(fact_time))
-        matched = fact_cols.join(F.broadcast(rules), cond)
-    else:
-        lengths = sorted(r[0] for r in rules.select(F.length(rule_key)).distinct().collect())
-        pieces = F.flatten(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length(text_col) - F.lit(n) + 1, F.lit(0))),
-                        lambda i, n=n: F.substring(F.col(text_col), i, n))
-            for n in lengths if n > 0]))
-        exploded = fact_cols.select("*", F.explode(F.array_distinct(pieces)).alias("_piece"))
-        matched = exploded.join(rules, F.col("_piece") == F.col(rule_key)).where(in_effect(F.col(fact_time)))
+    lengths = rules.agg(F.collect_set(F.length(rule_key))).scalar()
+    sized = facts.select(fact_id, fact_time, text_col, lengths.alias("_lengths"))
+    sized = sized.select(fact_id, fact_time, text_col, F.explode("_lengths").alias("_n"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text_col) - F.col("_n") + 1, F.lit(1)))
+    pieces = F.transform(starts, lambda i: F.substring(F.col(text_col), i, F.col("_n")))
+    exploded = sized.select(fact_id, fact_time, F.explode(F.array_distinct(pieces)).alias("_piece"))
+    matched = exploded.join(rules, F.col("_piece") == F.col(rule_key)).where(in_effect(F.col(fact_time)))
     best = F.min(F.struct(*[c.alias(f"_r{i}") for i, c in enumerate(rank_cols)], *[F.col(k) for k in keep]))
     picked = matched.groupBy(fact_id).agg(best.alias("_best"))
     return picked.select(fact_id, *[F.col("_best")[k].alias(k) for k in keep])

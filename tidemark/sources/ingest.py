@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z, not $: $ also matches before a line end at the end of the text.
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _SPACE_ONLY_RE = r"^\s*$"
 
 
@@ -53,7 +54,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parts = F.split(F.col(line_col), " ", -1)
     when_txt = F.get(parts, 3)
-    strict_time = when_txt.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    strict_time = when_txt.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     parsed_time = F.try_to_timestamp(when_txt, F.lit("dd/MM/yyyy:HH:mm:ss"))
     valid = ((F.size(parts) >= 7) & (F.length(F.get(parts, 0)) > 0) & (F.length(F.get(parts, 5)) > 0)
              & (F.length(F.get(parts, 6)) > 0) & strict_time & parsed_time.isNotNull())
@@ -81,7 +82,7 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     parts = F.col("_parts")
     ts_txt = F.get(parts, 1)
-    ts = F.when(ts_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ts = F.when(ts_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                 F.try_to_timestamp(ts_txt, F.lit("yyyy-MM-dd HH:mm:ss")))
     staged = lines.withColumn("_parts", F.split(line, ",", -1))
     names, numbers, oks = [], [], []
