@@ -20,6 +20,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ from tidemark.llm.common import read
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words that a task keeps encoded; then it starts anew.
-STORE_WORDS = 400_000
+STORE_WORDS = 150_000
+#: Texts that are encoded together.
+TEXTS = 200
 #: White space for str.split() but not for the vocabulary's patterns.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -103,6 +106,9 @@ class Vocabulary:
         order = np.argsort(word, kind="stable")
         return symbol[order].astype(np.int32), np.bincount(word, minlength=len(words))
 
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
@@ -178,7 +184,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(vocabulary(path))
         for texts in batches:
-            ids, ends = zip(*(encoder.encode(texts.slice(i, 500).to_pylist()) for i in range(0, max(len(texts), 1), 500)))
+            ids, ends = zip(*(encoder.encode(texts.slice(i, TEXTS).to_pylist()) for i in range(0, max(len(texts), 1), TEXTS)))
             yield pa.chunked_array([pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(x)) for x, e in zip(ids, ends)]).combine_chunks()
 
     return docs.withColumn("token_ids", F.arrow_udf(_typed(run), T.ArrayType(T.IntegerType()))("text"))
@@ -189,9 +195,9 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     path = path or default_vocabulary()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary(path).tokens.__getitem__
+        text = vocabulary(path).decode
         for ids in batches:
-            yield pa.array([" ".join(map(token, row.values.to_numpy())) if row.is_valid else "" for row in ids], pa.string())
+            yield pa.array([text(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(_typed(run), T.StringType())("token_ids"))
 
@@ -202,15 +208,31 @@ def _typed(run):
     return run
 
 
-def _id_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Ids as little-endian unsigned 32-bit integers."""
-    for ids in batches:
-        yield pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+def round_trip_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Per row its ``doc_id``, number of tokens, and digests of the ids and of the text decoded from them.
+
+    Encodes and decodes in one pass with a few texts at a time, so neither leaves the task. Ids count
+    as little-endian unsigned 32-bit integers.
+    """
+    path = path or default_vocabulary()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = vocabulary(path)
+        encoder = _Encoder(vocab)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids, ends = encoder.encode(part.column("text").to_pylist())
+                each = [ids[a:b] for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(ends)), pa.array([sha256(x.astype("<u4").tobytes()).hexdigest() for x in each], pa.string()),
+                     pa.array([sha256(vocab.decode(x).encode()).hexdigest() for x in each], pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens and the digests of its ids and of the text that they decode to."""
-    both = decode(encode(read(spark, folder, "documents").select("doc_id", "text")).drop("text"))
-    raw = F.arrow_udf(_typed(_id_digest), T.BinaryType())("token_ids")
-    return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(raw, 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip_digests(read(spark, folder, "documents"))
