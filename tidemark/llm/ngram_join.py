@@ -26,7 +26,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import materialised, read
@@ -36,6 +36,11 @@ from tidemark.llm.shingles import mix, shingle_sets
 _U = np.uint64
 #: Texts that are hashed together, texts compared with one copy of a hub, and nodes in one row of a bucket.
 _TEXTS, _SHARE, _ROW_NODES = 100, 500, 1000
+#: Up to this size all open pairs of a bucket are compared at once.
+_SMALL_BUCKET = 128
+#: Bits in a set's sketch, each the parity of the number of members dealt to it.
+_PARITIES = 512
+_PARITY_TYPE = "struct<" + ",".join(f"p{i}:long" for i in range(_PARITIES // 64)) + ">"
 _BAND_STEP = 1.6
 
 
@@ -109,6 +114,11 @@ def _node(members: np.ndarray) -> int:
     return int(np.sum(mix(members ^ _U(0xD6E8FEB86659FD93)), dtype=_U).astype(np.int64)) if len(members) else 0
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    counts = np.bincount((members & _U(_PARITIES - 1)).astype(np.int64), minlength=_PARITIES)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's size and node; keys once per task for equal sets."""
 
@@ -126,37 +136,36 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     seen.add(node)
                     search.append(a.view(np.int64))
                     found.append(b.view(np.int64))
+                parity = np.stack([_parity(s) for s in sets])
+                bits = pa.StructArray.from_arrays([pa.array(c) for c in np.ascontiguousarray(parity.T)], [f"p{i}" for i in range(parity.shape[1])])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), bits,
                      pa.array(search, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "node", "search", "found"])
+                    names=["doc_id", "n_shingles", "node", "parity", "search", "found"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, search array<long>, found array<long>")
+        run, f"doc_id long, n_shingles long, node long, parity {_PARITY_TYPE}, search array<long>, found array<long>")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams (key, rest, node) sorted by key and rest, and yields the nodes that share a key someone searches by.
+    """Streams (key, rest, node) sorted in that order, and yields the nodes that share a key someone searches by.
 
-    Large buckets come in several rows, each with the bucket's first node in front.
+    ``bucket`` is the key where a bucket comes in several rows, each with its first node in front, or else 0.
     """
-    key, hub, held = None, None, []
-
-    def rows(lists: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64()))], names=["nodes"])
-
+    key, hub, held, long = None, None, [], False
     for batch in batches:
         keys, rest, nodes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "rest", "node"))
         if not len(keys):
             continue
         starts = np.flatnonzero(np.r_[keys[0] != key, keys[1:] != keys[:-1]])
-        out = []
+        out: list[tuple[int, np.ndarray]] = []
         lead = starts[0] if starts.size else len(keys)
         if lead and hub is not None:
             held.extend(np.setdiff1d(nodes[:lead], [hub]).tolist())
         if starts.size or len(held) >= _ROW_NODES:
+            long = long or not starts.size
             if held:
-                out.append(np.r_[hub, np.unique(held)])
+                out.append((key if long else 0, np.r_[hub, np.unique(held)]))
             held = []
         if starts.size:
             ends = np.r_[starts[1:], len(keys)]
@@ -164,16 +173,21 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             several[-1] = False
             for a, b in zip(starts[several].tolist(), ends[several].tolist()):
                 others = np.setdiff1d(nodes[a:b], nodes[a:a + 1])
-                if len(others):
-                    out += [np.r_[nodes[a], others[i:i + _ROW_NODES]] for i in range(0, len(others), _ROW_NODES)]
+                name = keys[a] if len(others) > _ROW_NODES else 0
+                out += [(name, np.r_[nodes[a], others[i:i + _ROW_NODES]]) for i in range(0, len(others), _ROW_NODES)]
             last = starts[-1]
-            key, hub = keys[last], None if rest[last] else nodes[last]
+            key, hub, long = keys[last], None if rest[last] else nodes[last], False
             if hub is not None:
                 held = np.setdiff1d(nodes[last:], [hub]).tolist()
         if out:
-            yield rows(out)
+            yield _bucket_rows(out)
     if held:
-        yield rows([np.r_[hub, np.unique(held)]])
+        yield _bucket_rows([(key if long else 0, np.r_[hub, np.unique(held)])])
+
+
+def _bucket_rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([int(k) for k, _ in found], pa.int64()), pa.array([n for _, n in found], pa.list_(pa.int64()))],
+                                      names=["bucket", "nodes"])
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
@@ -207,57 +221,59 @@ def _verify(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, per
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def _unsettled(full: bool):
-    """From buckets with the component of each node: pairs still to compare. Returns a function of node and component arrays."""
-
-    def pairs(nodes: list[int], parts: list[int]) -> list[tuple[int, int]]:
-        sizes = {p: parts.count(p) for p in set(parts)} if len(parts) < 50 else dict(zip(*np.unique(parts, return_counts=True)))
-        if len(sizes) < 2:
-            return []
-        across = (len(nodes) ** 2 - sum(int(s) ** 2 for s in sizes.values())) // 2
-        if full or across <= 8 * len(nodes):
-            return [(min(a, b), max(a, b)) for i, a in enumerate(nodes) for j, b in enumerate(nodes[:i]) if parts[i] != parts[j]]
-        # One node of each of the smaller components meets all nodes of others.
-        largest = max(sizes, key=lambda p: (sizes[p], p))
-        hub = min((mix(np.array([n], np.int64).view(_U))[0], i) for i, n in enumerate(nodes) if parts[i] != largest)[1]
-        return [(min(nodes[hub], b), max(nodes[hub], b)) for j, b in enumerate(nodes) if parts[j] != parts[hub]]
-
-    return pairs
-
-
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_rounds: int = 6) -> DataFrame:
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether two sets' sizes and parities allow them to be similar. Each differing parity takes a differing member."""
+    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    unlike = sum(F.bit_count(F.col(f"{x}.parity.p{i}").bitwiseXOR(F.col(f"{y}.parity.p{i}"))) for i in range(_PARITIES // 64))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (unlike * (100 + percent) <= (a + b) * (100 - percent))
+
+
+def _open_pairs(members: DataFrame, components: DataFrame, percent: int, turn: int, everything: bool) -> DataFrame:
+    """Pairs of a bucket that are not known to be connected: all of them in small buckets or with ``everything``,
+    or else those of one node, another in each turn."""
+    placed = (members.join(components, "node", "left")
+                     .select("bucket", F.struct("node", "size", "parity", F.coalesce("component", "node").alias("part")).alias("x")))
+    turn_hash = F.struct(F.xxhash64(F.lit(turn), "x.node"), "x")
+    split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("x.part").alias("low"), F.max("x.part").alias("high"),
+                                          F.min_by("x", turn_hash).alias("hub")).where(F.col("low") != F.col("high")))
+    small = F.lit(everything) | (F.col("n") <= _SMALL_BUCKET)
+    left = placed.join(split.where(small).select("bucket"), "bucket").select("bucket", F.col("x").alias("y"))
+    right = placed.select("bucket", "x")
+    wanted = (F.col("x.part") != F.col("y.part")) & _may_be_similar("x", "y", percent)
+    pairs = left.join(right, "bucket").where((F.col("x.node") < F.col("y.node")) & wanted).select("x", "y")
+    hubs = split.where(~small).select("bucket", F.col("hub").alias("y"))
+    pairs = pairs.unionAll(placed.join(hubs, "bucket").where(wanted).select("x", "y"))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_turns: int = 1) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links of similar documents reach."""
     sets = materialised(_sets(docs, words, percent))
     names = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     keys = sets.select(F.explode("search").alias("key"), F.lit(False).alias("rest"), "node").unionAll(
         sets.select(F.explode("found").alias("key"), F.lit(True).alias("rest"), "node"))
+    traits = sets.where(F.col("n_shingles") > 0).groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
     buckets = materialised(keys.repartition("key").sortWithinPartitions("key", "rest", "node")
-                               .mapInArrow(_buckets, "nodes array<long>").distinct())
+                               .mapInArrow(_buckets, "bucket long, nodes array<long>").distinct())
     hub = F.element_at("nodes", 1)
     pairs = buckets.select(hub.alias("a"), F.explode("nodes").alias("b")).where(F.col("a") != F.col("b")).distinct()
-    compared = materialised(pairs)
+    for side in ("a", "b"):
+        pairs = pairs.join(traits.select(F.col("node").alias(side), F.struct("size", "parity").alias(f"{side}_set")), side)
+    pairs = pairs.where(_may_be_similar("a_set", "b_set", percent))
+    compared = materialised(pairs.select("a", "b"))
     links = materialised(_verify(compared, docs, names, words, percent))
-    groups = buckets.where(F.size("nodes") > 2).withColumn("bucket", F.xxhash64("nodes"))
-    for turn in range(star_rounds + 1):
+    bucket = F.when(F.col("bucket") == 0, F.xxhash64("nodes")).otherwise(F.col("bucket"))
+    members = materialised(buckets.where((F.size("nodes") > 2) | (F.col("bucket") != 0))
+                                  .select(bucket.alias("bucket"), F.explode("nodes").alias("node")).distinct().join(traits, "node"))
+    large = not members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET).isEmpty()
+    for turn in range(star_turns + 1 if large else 1):
         components = connected_components(links)
-        placed = (groups.select("bucket", F.explode("nodes").alias("node")).join(components, "node", "left")
-                        .groupBy("bucket").agg(F.collect_list(F.struct("node", F.coalesce("component", "node").alias("part"))).alias("nodes"),
-                                               F.count_distinct(F.coalesce("component", "node")).alias("_parts"))
-                        .where(F.col("_parts") > 1))
-        choose = _unsettled(turn == star_rounds)
-
-        def run(batches: Iterator[pa.RecordBatch], choose=choose) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.column("nodes").to_pylist():
-                    found = choose([x["node"] for x in row], [x["part"] for x in row])
-                    yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
         done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        more = materialised(placed.select("nodes").mapInArrow(run, "a long, b long").distinct().join(done, ["a", "b"], "left_anti"))
-        if more.isEmpty():
-            break
+        open_pairs = _open_pairs(members, components, percent, turn, turn == star_turns or not large)
+        more = materialised(open_pairs.join(done, ["a", "b"], "left_anti"))
         compared = compared.unionAll(more)
         links = links.unionAll(materialised(_verify(more, docs, names, words, percent)))
+    components = connected_components(links)
     named = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answer = named.join(smallest, "component").select("node", "component_id")
