@@ -190,14 +190,12 @@ def _bucket_rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
                                       names=["bucket", "nodes"])
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar. A hub with many partners is sent to several tasks."""
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / _SHARE).cast("int").alias("shares"))
     hubs = shares.select("a", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("a").alias("node"))
     others = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"), F.col("b").alias("node"))
-    wanted = hubs.unionAll(others).join(names, "node").withColumnRenamed("doc_id", "_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(wanted, "_id")
-    dealt = (texts.select("a", "share", "node", "text").repartition("a", "share")
+    dealt = (hubs.unionAll(others).join(texts, "node").select("a", "share", "node", "text").repartition("a", "share")
                   .sortWithinPartitions("a", "share", F.col("node") != F.col("a")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,13 +253,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
     traits = sets.where(F.col("n_shingles") > 0).groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
     buckets = materialised(keys.repartition("key").sortWithinPartitions("key", "rest", "node")
                                .mapInArrow(_buckets, "bucket long, nodes array<long>").distinct())
+    # Only texts that share a key can be similar; they are picked out once for all comparisons.
+    wanted = buckets.select(F.explode("nodes").alias("node")).distinct().join(names, "node").withColumnRenamed("doc_id", "_id")
+    texts = materialised(docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(wanted, "_id").select("node", "text"))
     hub = F.element_at("nodes", 1)
     pairs = buckets.select(hub.alias("a"), F.explode("nodes").alias("b")).where(F.col("a") != F.col("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(traits.select(F.col("node").alias(side), F.struct("size", "parity").alias(f"{side}_set")), side)
     pairs = pairs.where(_may_be_similar("a_set", "b_set", percent))
     compared = materialised(pairs.select("a", "b"))
-    links = materialised(_verify(compared, docs, names, words, percent))
+    links = materialised(_verify(compared, texts, words, percent))
     bucket = F.when(F.col("bucket") == 0, F.xxhash64("nodes")).otherwise(F.col("bucket"))
     members = materialised(buckets.where((F.size("nodes") > 2) | (F.col("bucket") != 0))
                                   .select(bucket.alias("bucket"), F.explode("nodes").alias("node")).distinct().join(traits, "node"))
@@ -272,7 +273,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
         open_pairs = _open_pairs(members, components, percent, turn, turn == star_turns or not large)
         more = materialised(open_pairs.join(done, ["a", "b"], "left_anti"))
         compared = compared.unionAll(more)
-        links = links.unionAll(materialised(_verify(more, docs, names, words, percent)))
+        links = links.unionAll(materialised(_verify(more, texts, words, percent)))
     components = connected_components(links)
     named = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
