@@ -96,7 +96,7 @@ def fit(x: np.ndarray, k: int, recall: float, seed: int = 0) -> Tree:
     return tree
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.97, sample: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.94, sample: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row for which ``is_query`` holds, the ``k`` nearest found."""
     rows = finite(vectors).where(F.exists("embedding", lambda x: x != 0))
     drawn = rows.orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
@@ -115,20 +115,55 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.97,
                  ["leaf", "part"]).toDF("leaf", "_part", "query_ids", "queries")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, found = None, _Found(k)
         for batch in batches:
             for row in batch.to_pylist():
-                own, queries = unpack(row["query_ids"], row["queries"])
-                ids, x = unpack(row["ids"], row["vectors"])
-                rough = queries @ x.T
-                least = np.partition(rough, max(0, len(ids) - k - 1), axis=1)[:, max(0, len(ids) - k - 1)]
-                q, v = np.nonzero(rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
-                other = own[q] != ids[v]
-                q, v = q[other], v[other]
-                # Summed alike for every pair, so that equal vectors score equally.
-                exact = (queries[q] * x[v]).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(ids[v]), pa.array(exact)], names=["query_id", "vec_id", "score"])
-
-    return best(asked.join(packed, "leaf").mapInArrow(run, "query_id long, vec_id long, score double"), k)
+                if row["_part"] != at:
+                    yield found.rows()
+                    at, found = row["_part"], _Found(k)
+                found.add(*unpack(row["query_ids"], row["queries"]), *unpack(row["ids"], row["vectors"]))
+        yield found.rows()
+
+    met = asked.join(packed, "leaf").sortWithinPartitions("_part", "leaf")
+    return best(met.mapInArrow(run, "query_id long, vec_id long, score double"), k)
+
+
+class _Found:
+    """The best of what a block of queries has met so far; a query's k-th score spares it worse vectors."""
+
+    def __init__(self, k: int):
+        self.k, self.new, self.size = k, [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+        self.full, self.least = np.empty(0, np.int64), np.empty(0)
+
+    def add(self, own: np.ndarray, queries: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
+        rough = queries @ x.T
+        last = max(0, len(ids) - self.k - 1)
+        least = np.partition(rough, last, axis=1)[:, last]
+        if len(self.full):
+            place = np.minimum(np.searchsorted(self.full, own), len(self.full) - 1)
+            least = np.maximum(least, np.where(self.full[place] == own, self.least[place], -np.inf))
+        q, v = np.nonzero(rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+        other = own[q] != ids[v]
+        q, v = q[other], v[other]
+        # Summed alike for every pair, so that equal vectors score equally.
+        self.new.append((own[q], ids[v], (queries[q] * x[v]).sum(axis=1)))
+        self.size += len(q)
+        if self.size > 200_000:
+            self._settle()
+
+    def _settle(self) -> None:
+        q, v, score = map(np.concatenate, zip(*self.new))
+        order = np.lexsort((v, -score, q))
+        q, v, score = q[order], v[order], score[order]
+        starts = np.flatnonzero(np.r_[True, q[1:] != q[:-1]]) if len(q) else np.empty(0, np.int64)
+        rank = np.arange(len(q)) - np.repeat(starts, np.diff(np.r_[starts, len(q)]))
+        last = rank == self.k - 1
+        self.full, self.least = q[last], score[last]
+        self.new, self.size = [(q[rank < self.k], v[rank < self.k], score[rank < self.k])], 0
+
+    def rows(self) -> pa.RecordBatch:
+        self._settle()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in self.new[0]], names=["query_id", "vec_id", "score"])
 
 
 def neighbours_report(spark: SparkSession, folder: str) -> DataFrame:
