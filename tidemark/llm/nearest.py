@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,15 +26,20 @@ from pyspark.sql import types as T
 from tidemark.llm.common import read
 from tidemark.llm.vectors import best, block, finite, pack, unpack
 
-BRANCHES, LEAF, BLOCK = 8, 150, 4096
+#: Children of a node, sampled vectors in a leaf, and vectors among which a block of queries and a run of leaves are found.
+BRANCHES, LEAF, BLOCK, RUN = 8, 150, 4096, 32_768
 
 
 @dataclass
 class Tree:
-    """Children's numbers and centers per inner node; a node without children is a leaf."""
+    """Children's numbers and centers per inner node; a node without children is a leaf.
+
+    ``edges`` hold the share of the sample in all leaves before each node, and 1 at the end.
+    """
 
     children: dict[int, tuple[np.ndarray, np.ndarray]]
     visits: int = 1
+    edges: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
     def leaves(self, query: np.ndarray) -> list[int]:
         """The leaves to visit, by the inner product with the nearest center first."""
@@ -63,6 +68,23 @@ class Tree:
             todo += [(int(c), rows[near == i]) for i, c in enumerate(numbers)]
         return at
 
+    def run(self, leaf: np.ndarray, part: np.ndarray, runs: int) -> np.ndarray:
+        """Deals leaves to runs of about equal size; a large leaf spans several, by ``part`` from 0 to 1."""
+        start, end = self.edges[leaf], self.edges[leaf + 1]
+        return np.minimum(np.minimum(start + part * (end - start), end) * runs, runs - 1).astype(np.int64)
+
+    def runs_to_visit(self, query: np.ndarray, runs: int) -> list[int]:
+        leaves = np.array(self.leaves(query))
+        spans = zip(self.run(leaves, 0.0, runs).tolist(), self.run(leaves, 1.0, runs).tolist())
+        return sorted({r for first, last in spans for r in range(first, last + 1)})
+
+    def visited(self, queries: np.ndarray) -> np.ndarray:
+        """Whether each query visits each node."""
+        out = np.zeros((len(queries), len(self.edges) - 1), bool)
+        for row, query in zip(out, queries):
+            row[self.leaves(query)] = True
+        return out
+
 
 def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return (x @ centers.T - (centers**2).sum(axis=1) / 2).argmax(axis=1)
@@ -85,6 +107,7 @@ def fit(x: np.ndarray, k: int, recall: float, seed: int = 0) -> Tree:
         todo += [(count + i, rows[near == i]) for i in range(BRANCHES)]
         count += BRANCHES
     own = tree.leaf(x)
+    tree.edges = np.r_[0.0, np.cumsum(np.bincount(own, minlength=count)) / len(x)]
     tested = np.arange(min(300, len(x)))
     scores = x[tested] @ x.T
     scores[tested, tested] = -np.inf
@@ -104,27 +127,38 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.94,
     rows = rows.where(F.size("embedding") == length)
     tree = fit(np.stack([v for v in drawn if len(v) == length]), k, recall) if length else Tree({})
 
-    own_leaf = F.pandas_udf(lambda v: pd.Series(tree.leaf(np.stack(v))), T.LongType())
-    to_visit = F.pandas_udf(lambda v: v.map(tree.leaves), T.ArrayType(T.LongType()))
+    n = rows.count()
+    runs = max(1, -(-n // RUN))
+
+    def place(x: pd.Series, part: pd.Series) -> pd.DataFrame:
+        leaf = tree.leaf(np.stack(x))
+        return pd.DataFrame({"leaf": leaf, "run": tree.run(leaf, part.to_numpy(), runs)})
+
+    placed = F.pandas_udf(place, "leaf long, run long")("embedding", F.pmod(F.xxhash64(F.lit("part"), "vec_id"), F.lit(1 << 20)) / (1 << 20))
+    to_visit = F.pandas_udf(lambda v: v.map(lambda q: tree.runs_to_visit(q, runs)), T.ArrayType(T.LongType()))
     # Of equal vectors, the k + 1 smallest ids hold all that any query can name.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    n = rows.count()
-    kept = rows.withColumn("_copy", copy).where(F.col("_copy") <= k + 1).drop("_copy")
-    packed = pack(kept.withColumns({"leaf": own_leaf("embedding"), "part": block(BLOCK, n)}), ["leaf", "part"]).drop("part")
-    asked = pack(rows.where(is_query).withColumn("part", block(BLOCK, n)).select("*", F.explode(to_visit("embedding")).alias("leaf")),
-                 ["leaf", "part"]).toDF("leaf", "_part", "query_ids", "queries")
+    kept = rows.withColumn("_copy", copy).where(F.col("_copy") <= k + 1).withColumn("_at", placed)
+    leaves = pack(kept.select("vec_id", "embedding", "_at.run", "_at.leaf"), ["run", "leaf"])
+    asked = pack(rows.where(is_query).withColumn("part", block(BLOCK, n)).withColumn("run", F.explode(to_visit("embedding"))), ["run", "part"],
+                 lambda ids, x: (ids, x, tree.visited(x)), "query_ids binary, queries binary, visited binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, found = None, _Found(k)
         for batch in batches:
             for row in batch.to_pylist():
-                if row["_part"] != at:
+                if (row["run"], row["part"]) != at:
                     yield found.rows()
-                    at, found = row["_part"], _Found(k)
-                found.add(*unpack(row["query_ids"], row["queries"]), *unpack(row["ids"], row["vectors"]))
+                    at, found = (row["run"], row["part"]), _Found(k)
+                    own, queries = unpack(row["query_ids"], row["queries"])
+                    visited = np.frombuffer(row["visited"], bool).reshape(len(own), -1)
+                here = visited[:, row["leaf"]]
+                if here.any():
+                    found.add(own[here], queries[here], *unpack(row["ids"], row["vectors"]))
         yield found.rows()
 
-    met = asked.join(packed, "leaf").sortWithinPartitions("_part", "leaf")
+    # A merge join keeps the rows of one block of queries together, so that its best are merged before they leave the task.
+    met = asked.hint("merge").join(leaves, "run")
     return best(met.mapInArrow(run, "query_id long, vec_id long, score double"), k)
 
 
