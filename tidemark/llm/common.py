@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,19 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def materialised(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder that ``spark.checkpoint.dir`` names.
+    """``df`` computed once and kept as a compressed table in the shared folder that ``spark.checkpoint.dir`` names.
 
-    A local session without that setting gets a scratch folder of its own.
+    Later steps read only the columns they use. A local session without that setting gets a scratch folder of its own.
     """
     spark = df.sparkSession
-    if not checkpoint_dir(spark) and spark.sparkContext.master.startswith("local["):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-checkpoints-"))
-    return df.checkpoint()
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+    table = f"{folder.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def whole_text(text: Column) -> Column:
