@@ -195,7 +195,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / _SHARE).cast("int").alias("shares"))
     hubs = shares.select("a", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("a").alias("node"))
     others = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"), F.col("b").alias("node"))
-    dealt = (hubs.unionAll(others).join(texts, "node").select("a", "share", "node", "text").repartition("a", "share")
+    # Written out, so that Spark knows how small it is and need not move all texts for a few pairs.
+    sent = materialised(hubs.unionAll(others))
+    dealt = (sent.join(texts, "node").select("a", "share", "node", "text").repartition("a", "share")
                   .sortWithinPartitions("a", "share", F.col("node") != F.col("a")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,21 +228,21 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (unlike * (100 + percent) <= (a + b) * (100 - percent))
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, percent: int, turn: int, everything: bool) -> DataFrame:
+def _open_pairs(members: DataFrame, traits: DataFrame, components: DataFrame, percent: int, turn: int, everything: bool) -> DataFrame:
     """Pairs of a bucket that are not known to be connected: all of them in small buckets or with ``everything``,
-    or else those of one node, another in each turn."""
-    placed = (members.join(components, "node", "left")
-                     .select("bucket", F.struct("node", "size", "parity", F.coalesce("component", "node").alias("part")).alias("x")))
-    turn_hash = F.struct(F.xxhash64(F.lit(turn), "x.node"), "x")
-    split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("x.part").alias("low"), F.max("x.part").alias("high"),
-                                          F.min_by("x", turn_hash).alias("hub")).where(F.col("low") != F.col("high")))
+    or else those of one node, another in each turn. Only buckets of several components get their sets' traits."""
+    placed = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    turn_hash = F.struct(F.xxhash64(F.lit(turn), "node"), "node")
+    split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                          F.min_by("node", turn_hash).alias("hub")).where(F.col("low") != F.col("high")))
     small = F.lit(everything) | (F.col("n") <= _SMALL_BUCKET)
-    left = placed.join(split.where(small).select("bucket"), "bucket").select("bucket", F.col("x").alias("y"))
-    right = placed.select("bucket", "x")
+    mixed = materialised(placed.join(split.select("bucket", "hub", small.alias("small")), "bucket").join(traits, "node")
+                               .select("bucket", "hub", "small", F.struct("node", "size", "parity", "part").alias("x")))
     wanted = (F.col("x.part") != F.col("y.part")) & _may_be_similar("x", "y", percent)
-    pairs = left.join(right, "bucket").where((F.col("x.node") < F.col("y.node")) & wanted).select("x", "y")
-    hubs = split.where(~small).select("bucket", F.col("hub").alias("y"))
-    pairs = pairs.unionAll(placed.join(hubs, "bucket").where(wanted).select("x", "y"))
+    left = mixed.where("small").select("bucket", F.col("x").alias("y"))
+    pairs = left.join(mixed.select("bucket", "x"), "bucket").where((F.col("x.node") < F.col("y.node")) & wanted).select("x", "y")
+    hubs = mixed.where(~F.col("small") & (F.col("x.node") == F.col("hub"))).select("bucket", F.col("x").alias("y"))
+    pairs = pairs.unionAll(mixed.select("bucket", "x").join(hubs, "bucket").where(wanted).select("x", "y"))
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -250,27 +252,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
     names = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     keys = sets.select(F.explode("search").alias("key"), F.lit(False).alias("rest"), "node").unionAll(
         sets.select(F.explode("found").alias("key"), F.lit(True).alias("rest"), "node"))
-    traits = sets.where(F.col("n_shingles") > 0).groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
+    traits = materialised(sets.where(F.col("n_shingles") > 0).groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity")))
     buckets = materialised(keys.repartition("key").sortWithinPartitions("key", "rest", "node")
                                .mapInArrow(_buckets, "bucket long, nodes array<long>").distinct())
-    # Only texts that share a key can be similar; they are picked out once for all comparisons.
-    wanted = buckets.select(F.explode("nodes").alias("node")).distinct().join(names, "node").withColumnRenamed("doc_id", "_id")
-    texts = materialised(docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(wanted, "_id").select("node", "text"))
     hub = F.element_at("nodes", 1)
     pairs = buckets.select(hub.alias("a"), F.explode("nodes").alias("b")).where(F.col("a") != F.col("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(traits.select(F.col("node").alias(side), F.struct("size", "parity").alias(f"{side}_set")), side)
     pairs = pairs.where(_may_be_similar("a_set", "b_set", percent))
     compared = materialised(pairs.select("a", "b"))
-    links = materialised(_verify(compared, texts, words, percent))
     bucket = F.when(F.col("bucket") == 0, F.xxhash64("nodes")).otherwise(F.col("bucket"))
     members = materialised(buckets.where((F.size("nodes") > 2) | (F.col("bucket") != 0))
-                                  .select(bucket.alias("bucket"), F.explode("nodes").alias("node")).distinct().join(traits, "node"))
+                                  .select(bucket.alias("bucket"), F.explode("nodes").alias("node")).distinct())
+    # Only these texts can be similar to others; they are picked out once for all comparisons.
+    wanted = compared.select(F.explode(F.array("a", "b")).alias("node")).unionAll(members.select("node")).distinct()
+    wanted = materialised(wanted.join(names, "node").withColumnRenamed("doc_id", "_id"))
+    texts = materialised(docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(wanted, "_id").select("node", "text"))
+    links = materialised(_verify(compared, texts, words, percent))
     large = not members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET).isEmpty()
     for turn in range(star_turns + 1 if large else 1):
         components = connected_components(links)
         done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        open_pairs = _open_pairs(members, components, percent, turn, turn == star_turns or not large)
+        open_pairs = _open_pairs(members, traits, components, percent, turn, turn == star_turns or not large)
         more = materialised(open_pairs.join(done, ["a", "b"], "left_anti"))
         compared = compared.unionAll(more)
         links = links.unionAll(materialised(_verify(more, texts, words, percent)))
