@@ -30,6 +30,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_NAMED = re.compile("password|passwd|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 KINDS = ("assign", "access", "hex", "field")
 #: Tags, and the sizes of the feature groups: token shape, kind of neighbour, text.
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -53,9 +54,8 @@ def _describe(token: str) -> tuple[int, int]:
     """Numbers of a token's shape (length, letters, digits, signs) and of its kind as a neighbour."""
     n = len(token)
     size = 0 if n < 4 else 1 if n < 8 else 2 if n < 12 else 3 if n < 16 else 4 if n < 24 else 5 if n < 40 else 6
-    digits = sum(map(str.isdigit, token))
-    low = token.lower()
-    named = any(name in low for name in _NAMES)
+    digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
+    named = _NAMED.search(token) is not None
     # Capitals only count within a word, not at its start.
     flags = (digits > 0) | (digits * 5 >= n and digits > 1) << 1 | (token[1:] != token[1:].lower()) << 2 | any(c in token for c in "=:_/+") << 3 | named << 4
     kind = 1 if token in ("=", ":", ":=") else 2 if named else 3 if token[-1] in "=:" else 4 if digits else 5 if n < 4 else 6 if token[-1] in ".,;" else 7
@@ -117,21 +117,25 @@ def fit(codes: np.ndarray, tags: np.ndarray, steps: int = 200, rate: float = 0.1
     size = SHAPES + 2 * NEIGHBOURS + TEXTS
     w = np.zeros(size * 3 + 9)
     mean, square = np.zeros_like(w), np.zeros_like(w)
-    flat = codes.reshape(n * length, -1)
-    truth = np.eye(3)[tags]
-    moves = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
+    flat = codes.transpose(1, 0, 2).reshape(length * n, -1)
+    truth = np.eye(3)[tags.T]  # place, run, tag
+    moves = np.einsum("tni,tnj->ij", truth[:-1], truth[1:])
     for step in range(1, steps + 1):
-        table, move = w[:-9].reshape(size, 3), w[-9:].reshape(3, 3)
-        scores = table[flat].sum(axis=1).reshape(n, length, 3)
-        ahead, behind = np.empty_like(scores), np.zeros_like(scores)
-        ahead[:, 0] = scores[:, 0]
+        table, move = w[:-9].reshape(size, 3), np.exp(w[-9:].reshape(3, 3))
+        scores = table[flat].sum(axis=1).reshape(length, n, 3)
+        chance = np.exp(scores - scores.max(axis=2, keepdims=True))
+        ahead, behind = chance.copy(), np.ones_like(chance)  # each place's sums are scaled to 1
         for t in range(1, length):
-            ahead[:, t] = scores[:, t] + np.logaddexp.reduce(ahead[:, t - 1, :, None] + move, axis=1)
-        for t in range(length - 2, -1, -1):
-            behind[:, t] = np.logaddexp.reduce(move + (scores[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
-        whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
-        error = np.exp(ahead + behind - whole[:, None, None]) - truth
-        pairs = np.exp(ahead[:, :-1, :, None] + move + (scores + behind)[:, 1:, None, :] - whole[:, None, None, None]).sum(axis=(0, 1))
+            ahead[t] *= ahead[t - 1] @ move
+            ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
+        for t in range(length - 1, 0, -1):
+            behind[t - 1] = (chance[t] * behind[t]) @ move.T
+            behind[t - 1] /= behind[t - 1].sum(axis=1, keepdims=True)
+        both = ahead * behind
+        error = both / both.sum(axis=2, keepdims=True) - truth
+        after = chance[1:] * behind[1:]
+        whole = ((ahead[:-1] @ move) * after).sum(axis=2, keepdims=True)
+        pairs = np.einsum("tni,tnj->ij", ahead[:-1] / whole, after, optimize=True) * move
         by_feature = np.stack([np.bincount(flat.ravel(), np.repeat(error[:, :, k].ravel(), flat.shape[1]), size) for k in range(3)], axis=1)
         grad = np.r_[by_feature.ravel(), (pairs - moves).ravel()] / n + decay * w
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
