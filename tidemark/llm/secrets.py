@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.common import read
+from tidemark.llm.common import materialised, read
 
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -146,8 +147,9 @@ def fit(codes: np.ndarray, tags: np.ndarray, steps: int = 200, rate: float = 0.1
 def train(docs: DataFrame, with_secrets: int = 1500, others: int = 1500, around: int = 8) -> Field | None:
     """Fits a field on a bounded sample of texts in a fixed random order; none if no text holds a known form."""
     order = F.xxhash64(F.lit("sample"), "text")
-    known = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
-    ids = docs.where(F.col("text").isNotNull()).select(order.alias("_order"), known.alias("_known"))
+    known = F.pandas_udf(lambda texts: texts.map(lambda t: bool(pattern_spans(t))), T.BooleanType())("text")
+    # One pass over the texts; both draws then read only these two columns.
+    ids = materialised(docs.where(F.col("text").isNotNull()).select(order.alias("_order"), known.alias("_known")))
     chosen = ids.where("_known").orderBy("_order").limit(with_secrets).unionAll(ids.where("not _known").orderBy("_order").limit(others)).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
