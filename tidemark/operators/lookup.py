@@ -1,10 +1,12 @@
 """Enrichment through an external lookup service, called concurrently from each task.
 
 When the dimension lives in a service that only answers point lookups (no
-table to join), each task streams its rows through a small pool of
-concurrent calls: at most ``max_in_flight`` calls are outstanding per task,
-a call that has not answered ``timeout_s`` after it started is abandoned and
-its row emits nothing, and rows come out in completion order (unordered).
+table to join), every distinct key is looked up once and the answers are joined
+back. Each task streams its keys through a small pool of concurrent calls: at
+most ``max_in_flight`` calls are outstanding per task. A call that has not
+answered ``timeout_s`` after it started is given up and its rows emit nothing,
+but it holds its place until it returns, so that a slow service is never sent
+more calls than it was promised. Clients should therefore end their calls themselves.
 Total concurrency against the service is ``max_in_flight`` times the number
 of running tasks, so size the partitions with the service's limit in mind.
 """
@@ -12,43 +14,37 @@ of running tasks, so size the partitions with the service's limit in mind.
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _lookups(keys: list, call: Callable, max_in_flight: int, timeout_s: float) -> Iterator[tuple[int, object]]:
-    """Yield ``(row index, answer)`` as calls finish; timed-out or failed calls yield nothing."""
-    pool = ThreadPoolExecutor(max_workers=max_in_flight)
-    try:
-        pending: dict[Future, tuple[int, float]] = {}
-        nxt = 0
-        while nxt < len(keys) or pending:
-            while nxt < len(keys) and len(pending) < max_in_flight:
-                pending[pool.submit(call, keys[nxt])] = (nxt, time.monotonic() + timeout_s)
-                nxt += 1
-            first_deadline = min(d for _, d in pending.values())
-            done, _ = wait(list(pending), timeout=max(0.0, first_deadline - time.monotonic()),
-                           return_when=FIRST_COMPLETED)
-            for fut in done:
-                idx, _ = pending.pop(fut)
+def _lookups(keys: list, call: Callable, pool: ThreadPoolExecutor, given_up: set[Future], max_in_flight: int,
+             timeout_s: float) -> Iterator[tuple[object, object]]:
+    """Yield ``(key, answer)`` as calls finish; timed-out or failed calls yield nothing."""
+    pending: dict[Future, tuple[object, float]] = {}
+    waiting = deque(keys)
+    while waiting or pending:
+        given_up.difference_update([f for f in given_up if f.done()])
+        while waiting and len(pending) + len(given_up) < max_in_flight:
+            key = waiting.popleft()
+            pending[pool.submit(call, key)] = key, time.monotonic() + timeout_s
+        left = min(end for _, end in pending.values()) - time.monotonic() if pending else None
+        wait([*pending, *given_up], timeout=left and max(0.0, left), return_when=FIRST_COMPLETED)
+        now = time.monotonic()
+        for fut, (key, end) in list(pending.items()):
+            if fut.done():
+                del pending[fut]
                 if fut.exception() is None:
-                    yield idx, fut.result()
-            now = time.monotonic()
-            expired = [f for f, (_, d) in pending.items() if d <= now]
-            for fut in expired:
-                pending.pop(fut)
-                fut.cancel()
-            if expired:
-                # An abandoned call keeps its thread busy until it returns; later
-                # calls get a fresh pool so they are not queued behind it.
-                pool.shutdown(wait=False)
-                pool = ThreadPoolExecutor(max_workers=max_in_flight)
-    finally:
-        pool.shutdown(wait=False, cancel_futures=True)
+                    yield key, fut.result()
+            elif end <= now:
+                del pending[fut]
+                given_up.add(fut)
 
 
 def async_lookup(df: DataFrame, key_col: str, make_client: Callable[[], Callable[[object], object]],
@@ -60,19 +56,18 @@ def async_lookup(df: DataFrame, key_col: str, make_client: Callable[[], Callable
     call times out or raises are dropped; answers of ``None`` are kept as
     null.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField(out_col, out_type)])
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = make_client()
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            idx, answers = [], []
-            for i, answer in _lookups(pdf[key_col].tolist(), call, max_in_flight, timeout_s):
-                idx.append(i)
-                answers.append(answer)
-            out = pdf.iloc[idx].reset_index(drop=True)
-            out[out_col] = pd.Series(answers, dtype=object)
-            yield out
+        given_up: set[Future] = set()
+        with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
+            for batch in batches:
+                found = list(_lookups(batch.column(0).to_pylist(), call, pool, given_up, max_in_flight, timeout_s))
+                yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], field.type) for i, field in enumerate(batch.schema)],
+                                                 schema=batch.schema)
 
-    return df.mapInPandas(per_partition, schema)
+    # The number is given so that few keys still spread over several tasks, each with its own calls.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(F.col(key_col).alias("_key")).distinct().repartition(tasks, "_key")
+    unanswered = keys.withColumn(out_col, F.lit(None).cast(out_type))
+    answers = unanswered.mapInArrow(per_partition, unanswered.schema)
+    return df.join(answers, F.col(key_col).eqNullSafe(F.col("_key"))).drop("_key")
