@@ -5,9 +5,8 @@ key. Facts look up the version in effect at their own time (an as-of
 lookup), expressed as an equality and/or match condition plus a range
 condition on validity.
 
-Dimensions are broadcast only after their row count has been checked
-against ``broadcast_limit``; larger ones take a shuffle join with the same
-result.
+All lookups are equality joins, so Spark broadcasts a dimension where it is
+small and shuffles where it is not, with the same result.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT = 100_000
-
 
 def validity_ranges(
     versions: DataFrame,
@@ -43,15 +40,6 @@ def in_effect(fact_time: Column, valid_from: str = "valid_from", valid_to: str =
     return (fact_time >= F.col(valid_from)) & (F.col(valid_to).isNull() | (fact_time < F.col(valid_to)))
 
 
-def small_enough(df: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
-    """Whether a dimension has at most ``limit`` rows (one count over the dimension)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    return F.broadcast(dim) if small_enough(dim, limit) else dim
-
-
 def best_substring_rule(
     facts: DataFrame,
     rules: DataFrame,
@@ -84,15 +72,6 @@ def best_substring_rule(
     return picked.select(fact_id, *[F.col("_best")[k].alias(k) for k in keep])
 
 
-def asof_lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_time: str,
-    on: Column | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT,
-) -> DataFrame:
-    """Join each fact with the dimension rows in effect at ``fact_time`` (and matching ``on``)."""
-    cond = in_effect(F.col(fact_time))
-    if on is not None:
-        cond = on & cond
-    return facts.join(maybe_broadcast(dim, broadcast_limit), cond)
+def asof_lookup(facts: DataFrame, dim: DataFrame, fact_time: str, on: Column) -> DataFrame:
+    """Join each fact with the dimension rows that match ``on``, an equality of keys, and are in effect at ``fact_time``."""
+    return facts.join(dim, on & in_effect(F.col(fact_time)))

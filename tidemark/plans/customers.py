@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.enrich import (
@@ -10,6 +10,7 @@ from tidemark.operators.enrich import (
     best_substring_rule,
     validity_ranges,
 )
+from tidemark.operators.late import running_max
 from tidemark.sinks.files import rolling_parts
 from tidemark.sources.snapshots import read_rules_file, rule_map_snapshots
 from tidemark.sources.tables import read_table
@@ -18,20 +19,9 @@ from tidemark.streaming.runners import table_snapshot
 FIELDS = ("custId", "custInfo", "custPhone")
 
 
-def _field_text(v: Column, name: str) -> tuple[Column, Column]:
-    """(text, nullable) of one top-level field of a parsed JSON object.
-
-    ``text``: a string's content, a number or boolean as JSON text, and
-    ``'null'`` when missing, JSON null, an object or an array.
-    ``nullable``: the same but null instead of ``'null'`` when the field is
-    missing or JSON null.
-    """
-    field = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(field)
-    scalar = F.when(kind == "STRING", F.try_variant_get(v, f"$.{name}", "string")).when(
-        ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")), F.to_json(field))
-    missing = field.isNull() | F.coalesce(kind == "VOID", F.lit(True))
-    return F.coalesce(scalar, F.lit("null")), F.when(~missing, F.coalesce(scalar, F.lit("null")))
+# Up to and including the next number outside strings; the number is the second group.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_customer_messages(msgs: DataFrame) -> DataFrame:
@@ -39,18 +29,27 @@ def parse_customer_messages(msgs: DataFrame) -> DataFrame:
 
     Adds ``status`` (``ok`` / ``rejected``), ``cust_id`` (null when missing or
     JSON null), ``cust_info``/``cust_phone`` (same rule), their texts
-    ``*_text`` (``'null'`` for missing) and ``cust_key`` = id, info and phone
-    texts joined by ``|``.
+    ``*_text`` (``'null'`` for missing, objects and arrays) and ``cust_key`` =
+    id, info and phone texts joined by ``|``. Numbers keep the text they have
+    in the payload. Of a repeated field the last one counts.
     """
-    v = F.try_parse_json(F.col("payload"))
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    staged = msgs.withColumn("_v", v).withColumn("status", F.when(ok, "ok").otherwise("rejected"))
+    payload = F.col("payload")
+    # A parser stops after the first value. Text that follows it breaks at least one of these two wrappings.
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"k":'), payload, F.lit("}")), "map<string,map<string,string>>", STRICT_JSON)
+    quoted = F.regexp_replace(payload, NEXT_NUMBER, '$1"$2"')
+    typed = F.from_json(quoted, ", ".join(f"{name} variant" for name in FIELDS), STRICT_JSON)
+    staged = msgs.withColumns({"_fields": F.get(listed, F.lit(0)), "_nested": F.try_element_at(nested, F.lit("k")), "_typed": typed})
+    ok = F.col("_fields").isNotNull() & F.col("_nested").isNotNull()
+    staged = staged.withColumn("status", F.when(ok, "ok").otherwise("rejected"))
     for name, out in zip(FIELDS, ("cust_id", "cust_info", "cust_phone")):
-        text, nullable = _field_text(F.col("_v"), name)
-        staged = (staged.withColumn(f"{out}_text", F.when(ok, text))
-                        .withColumn(out, F.when(ok, nullable)))
+        field = F.col(f"_typed.{name}")
+        scalar = F.when(F.schema_of_variant(field).isin("STRING", "BOOLEAN"), F.try_variant_get(field, "$", "string"))
+        there = F.try_element_at("_fields", F.lit(name)).isNotNull()
+        staged = (staged.withColumn(f"{out}_text", F.when(ok, F.coalesce(scalar, F.lit("null"))))
+                        .withColumn(out, F.when(ok, F.coalesce(scalar, F.when(there, "null")))))
     key = F.concat_ws("|", F.col("cust_id_text"), F.col("cust_info_text"), F.col("cust_phone_text"))
-    return staged.withColumn("cust_key", F.when(ok, key)).drop("_v")
+    return staged.withColumn("cust_key", F.when(ok, key)).drop("_fields", "_nested", "_typed")
 
 
 def customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +220,7 @@ def tier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = (valid_records(spark, data_dir).where(F.col("cust_info_text") != "null")
             .select("msg_offset", "msg_ts", F.substring_index("cust_info_text", ";", 1).alias("lookup_key")))
     dim = validity_ranges(read_table(spark, data_dir, "rule_versions"), ["rule_key"], "valid_from")
-    joined = asof_lookup(recs, dim, "msg_ts", on=F.col("lookup_key") == F.col("rule_key"))
+    joined = asof_lookup(recs, dim, "msg_ts", F.col("lookup_key") == F.col("rule_key"))
     return joined.where(F.col("service_type").isNotNull()).select("msg_offset", "lookup_key", "service_type")
 
 
@@ -236,12 +235,16 @@ WHERE r.service_type IS NOT NULL
 
 def control_gate(spark: SparkSession, data_dir: str, token: str = "open") -> DataFrame:
     """Messages that arrive while the control setting in effect contains ``open``, tagged with it."""
-    switches = read_table(spark, data_dir, "control_switches")
-    ranged = (validity_ranges(switches.withColumn("_k", F.lit(0)), ["_k"], "set_at", tie="switch_id")
-              .withColumnRenamed("set_at", "valid_from").drop("_k"))
-    msgs = read_table(spark, data_dir, "customer_msgs").select("msg_offset", "msg_ts")
-    joined = asof_lookup(msgs, ranged, "msg_ts")
-    return joined.where(F.col("control").contains(token)).select("msg_offset", "switch_id", "control")
+    switches = read_table(spark, data_dir, "control_switches").where(F.col("set_at").isNotNull())
+    setting = F.struct("set_at", "switch_id", "control")
+    both = (read_table(spark, data_dir, "customer_msgs").where(F.col("msg_ts").isNotNull())
+            .select("msg_offset", F.unix_micros("msg_ts").alias("at"), F.lit(True).alias("is_msg"), F.lit(None).alias("setting"))
+            .unionByName(switches.select(F.lit(None).alias("msg_offset"), F.unix_micros("set_at").alias("at"),
+                                         F.lit(False).alias("is_msg"), setting.alias("setting"))))
+    # The setting in effect is the latest one so far, so a running maximum carries it to the messages.
+    tagged = running_max(both, F.col("setting"), F.col("at"), 60_000_000, "current", inclusive=True)
+    return (tagged.where(F.col("is_msg") & F.col("current.control").contains(token))
+                  .select("msg_offset", "current.switch_id", "current.control"))
 
 
 CONTROL_GATE_SQL = """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (all feeds carry UTC instants),
@@ -51,18 +49,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return value or None
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is set.
-
-    Clusters configure a shared folder; local runs and tests pass a fresh
-    scratch folder as ``fallback``.
-    """
-    current = checkpoint_dir(spark)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback

@@ -16,13 +16,10 @@ a hash is read with one filter and stays distributed.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-RULES_FILE_MAX_BYTES = 1 << 20
-
 
 def reload_tick(ts: Column, period_s: int) -> Column:
     """The first reload instant at or after ``ts``, reloads falling on multiples of ``period_s``."""
@@ -70,15 +67,11 @@ def empty_intervals(entries: DataFrame, start: Column | None = None) -> DataFram
     return gaps
 
 
-def read_rules_file(spark: SparkSession, path: str, max_bytes: int = RULES_FILE_MAX_BYTES) -> dict[str, str]:
+def read_rules_file(spark: SparkSession, path: str) -> dict[str, str]:
     """A rules file holding one JSON object, as a ``rule_key -> service_type`` dict.
 
-    The file is configuration: its size is checked before it is read, and
-    values that are not strings are kept as their JSON text.
+    Any path that Spark reads will do. Values that are not strings are kept as their JSON text.
     """
-    size = os.path.getsize(path)
-    if size > max_bytes:
-        raise ValueError(f"rules file {path} has {size} bytes, more than {max_bytes}")
     text = spark.read.text(path, wholetext=True).first()[0]
     obj = json.loads(text)
     if not isinstance(obj, dict):
@@ -108,7 +101,7 @@ def rule_map_snapshots(versions: DataFrame, period_s: int = 60, start: Column |
                                      .otherwise(F.col("loaded_at"))) \
                          .where(F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("loaded_at")))
     if fallback:
-        pairs = F.create_map(*[F.lit(x) for kv in sorted(fallback.items()) for x in kv])
+        pairs = F.from_json(F.lit(json.dumps(fallback)), "map<string,string>")
         filled = gaps.select("loaded_at", "replaced_at", F.lit("fallback").alias("source"),
                              F.explode(pairs).alias("rule_key", "service_type"),
                              F.lit(None).cast("int").alias("priority"))
