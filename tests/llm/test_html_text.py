@@ -19,6 +19,17 @@ def test_pages_without_an_article_element():
     assert main_text(page) == " ".join(f"Paragraph {i} with some words in it." for i in range(5))
 
 
+def test_classes_hide_only_parts_that_they_name():
+    text = " ".join(f"Paragraph {i} with some words in it." for i in range(5))
+    body = "".join(f"<p>Paragraph {i} with some words in it.</p>" for i in range(5))
+    for wrapper in ("div class='site has-sidebar'", "div class='content no-sidebar'", "div class='navy'", "article class='post comments-open'",
+                    "article class='widget'", "main id='share'", "div class='page sidebar'"):
+        page = f"<body><div class='ad'>Buy</div><{wrapper}>{body}<div class='Share_Buttons'>Tell</div></{wrapper.split()[0]}><div id=comments>Nice</div>"
+        assert main_text(page) == text, wrapper
+    assert main_text(f"<div class=widget><article>{body}</article></div><p>x") == text
+    assert main_text("<div class=ad>Buy this and that</div><article></article>") == ""
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain words", None), (4, "<p>" * 3000 + "deep", "x"), (5, "<nav>menu</nav>", "x"), (5, "a &am", "x"), (None, "<", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, size string")

@@ -11,7 +11,6 @@ that is cut off or not closed is read as far as it goes; other columns pass thro
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,28 +29,33 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _NEVER = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 _ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark a part as other than the article.
-_OTHER = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
-                    r"nav\w*|newsletter|notice|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Classes, ids and roles of parts other than the article, with ``-`` for ``_``. Only whole names count: ``has-sidebar`` says that a sidebar is elsewhere.
+_OTHER = frozenset("""
+    ad ads advert adverts advertisement advertisements advertising ad-banner ad-container banner breadcrumb breadcrumbs comment comments comments-area
+    comment-list commentlist complementary contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus-thread footer site-footer
+    page-footer masthead site-header menu main-menu modal nav navbar navigation main-nav main-navigation site-navigation newsletter newsletter-signup
+    notice popup promo promos promotion promotions related related-articles related-posts replies reply respond share share-buttons sharing sidebar
+    social social-links social-share sponsor sponsors sponsored subscribe widget widget-area""".split())
 
 
-class _Lines(HTMLParser):
-    """Collects (text, is it in an article) per block; text of other parts leaves an empty line."""
+class _Page(HTMLParser):
+    """Collects a line of text per block, and the elements in page order; element 0 is the page itself."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, hidden, in an article
-        self.lines: list[tuple[str, bool]] = []
+        self.tags = [""]
+        self.parents = [0]
+        self.never = [False]  # hidden by its tag or one around it
+        self.other = [False]  # marked as other than the article by its own class, id or role
+        self.article = [False]
+        self.open = [0]
+        self.lines: list[tuple[str, int]] = []  # text, its element
         self.text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
-
     def end_line(self) -> None:
-        hidden, article = self._state()
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(("" if hidden else text, article))
+            self.lines.append((text, self.open[-1]))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -59,23 +63,30 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in _VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
+        if tag == "p" and self.tags[self.open[-1]] == "p":
             self.open.pop()
-        hidden, article = self._state()
+        parent = self.open[-1]
+        article = self.article[parent]
+        never = tag in _NEVER or tag == "header" and not article or any(k == "hidden" for k, _ in attrs)
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        names = [k for k, _ in attrs]
-        other = tag in _NEVER or tag == "header" and not article or "hidden" in names or tag not in ("html", "body") and _OTHER.search(marks)
-        if other and not hidden:
+        other = tag not in ("html", "body") and tag not in _ARTICLE and not _OTHER.isdisjoint(marks.lower().replace("_", "-").split())
+        if other or never and not self.never[parent]:
             self.end_line()
-        self.open.append((tag, hidden or bool(other), article or tag in _ARTICLE))
+        self.open.append(len(self.tags))
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.never.append(never or self.never[parent])
+        self.other.append(other)
+        self.article.append(article or tag in _ARTICLE)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in _INLINE or at is not None and self.open[at][1] != (self.open[at - 1][1] if at else False):
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag), None)
+        e = self.open[at or 0]
+        if tag not in _INLINE or self.other[e] or self.never[e] != self.never[self.parents[e]]:
             self.end_line()
         if at is not None:
             del self.open[at:]
@@ -83,17 +94,36 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         self.text.append(data)
 
+    def hidden(self) -> list[bool]:
+        """By element, whether its text is left out.
+
+        An element with most of the page's text is the article's wrapper, whatever its class says, unless
+        the page has its article elsewhere.
+        """
+        sizes, holds = [0] * len(self.tags), [tag in _ARTICLE for tag in self.tags]
+        for text, at in self.lines:
+            sizes[at] += 0 if self.never[at] else len(text)
+        for i in range(len(self.tags) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+            holds[self.parents[i]] |= holds[i]
+        hidden = self.never[:]
+        for i in range(1, len(hidden)):
+            wrapper = 2 * sizes[i] > sizes[0] and (self.article[i] or holds[i] or not holds[0])
+            hidden[i] |= hidden[self.parents[i]] or self.other[i] and not wrapper
+        return hidden
+
 
 def main_text(html: str | None) -> str:
     """The main text of one page: blocks in page order, joined by a blank."""
     if not html:
         return ""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
     page.close()
     page.end_line()
-    has_article = any(article and text for text, article in page.lines)
-    lines = [text if article or not has_article else "" for text, article in page.lines]
+    hidden = page.hidden()
+    has_article = any(page.article[at] and not hidden[at] for _, at in page.lines)
+    lines = ["" if hidden[at] or has_article and not page.article[at] else text for text, at in page.lines]
     sizes = [0] * (WINDOW - 1) + [len(x) for x in lines] + [0] * (WINDOW - 1)
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes) - WINDOW + 1)]
     stretches, start = [], None
