@@ -30,6 +30,18 @@ def test_classes_hide_only_parts_that_they_name():
     assert main_text("<div class=ad>Buy this and that</div><article></article>") == ""
 
 
+def test_short_stretches_beside_a_long_text_stay():
+    intro, body, end = "Intro words. " * 25, "Body words here. " * 30, "The end."
+    toc, advert = "<nav><ul><li>a<li>b<li>c<li>d</ul></nav>", "<div class=ad><p>x<p>y<p>z</div>"
+    text = " ".join([intro.strip(), *[body.strip()] * 20, end])
+    for block, around in (("p", "div"), ("div", "div"), ("p", "body"), ("li", "ul")):
+        paragraphs = f"<{block}>{body}</{block}>" * 20
+        page = f"<{around}><{block}>{intro}</{block}>{toc}{paragraphs}{advert}<{block}>{end}</{block}></{around}>"
+        assert main_text(page) == text, block
+        assert main_text(f"<{around}><p>{intro}</p>{toc}<section>{paragraphs}</section>{advert}<p>{end}</p></{around}>") == text
+    assert main_text(f"<div><p>{intro}</p>{toc}<p>{body * 20}</p></div>") == f"{intro}{body * 20}".strip()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain words", None), (4, "<p>" * 3000 + "deep", "x"), (5, "<nav>menu</nav>", "x"), (5, "a &am", "x"), (None, "<", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, size string")

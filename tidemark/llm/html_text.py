@@ -3,7 +3,8 @@
 Markup is stripped to one line of text per block. Blocks of menus, forms, adverts and
 the like count as empty, as does all outside of an article where a page has one. Sums of
 text over a sliding window of lines then surge where the main text begins and dive to
-nothing where it ends; text between a surge and its dive is kept.
+nothing where it ends; text between a surge and its dive is a stretch. The longest stretch
+is kept with all others in the same container, and from elsewhere those that compare with it.
 
 Defined results: a null or empty page, or one without main text, gives an empty text; markup
 that is cut off or not closed is read as far as it goes; other columns pass through untouched.
@@ -22,13 +23,15 @@ from tidemark.llm.common import read, whole_text
 
 #: Lines whose text is summed up together.
 WINDOW = 3
-#: A stretch of text outside articles is main text if it has this share of the longest one's.
+#: A stretch outside the longest one's container is main text if it has this share of the longest one's text.
 SHARE = 0.2
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _NEVER = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 _ARTICLE = frozenset(("article", "main"))
+#: Elements that hold a whole text; others, such as lists and sections, are parts of one.
+_CONTAINER = frozenset(("", "html", "body", "div", "td"))
 #: Classes, ids and roles of parts other than the article, with ``-`` for ``_``. Only whole names count: ``has-sidebar`` says that a sidebar is elsewhere.
 _OTHER = frozenset("""
     ad ads advert adverts advertisement advertisements advertising ad-banner ad-container banner breadcrumb breadcrumbs comment comments comments-area
@@ -112,6 +115,19 @@ class _Page(HTMLParser):
             hidden[i] |= hidden[self.parents[i]] or self.other[i] and not wrapper
         return hidden
 
+    def container(self, elements: list[int]) -> list[bool]:
+        """By element, whether it is in the closest container around all of ``elements``."""
+        first, last = min(elements), max(elements)
+        top = self.parents[first] if first == last else first  # a single block is a paragraph, whatever its tag
+        while last != top:  # parents have smaller numbers
+            top, last = min(top, last), self.parents[max(top, last)]
+        while self.tags[top] not in _CONTAINER:
+            top = self.parents[top]
+        inside = [False] * len(self.tags)
+        for i, parent in enumerate(self.parents):
+            inside[i] = i == top or inside[parent]
+        return inside
+
 
 def main_text(html: str | None) -> str:
     """The main text of one page: blocks in page order, joined by a blank."""
@@ -131,11 +147,14 @@ def main_text(html: str | None) -> str:
         if total and start is None:
             start = i  # surge: the window's last line is the first with text
         elif not total and start is not None:
-            stretches.append(lines[start:i])
+            stretches.append([j for j in range(start, min(i, len(lines))) if lines[j]])
             start = None
-    longest = max((sum(map(len, s)) for s in stretches), default=0)
-    kept = [s for s in stretches if has_article or sum(map(len, s)) >= SHARE * longest]
-    return " ".join(x for s in kept for x in s if x)
+    if not has_article and len(stretches) > 1:
+        lengths = [sum(len(lines[j]) for j in s) for s in stretches]
+        longest = max(lengths)
+        inside = page.container([page.lines[j][1] for j in stretches[lengths.index(longest)]])
+        stretches = [s for s, n in zip(stretches, lengths) if n >= SHARE * longest or any(inside[page.lines[j][1]] for j in s)]
+    return " ".join(lines[j] for s in stretches for j in s)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
