@@ -305,6 +305,36 @@ def test_live_hot_items_match_the_batch_ranking(spark, scratch_dir):
     assert closed.exceptAll(got.select(*want.columns)).count() == 0
 
 
+def test_late_rows_correct_the_live_hot_items(spark, scratch_dir):
+    from tidemark.plans import behavior
+    from tidemark.streaming.runners import latest_hot_items, start_hot_items
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    views = behavior.page_view_events(spark, data_dir)
+    src, out, cp = (os.path.join(scratch_dir, name) for name in ("views", "out", "cp"))
+
+    def run(part, rows):
+        rows.coalesce(1).write.parquet(os.path.join(src, f"part={part}"))
+        stream = spark.readStream.schema(views.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_hot_items(stream, out, cp, available_now=True).awaitTermination(300)
+
+    # The second run resumes from the checkpoint and brings all rows that took a minute or more to arrive.
+    middle = views.approxQuantile("ts_s", [0.5], 0.0)[0]
+    first = (F.col("ts_s") < middle) & (F.unix_timestamp("recv_ts") - F.col("ts_s") < 60)
+    run(0, views.where(first))
+    run(1, views.where(~first))
+
+    closed = views.agg(F.max("event_time") - F.expr("interval 1 minute")).first()[0]
+    want = behavior.hot_items(spark, data_dir).where(F.col("window_end") <= F.lit(closed))
+    got = latest_hot_items(spark, out).select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    behind = views.where(first).agg(F.max("ts_s")).first()[0] - 60
+    late, expected = spark.read.parquet(os.path.join(out, "_late")), views.where(~first & (F.col("ts_s") < behind))
+    assert late.count() == expected.count() > 0
+    assert late.select(*views.columns).exceptAll(expected).count() == 0
+
+
 def test_live_click_caps_match_the_batch_routes(spark, scratch_dir):
     from tidemark.plans import clicks
     from tidemark.streaming.caps import click_caps

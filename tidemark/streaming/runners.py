@@ -111,24 +111,60 @@ def start_exactly_once_delivery(stream: DataFrame, path: str, checkpoint: str, r
 def start_hot_items(stream: DataFrame, path: str, checkpoint: str, item_col: str = "item_id", ts: str = "event_time",
                     size: str = "1 hour", slide: str = "5 minutes", lateness: str = "1 minute", n: int = 5,
                     available_now: bool = False):
-    """Live trending items: top ``n`` items per sliding window, written once each window closes.
+    """Live trending items: top ``n`` items per sliding window, written when the window closes and again when late rows change it.
 
-    Counts per (window, item) are kept in the state store and emitted in
-    append mode when the watermark passes the window end, so all counts of a
-    window arrive in one micro-batch; ``foreachBatch`` ranks them and writes
-    the batch under its id (a replay replaces its own folder).
+    The watermark trails the largest event time of earlier batches by ``lateness``. Rows behind it are written to
+    ``path/_late`` and count all the same: the windows that they fall in are ranked anew. Each batch writes its
+    rankings under its id (a replay replaces its own folder); ``latest_hot_items`` reads the last one of each window.
+
+    Counts are kept beside the checkpoint by the hour in which their windows end, so a batch reads only the hours
+    that it closes or corrects.
     """
     from tidemark.operators.ranking import top_n
 
-    counts = (stream.withWatermark(ts, lateness).groupBy(F.window(F.col(ts), size, slide).alias("w"), item_col)
-                    .agg(F.count(F.lit(1)).alias("cnt"))
-                    .select(F.col("w.end").alias("window_end"), item_col, "cnt"))
+    store, progress = os.path.join(checkpoint, "window_counts"), os.path.join(checkpoint, "window_progress")
+    hour_us = 3_600_000_000
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_end"], [F.col("cnt").desc(), F.col(item_col).asc()], n)
-        ranked.select("window_end", item_col, "cnt", "rank").write.mode("overwrite") \
-              .parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        before, hours = None, set()
+        if batch_id > 0:
+            before, unfinished = spark.read.parquet(os.path.join(progress, str(batch_id - 1))).first()
+            hours.update(unfinished)
+        first, behind = batch.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts) - F.expr(f"interval '{lateness}'"))).first()
+        closed = max((t for t in (before, behind) if t is not None), default=None)
+        if before is not None and first is not None and first < before:
+            batch.where(F.unix_micros(ts) < before).write.mode("overwrite") \
+                 .parquet(os.path.join(path, "_late", f"batch_id={batch_id}"))
+
+        end = F.unix_micros("window_end")
+        counts = (batch.groupBy(F.window(F.col(ts), size, slide).alias("w"), item_col).agg(F.count(F.lit(1)).alias("cnt"))
+                       .select(F.col("w.end").alias("window_end"), item_col, "cnt")
+                       .withColumns({"hour": F.floor(end / hour_us), "batch_id": F.lit(batch_id)}).persist())
+        hours.update(r.hour for r in counts.select("hour").distinct().collect())
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(store)
+        counts.unpersist()
+
+        if hours:
+            read = [h for h in hours if h * hour_us <= closed] or hours
+            kept = spark.read.option("basePath", store).parquet(*[os.path.join(store, f"hour={h}") for h in sorted(read)])
+            changed = (F.col("batch_id") == batch_id) | (end > before) if before is not None else F.lit(True)
+            windows = kept.where((end <= closed) & changed).select("window_end").distinct()
+            totals = kept.join(windows, "window_end", "left_semi").groupBy("window_end", item_col).agg(F.sum("cnt").alias("cnt"))
+            ranked = top_n(totals, ["window_end"], [F.col("cnt").desc(), F.col(item_col).asc()], n)
+            ranked.select("window_end", item_col, "cnt", "rank").write.mode("overwrite") \
+                  .parquet(os.path.join(path, f"batch_id={batch_id}"))
+        unfinished = [h for h in hours if (h + 1) * hour_us > closed]
+        spark.createDataFrame([(closed, unfinished)], "closed long, unfinished array<long>").coalesce(1) \
+             .write.mode("overwrite").parquet(os.path.join(progress, str(batch_id)))
+
+    writer = stream.writeStream.foreachBatch(rank).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def latest_hot_items(spark: SparkSession, path: str) -> DataFrame:
+    """The last ranking of each closed window that ``start_hot_items`` wrote to ``path``."""
+    ranked = spark.read.parquet(path)
+    last = ranked.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+    return ranked.join(last, ["window_end", "batch_id"], "left_semi").drop("batch_id")
