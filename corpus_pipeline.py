@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, line_dedup, mixing, ngram_join, toxicity
-from tidemark.llm.common import read
+from tidemark.llm.common import materialised, read, whole_text
 from tidemark.session import checkpoint_dir
 
 
@@ -32,10 +32,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones (five-word shingles, 0.8)."""
-    groups = ngram_join.similar_documents(docs, words=5, percent=80)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of similar ones (five-word shingles, 0.8).
+
+    Rows that repeat an id and its text are one document. Those without an id are told apart by their text.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64(whole_text(F.col("text"))), 2) + F.lit(1 << 62)  # after all usual ids
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = ngram_join.similar_documents(named.select(F.col("_id").alias("doc_id"), "text"), words=5, percent=80)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
+    kept = named.join(copies, "_id", "left_anti")
+    repeated = materialised(named.groupBy("_id").count().where(F.col("count") > 1).select("_id"))
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    once = kept.join(repeated, "_id", "left_semi").groupBy("doc_id", "text").agg(F.min(others).alias("_others")).select("doc_id", "text", "_others.*")
+    return kept.join(repeated, "_id", "left_anti").select(*docs.columns).unionAll(once.select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
