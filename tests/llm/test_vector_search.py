@@ -62,3 +62,12 @@ def test_odd_vectors_ties_and_few_rows(spark):
     assert {q: len(v) for q, v in by_query(nearest(few, is_query, 5)).items()} == {0: 1, 40: 1}
     for search in (nearest, top_inner_products):
         assert search(df.limit(0), is_query, 5).count() == 0
+
+
+def test_repeated_rows_and_ids(spark):
+    """Made-up rows: a query and a candidate that come three times, and an id with two vectors."""
+    rows = [(0, [1.0, 0.0]), (7, [5.0, 0.0]), (9, [4.0, 1.0]), (18, [3.0, 0.0]), (21, [2.0, 0.0])]
+    repeated = [*rows, rows[0], rows[0], rows[2], rows[2], (0, [9.0, 9.0])]
+    df = spark.createDataFrame([(*r, "x", "y") for r in repeated], VECTORS)
+    for search in (nearest, top_inner_products):
+        assert by_query(search(df, F.col("vec_id") % 20 == 0, 3)) == {0: [(7, 5.0), (9, 4.0), (18, 3.0)]}

@@ -6,7 +6,7 @@ the k-th score that a query has so far; that score goes along from shard to shar
 
 Defined results: vectors that are null, empty or hold null or non-finite components take no part;
 vectors of different length never meet; a query never finds its own id; equal scores go to the
-smaller id; rows that repeat an id count each.
+smaller id. Equal rows with the same id are one row; an id that comes with several vectors asks once, with the smallest.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read
-from tidemark.llm.vectors import best, block, finite, pack, unpack
+from tidemark.llm.vectors import asked_once, best, block, finite, pack, unpack
 
 #: Vectors in a shard, in a leaf of its tree, in a block of queries, and shards that one task goes through.
 SHARD, LEAF, QUERIES, RUN = 4096, 128, 1024, 8
@@ -93,7 +93,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     tree = "ids binary, vectors binary, balls binary, centers binary, radii binary"
     shard = block(SHARD, n)
     trees = pack(rows.withColumn("shard", shard), ["length", "shard"], build_tree, tree).withColumn("run", F.pmod("shard", F.lit(groups)))
-    asked = pack(rows.where(is_query).withColumn("block", block(QUERIES, n)), ["length", "block"]).toDF("length", "block", "query_ids", "queries")
+    queries = asked_once(rows.where(is_query)).withColumn("length", F.size("embedding").cast("long"))
+    asked = pack(queries.withColumn("block", block(QUERIES, n)), ["length", "block"]).toDF("length", "block", "query_ids", "queries")
     asked = asked.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

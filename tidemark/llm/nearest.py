@@ -7,7 +7,8 @@ wanted share of their true neighbours in it. Found vectors are scored exactly.
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite components take no part,
 nor do those of another length than most of the sample; a query never finds its own id; equal scores go to the
-smaller id; equal vectors beyond those that could be named are left out before the search.
+smaller id; equal vectors beyond those that could be named are left out before the search. Equal rows with the same id are one row;
+an id that comes with several vectors asks once, with the smallest.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.common import read
-from tidemark.llm.vectors import best, block, finite, pack, unpack
+from tidemark.llm.vectors import asked_once, best, block, draw, finite, pack, unpack
 
 #: Children of a node, sampled vectors in a leaf, and vectors among which a block of queries and a run of leaves are found.
 BRANCHES, LEAF, BLOCK, RUN = 8, 150, 4096, 32_768
@@ -122,7 +123,7 @@ def fit(x: np.ndarray, k: int, recall: float, seed: int = 0) -> Tree:
 def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.94, sample: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row for which ``is_query`` holds, the ``k`` nearest found."""
     rows = finite(vectors).where(F.exists("embedding", lambda x: x != 0))
-    drawn = rows.orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
+    drawn = draw(rows, sample, rows.count()).select("embedding").toPandas()["embedding"]
     length = int(drawn.map(len).mode().iloc[0]) if len(drawn) else 0
     rows = rows.where(F.size("embedding") == length)
     tree = fit(np.stack([v for v in drawn if len(v) == length]), k, recall) if length else Tree({})
@@ -137,10 +138,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.94,
     placed = F.pandas_udf(place, "leaf long, run long")("embedding", F.pmod(F.xxhash64(F.lit("part"), "vec_id"), F.lit(1 << 20)) / (1 << 20))
     to_visit = F.pandas_udf(lambda v: v.map(lambda q: tree.runs_to_visit(q, runs)), T.ArrayType(T.LongType()))
     # Of equal vectors, the k + 1 smallest ids hold all that any query can name.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    kept = rows.withColumn("_copy", copy).where(F.col("_copy") <= k + 1).withColumn("_at", placed)
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    ranks = {"_copy": F.dense_rank().over(copies), "_rank": F.rank().over(copies), "_row": F.row_number().over(copies)}
+    kept = rows.withColumns(ranks).where((F.col("_copy") <= k + 1) & (F.col("_rank") == F.col("_row"))).withColumn("_at", placed)
     leaves = pack(kept.select("vec_id", "embedding", "_at.run", "_at.leaf"), ["run", "leaf"])
-    asked = pack(rows.where(is_query).withColumn("part", block(BLOCK, n)).withColumn("run", F.explode(to_visit("embedding"))), ["run", "part"],
+    asked = pack(asked_once(rows.where(is_query)).withColumn("part", block(BLOCK, n)).withColumn("run", F.explode(to_visit("embedding"))), ["run", "part"],
                  lambda ids, x: (ids, x, tree.visited(x)), "query_ids binary, queries binary, visited binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
