@@ -1,4 +1,11 @@
-from tidemark.llm.html_text import extract_text, main_text
+import html
+import re
+import time
+
+import pytest
+from table_folders import data_root
+
+from tidemark.llm.html_text import extract_text, main_text, main_text_report
 
 # A made-up page with every kind of part that is not the article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style></head><body class="has-sidebar">
@@ -47,3 +54,42 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string, size string")
     assert [r.text for r in extract_text(pages).collect()] == ["", "", "plain words", "deep", "", "a &am", "<"]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("mark", ["class=comments", "class='post-comments'", "id=comments_section", "class='ad-slot'", "class='ad-slot-3 wide'", "class=sponsored"])
+def test_comments_and_adverts_longer_than_the_article_go(mark):
+    added = "<p>A remark that is not part of what the author wrote.</p>" * 30
+    body = "<h1>Title</h1><p>What the author wrote in a few words.</p>"
+    text = "Title What the author wrote in a few words."
+    for page in (f"<article>{body}<div {mark}>{added}</div></article>", f"<article>{body}</article><div {mark}>{added}</div>", f"<div>{body}<div {mark}>{added}</div></div>",
+                 f"<div class=widget>{body}<div {mark}>{added}</div></div>"):
+        assert main_text(page) == text
+    assert main_text(f"<body><div {mark}>{body}</div></body>") == text  # there is nothing else
+
+
+def test_an_introduction_in_a_container_of_its_own_stays():
+    intro, body = "A short introduction that says what the long text below is about.", "Body words here, as many as it takes. " * 300
+    toc = "<nav><ul><li>a<li>b<li>c<li>d</ul></nav>"
+    links = "<div><a>Home page</a> <a>All of the news</a> <a>Who we are and what we do</a></div>"
+    assert main_text(f"<div>{intro}</div>{toc}<div><p>{body}</p></div>{toc}{links}") == f"{intro} {body.strip()}"
+
+
+def test_time_grows_with_the_length_of_a_page():
+    start = time.monotonic()
+    assert main_text("<li>x</u>" * 120_000).count("x") == 120_000  # 1 MB of end tags that close nothing
+    assert main_text("<div>" * 50_000 + "x" + "</b></div>" * 50_000) == "x"
+    assert time.monotonic() - start < 20
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_report_over_the_tables(spark, name):
+    """The pages in these tables have one plain article each, or are cut off."""
+    folder = f"{data_root()}/{name}"
+    want = []
+    for r in spark.read.parquet(f"{folder}/pages.parquet").collect():
+        article = re.search("<article>(.*?)(</article>|<[^>]*$|$)", r.html or "", re.S)
+        text = re.sub("<(?!/?b>)[^>]*>", " ", article[1]).replace("<b>", "").replace("</b>", "") if article else ""
+        text = " ".join(html.unescape(text).split())
+        want.append((r.page_id, r.url, text, len(text)))
+    assert any(w[3] for w in want)
+    assert sorted(map(tuple, main_text_report(spark, folder).collect()), key=str) == sorted(want, key=str)

@@ -4,7 +4,8 @@ Markup is stripped to one line of text per block. Blocks of menus, forms, advert
 the like count as empty, as does all outside of an article where a page has one. Sums of
 text over a sliding window of lines then surge where the main text begins and dive to
 nothing where it ends; text between a surge and its dive is a stretch. The longest stretch
-is kept with all others in the same container, and from elsewhere those that compare with it.
+is kept with all others in the same container, and from elsewhere those with a block of prose,
+which is one with several words that aren't links.
 
 Defined results: a null or empty page, or one without main text, gives an empty text; markup
 that is cut off or not closed is read as far as it goes; other columns pass through untouched.
@@ -12,6 +13,7 @@ that is cut off or not closed is read as far as it goes; other columns pass thro
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,8 +25,8 @@ from tidemark.llm.common import read, whole_text
 
 #: Lines whose text is summed up together.
 WINDOW = 3
-#: A stretch outside the longest one's container is main text if it has this share of the longest one's text.
-SHARE = 0.2
+#: Words outside links that make a block prose.
+PROSE = 8
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -32,13 +34,29 @@ _NEVER = frozenset("aside button dialog footer form head iframe menu nav noscrip
 _ARTICLE = frozenset(("article", "main"))
 #: Elements that hold a whole text; others, such as lists and sections, are parts of one.
 _CONTAINER = frozenset(("", "html", "body", "div", "td"))
-#: Classes, ids and roles of parts other than the article, with ``-`` for ``_``. Only whole names count: ``has-sidebar`` says that a sidebar is elsewhere.
-_OTHER = frozenset("""
-    ad ads advert adverts advertisement advertisements advertising ad-banner ad-container banner breadcrumb breadcrumbs comment comments comments-area
-    comment-list commentlist complementary contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus-thread footer site-footer
-    page-footer masthead site-header menu main-menu modal nav navbar navigation main-nav main-navigation site-navigation newsletter newsletter-signup
-    notice popup promo promos promotion promotions related related-articles related-posts replies reply respond share share-buttons sharing sidebar
-    social social-links social-share sponsor sponsors sponsored subscribe widget widget-area""".split())
+#: Comments and adverts by class, id or role. They are never taken for the article while the page has other text.
+_ADDED = frozenset("""
+    ad ads advert adverts advertisement advertisements advertising comment comments commentlist disqus promo promos promotion promotions
+    replies reply respond sponsor sponsored sponsors""".split())
+#: Names of other parts that aren't the article.
+_OTHER = _ADDED | frozenset("""
+    breadcrumb breadcrumbs complementary contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup
+    related share sharing sidebar social subscribe widget widgets banner""".split())
+#: Words that may stand beside these names, as in ``post-comments`` or ``ad-slot``. In ``has-sidebar`` and ``comments-open`` they say something else.
+_BESIDE = frozenset("""
+    area articles bar block bottom box buttons consent container entry form inner left links list main outer page post posts reader right section
+    signup site slot thread top unit user wrap wrapper""".split())
+
+
+def _names(marks: str, wanted: frozenset[str]) -> bool:
+    """Whether a class, id or role among ``marks`` names one of the ``wanted`` parts."""
+    for name in marks.lower().replace("_", "-").split():
+        parts = [p for p in name.split("-") if p and not p.isdigit()]
+        if not wanted.isdisjoint(parts) and all(p in _OTHER or p in _BESIDE for p in parts):
+            return True
+        if name == "site-header":
+            return wanted is _OTHER
+    return False
 
 
 class _Page(HTMLParser):
@@ -50,16 +68,21 @@ class _Page(HTMLParser):
         self.parents = [0]
         self.never = [False]  # hidden by its tag or one around it
         self.other = [False]  # marked as other than the article by its own class, id or role
+        self.added = [False]  # marked as comments or an advert
         self.article = [False]
         self.open = [0]
+        self.count = Counter()  # open elements by tag
         self.lines: list[tuple[str, int]] = []  # text, its element
+        self.prose: list[bool] = []  # by line
         self.text: list[str] = []
+        self.words = 0  # outside links
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.lines.append((text, self.open[-1]))
-        self.text = []
+            self.prose.append(self.words >= PROSE)
+        self.text, self.words = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE:
@@ -68,18 +91,22 @@ class _Page(HTMLParser):
             return
         if tag == "p" and self.tags[self.open[-1]] == "p":
             self.open.pop()
+            self.count["p"] -= 1
         parent = self.open[-1]
         article = self.article[parent]
         never = tag in _NEVER or tag == "header" and not article or any(k == "hidden" for k, _ in attrs)
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        other = tag not in ("html", "body") and tag not in _ARTICLE and not _OTHER.isdisjoint(marks.lower().replace("_", "-").split())
+        part = tag not in ("html", "body") and tag not in _ARTICLE
+        other = part and _names(marks, _OTHER)
         if other or never and not self.never[parent]:
             self.end_line()
         self.open.append(len(self.tags))
+        self.count[tag] += 1
         self.tags.append(tag)
         self.parents.append(parent)
         self.never.append(never or self.never[parent])
         self.other.append(other)
+        self.added.append(other and _names(marks, _ADDED))
         self.article.append(article or tag in _ARTICLE)
 
     def handle_startendtag(self, tag, attrs):
@@ -87,33 +114,40 @@ class _Page(HTMLParser):
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag), None)
+        # Each step of this search closes an element.
+        at = next(i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag) if self.count[tag] else None
         e = self.open[at or 0]
         if tag not in _INLINE or self.other[e] or self.never[e] != self.never[self.parents[e]]:
             self.end_line()
         if at is not None:
+            self.count.subtract(self.tags[i] for i in self.open[at:])
             del self.open[at:]
 
     def handle_data(self, data):
         self.text.append(data)
+        if not self.count["a"]:
+            self.words += len(data.split())
 
     def hidden(self) -> list[bool]:
-        """By element, whether its text is left out.
-
-        An element with most of the page's text is the article's wrapper, whatever its class says, unless
-        the page has its article elsewhere.
-        """
-        sizes, holds = [0] * len(self.tags), [tag in _ARTICLE for tag in self.tags]
+        """By element, whether its text is left out. Comments and adverts are left in only if there is nothing else."""
+        hidden = self._hidden(self.added)
+        return self._hidden([False] * len(self.tags)) if all(hidden[at] for _, at in self.lines) else hidden
+
+    def _hidden(self, always: list[bool]) -> list[bool]:
+        """An element with most of the text outside of ``always`` is the article's wrapper, whatever its class says,
+        unless the page has its article elsewhere."""
+        sizes, holds, out = [0] * len(self.tags), [tag in _ARTICLE for tag in self.tags], self.never[:]
+        for i in range(1, len(out)):
+            out[i] |= always[i] or out[self.parents[i]]
         for text, at in self.lines:
-            sizes[at] += 0 if self.never[at] else len(text)
+            sizes[at] += 0 if out[at] else len(text)
         for i in range(len(self.tags) - 1, 0, -1):
             sizes[self.parents[i]] += sizes[i]
-            holds[self.parents[i]] |= holds[i]
-        hidden = self.never[:]
-        for i in range(1, len(hidden)):
+            holds[self.parents[i]] |= holds[i] and not out[i]
+        for i in range(1, len(out)):
             wrapper = 2 * sizes[i] > sizes[0] and (self.article[i] or holds[i] or not holds[0])
-            hidden[i] |= hidden[self.parents[i]] or self.other[i] and not wrapper
-        return hidden
+            out[i] |= out[self.parents[i]] or self.other[i] and not wrapper
+        return out
 
     def container(self, elements: list[int]) -> list[bool]:
         """By element, whether it is in the closest container around all of ``elements``."""
@@ -151,14 +185,13 @@ def main_text(html: str | None) -> str:
             start = None
     if not has_article and len(stretches) > 1:
         lengths = [sum(len(lines[j]) for j in s) for s in stretches]
-        longest = max(lengths)
-        inside = page.container([page.lines[j][1] for j in stretches[lengths.index(longest)]])
-        stretches = [s for s, n in zip(stretches, lengths) if n >= SHARE * longest or any(inside[page.lines[j][1]] for j in s)]
+        inside = page.container([page.lines[j][1] for j in stretches[lengths.index(max(lengths))]])
+        stretches = [s for s in stretches if any(inside[page.lines[j][1]] or page.prose[j] for j in s)]
     return " ".join(lines[j] for s in stretches for j in s)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the main text of the whole ``html``."""
+    """``pages`` with ``text``, the main text of the whole ``html``, in place of any column of that name."""
     extract = F.pandas_udf(lambda html: pd.Series([main_text(h) for h in html], dtype=object), T.StringType())
     return pages.withColumn("text", extract(whole_text(F.col("html"))))
 
