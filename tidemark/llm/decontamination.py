@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialised, read
+from tidemark.llm.common import bitmap_has, bitmap_of, materialised, read
 from tidemark.llm.shingles import NOT_ALPHANUMERIC, run_hashes, word_hashes
 
-#: Words in a shingle, texts hashed together, bits of the bitmap for each shingle of the items, and most bits.
-SHINGLE, _TEXTS, _SPARSE, _MOST_BITS = 5, 100, 256, 1 << 27
+#: Words in a shingle, and texts hashed together.
+SHINGLE, _TEXTS = 5, 100
 
 
 def _windows(benchmark: DataFrame, words: int) -> DataFrame:
@@ -52,20 +52,8 @@ def _windows(benchmark: DataFrame, words: int) -> DataFrame:
     return items.mapInArrow(run, "item_id long, words int, tokens array<long>").distinct()
 
 
-def _bitmap(shingles: DataFrame, count: int) -> np.ndarray:
-    """Bits that are set for the hashes of ``shingles`` (token), put together by Spark in words of 64 bits."""
-    bits = min(_MOST_BITS, 1 << max(10, (count * _SPARSE).bit_length()))
-    place = F.col("token").bitwiseAND(F.lit(bits - 1))
-    words = shingles.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(token & 63 as int))")).alias("bits")).toPandas()
-    out = np.zeros(bits // 64, np.int64)
-    out[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return out.view(np.uint64)
-
-
 def _marks(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame:
     """Per document its number of words and those of its runs of ``sizes`` words that the bitmap knows, by size and place."""
-    last = np.uint64(len(bitmap) * 64 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,8 +64,7 @@ def _marks(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame:
                 texts, places, tokens = [], [], []
                 for size in sizes:
                     token = run_hashes(word, size)
-                    at = token & last
-                    at = np.flatnonzero(bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
+                    at = np.flatnonzero(bitmap_has(bitmap, token))
                     text = np.searchsorted(ends, at, side="right")
                     inside = at + size <= ends[text]
                     at, text = at[inside], text[inside]
@@ -104,7 +91,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -
     windows = materialised(_windows(benchmark, words).withColumn("window", F.xxhash64("tokens", "words")))
     shingles = windows.select(F.explode("tokens").alias("token"), F.least("words", F.lit(SHINGLE)).alias("size")).distinct()
     sizes = {r["size"]: r["count"] for r in shingles.groupBy("size").count().collect()}
-    marks = materialised(_marks(docs, sorted(sizes) or [SHINGLE], _bitmap(shingles, sum(sizes.values()))))
+    marks = materialised(_marks(docs, sorted(sizes) or [SHINGLE], bitmap_of(shingles.select("token"), sum(sizes.values()))))
 
     placed = marks.select("row", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
     counts = placed.groupBy("token").agg(F.count("*").alias("count"))

@@ -25,11 +25,12 @@ from functools import lru_cache
 from math import ceil, exp, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialised, read
+from tidemark.llm.common import bitmap_has, bitmap_of, materialised, read
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mix, shingle_sets
 
@@ -190,6 +191,14 @@ def _bucket_rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
                                       names=["bucket", "nodes"])
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, text) of the documents in ``wanted`` (node, _id). A bitmap of their ids keeps most other texts from being moved."""
+    bitmap = bitmap_of(wanted.select(F.xxhash64("_id")), wanted.count())
+    may_be_wanted = F.pandas_udf(lambda h: pd.Series(bitmap_has(bitmap, h.to_numpy().view(_U))), "boolean")
+    ids = docs.select(F.col("doc_id").cast("long").alias("_id"), "text").where(F.col("_id").isNotNull())
+    return ids.where(may_be_wanted(F.xxhash64("_id"))).join(wanted, "_id").select("node", "text")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar. A hub with many partners is sent to several tasks."""
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / _SHARE).cast("int").alias("shares"))
@@ -267,7 +276,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
     # Only these texts can be similar to others; they are picked out once for all comparisons.
     wanted = compared.select(F.explode(F.array("a", "b")).alias("node")).unionAll(members.select("node")).distinct()
     wanted = materialised(wanted.join(names, "node").withColumnRenamed("doc_id", "_id"))
-    texts = materialised(docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(wanted, "_id").select("node", "text"))
+    texts = materialised(_texts_of(docs, wanted))
     links = materialised(_verify(compared, texts, words, percent))
     large = not members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET).isEmpty()
     for turn in range(star_turns + 1 if large else 1):
