@@ -31,6 +31,8 @@ from pyspark.errors import AnalysisException
 
 from tidemark.plans import behavior, clicks, corpus, customers, logins, marketing, oil, orders, sensors, weblog
 from tidemark.session import get_session
+from tidemark.streaming.closing import start_closing
+from tidemark.streaming.forms import CLOSING_FORMS
 
 PLAN_MODULES = (behavior, clicks, marketing, sensors, weblog, logins, orders, customers, oil, corpus)
 
@@ -77,10 +79,10 @@ def _live_parsers() -> dict:
 LIVE_PARSERS = _live_parsers()
 
 # Jobs with a live (streaming) form.
-LIVE_JOBS = ("hot_items", "page_views", "minute_method_counts", "click_blacklist", "click_quota", "order_timeout",
+LIVE_JOBS = ("hot_items", "click_blacklist", "click_quota", "order_timeout",
              "temperature_jump_alert", "temperature_rise_alert", "mean_deviation_alert", "login_fail_pairs",
              "login_fail_consecutive", "login_fail_burst", "order_events_exactly_once", "message_time_archive",
-             "customer_topic_forward", *LIVE_PARSERS)
+             "customer_topic_forward", *LIVE_PARSERS, *CLOSING_FORMS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -161,6 +163,8 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
 
     checkpoint = os.path.join(out_dir, "_checkpoints", job)
     target = os.path.join(out_dir, job)
+    if job in CLOSING_FORMS:
+        return start_closing(spark, data_dir, CLOSING_FORMS[job], target, checkpoint, available_now=available_now)
     if job == "order_timeout":
         from tidemark.streaming.sequences import order_timeouts
 
@@ -176,20 +180,6 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
                         .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(target)
-    if job in ("page_views", "minute_method_counts"):
-        from tidemark.sources.ingest import parse_access_log
-        from tidemark.streaming.runners import start_window_counts
-
-        if job == "page_views":
-            rows = read_feed_stream(spark, data_dir, "user_behavior").where(F.col("behavior") == "pv") \
-                .select(F.timestamp_seconds("ts_s").alias("event_time"))
-            keys, size, lateness = [], "1 hour", "1 hour"
-        else:
-            rows = parse_access_log(read_feed_stream(spark, data_dir, "web_log")).where(~F.col("rejected")) \
-                .select("method", "event_time")
-            keys, size, lateness = ["method"], "1 minute", "30 minutes"
-        return start_window_counts(rows, keys, "event_time", size, None, lateness, target, checkpoint,
-                                   available_now=available_now)
     if job in ("click_blacklist", "click_quota"):
         from tidemark.streaming.caps import click_caps, click_quota_live
 

@@ -165,12 +165,17 @@ def _enrich(records: DataFrame, rules: DataFrame, time_col: str) -> DataFrame:
     return records.join(best, "msg_offset")
 
 
+def timed_rule_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rule_enrich`` with the records' ``msg_ts``."""
+    recs = valid_records(spark, data_dir).select("msg_offset", "cust_key", "msg_ts")
+    out = _enrich(recs, rule_table(spark, data_dir), "msg_ts")
+    return out.select("msg_offset", "cust_key", "rule_key", "service_type", "msg_ts")
+
+
 def rule_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record with the service type of the best rule in effect whose key occurs in
     the record key (smallest priority, then rule key); records without one are dropped."""
-    recs = valid_records(spark, data_dir).select("msg_offset", "cust_key", "msg_ts")
-    out = _enrich(recs, rule_table(spark, data_dir), "msg_ts")
-    return out.select("msg_offset", "cust_key", "rule_key", "service_type")
+    return timed_rule_enrich(spark, data_dir).drop("msg_ts")
 
 
 RULES_SQL = """
@@ -189,9 +194,8 @@ SELECT msg_offset, cust_key, rule_key, service_type FROM b WHERE k = 1
 """
 
 
-def deferred_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule enrichment where records arriving before any rule are held and evaluated
-    against the rules in effect when the first rule arrives."""
+def timed_deferred_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``deferred_enrich`` with ``enriched_at``, the time whose rules count for a record."""
     versions = read_table(spark, data_dir, "rule_versions")
     first_rule = versions.agg(F.min("valid_from").alias("_first"))
     recs = valid_records(spark, data_dir).select("msg_offset", "cust_key", "msg_ts")
@@ -199,7 +203,13 @@ def deferred_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
                   .withColumn("held", F.coalesce(F.col("msg_ts") < F.col("_first"), F.lit(False)))
                   .withColumn("_at", F.when(F.col("held"), F.col("_first")).otherwise(F.col("msg_ts"))))
     out = _enrich(staged, rule_table(spark, data_dir), "_at")
-    return out.select("msg_offset", "cust_key", "rule_key", "service_type", "held")
+    return out.select("msg_offset", "cust_key", "rule_key", "service_type", "held", F.col("_at").alias("enriched_at"))
+
+
+def deferred_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule enrichment where records arriving before any rule are held and evaluated
+    against the rules in effect when the first rule arrives."""
+    return timed_deferred_enrich(spark, data_dir).drop("enriched_at")
 
 
 DEFERRED_ENRICH_SQL = f"""

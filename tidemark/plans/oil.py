@@ -44,9 +44,8 @@ SELECT m.line_no, m.equip_id, m.ts, m.metric, CAST(m.num AS DOUBLE) AS value FRO
 """
 
 
-def oil_growth_alert(spark: SparkSession, data_dir: str, growth: float = 1.1) -> DataFrame:
-    """When two consecutive readings of a metric both exceed the reading before them by
-    more than 10%, one row for each of the two (roles ``first`` and ``second``)."""
+def timed_growth_alerts(spark: SparkSession, data_dir: str, growth: float = 1.1) -> DataFrame:
+    """``oil_growth_alert`` with ``trigger_ts``, the time of the reading that triggers an alert."""
     metrics = oil_metric_ingest(spark, data_dir)
     order = [F.col("ts"), F.col("line_no")]
     bucket = F.floor(F.unix_seconds(F.col("ts")) / 86400)
@@ -58,8 +57,14 @@ def oil_growth_alert(spark: SparkSession, data_dir: str, growth: float = 1.1) ->
         F.struct(F.lit("second").alias("role"), F.col("line_no").alias("line_no"), c.alias("value")),
     )
     return alerts.select(F.col("line_no").alias("trigger_line_no"), "metric", "equip_id", a.alias("baseline"),
-                         F.explode(rows).alias("r")).select(
-        "trigger_line_no", "metric", "r.role", "equip_id", "r.line_no", "r.value", "baseline")
+                         F.explode(rows).alias("r"), F.col("ts").alias("trigger_ts")).select(
+        "trigger_line_no", "metric", "r.role", "equip_id", "r.line_no", "r.value", "baseline", "trigger_ts")
+
+
+def oil_growth_alert(spark: SparkSession, data_dir: str, growth: float = 1.1) -> DataFrame:
+    """When two consecutive readings of a metric both exceed the reading before them by
+    more than 10%, one row for each of the two (roles ``first`` and ``second``)."""
+    return timed_growth_alerts(spark, data_dir, growth).drop("trigger_ts")
 
 
 OIL_GROWTH_ALERT_SQL = f"""

@@ -80,11 +80,15 @@ SELECT make_timestamp((ws + 600) * 1000000) AS window_end, url, cnt, rank FROM k
 """
 
 
+def method_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per HTTP method (``count``) in one-minute windows."""
+    return tumbling_window_agg(requests(spark, data_dir), "event_time", 60, ["method"], [F.count(F.lit(1)).alias("count")])
+
+
 def minute_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per HTTP method per minute, with the window end as text."""
-    counts = tumbling_window_agg(requests(spark, data_dir), "event_time", 60, ["method"],
-                                 [F.count(F.lit(1)).alias("cnt")])
-    return counts.select("method", F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end_text"), "cnt")
+    return method_windows(spark, data_dir).select(
+        "method", F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end_text"), F.col("count").alias("cnt"))
 
 
 MINUTE_METHOD_COUNTS_SQL = f"""
