@@ -8,13 +8,11 @@ key over many tasks.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_next_match, with_previous, with_running_totals
-from tidemark.operators.runs import apply_per_run, object_column, run_slices
+from tidemark.operators.runs import accept_offers
 
 
 def jump_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bucket: Column,
@@ -111,8 +109,7 @@ def periodic_running_max(readings: DataFrame, key: str, ts: str, value: str, per
     return per.select(key, F.timestamp_seconds("_end").alias("period_end"), F.max("_m").over(w).alias("running_max"))
 
 
-def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bucket: Column,
-                hold_s: float = 10.0) -> DataFrame:
+def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bucket: Column, hold_s: int = 10) -> DataFrame:
     """Alert when a key's value rises and does not fall within ``hold_s``.
 
     Rule per reading in order: a pending deadline at or before the reading's
@@ -120,42 +117,15 @@ def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bu
     ``time + hold_s``, a fall clears it and an equal value changes nothing.
     A deadline still pending after the last reading fires.
 
-    A fall always clears the deadline, so runs start at falls: a run is a
-    falling reading and the non-falling readings after it. Each run also
-    needs the time of the reading that ends it (the next fall), which may
-    fire the run's last deadline. Output: ``key, rise_ts, alert_ts``.
+    So a rise is accepted where none is pending, and its deadline fires unless the next fall
+    comes before it. Output: ``key, rise_ts, alert_ts``.
     """
     order = [F.col(ts), F.col(tie)]
-    # Previous reading, next reading and run numbers all cluster on (key, bucket) once.
     prev = with_previous(readings, [key], order, bucket, [value], k=1, keep_cluster=True)
-    nxt = with_next_match(prev, [key], order, None, F.lit(True), [ts], out_col="_next", keep_cluster=True)
-    flagged = (nxt.withColumn("_rise", F.coalesce(F.col(value) > F.col(f"prev1_{value}"), F.lit(False)))
-                  .withColumn("_brk", F.coalesce(F.col(value) < F.col(f"prev1_{value}"), F.lit(True)).cast("int")))
-    runs = with_running_totals(flagged, [key], order, None, {"run_id": F.col("_brk")})
-    runs = runs.select(key, ts, tie, "_rise", F.col(f"_next.{ts}").alias("_next_ts"), "run_id")
-
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_key, out_rise, out_alert = [], [], []
-        for a, b in run_slices(pdf, [key], "run_id", [ts, tie]):
-            t = pdf[ts].to_numpy()[a:b].astype(np.float64)
-            rises = np.flatnonzero(pdf["_rise"].to_numpy()[a:b])
-            end_t = pdf["_next_ts"].to_numpy()[b - 1]
-            k = pdf[key].to_numpy(dtype=object)[a]
-            r = 0
-            while r < len(rises):
-                start = t[rises[r]]
-                deadline = start + hold_s
-                j = int(np.searchsorted(t, deadline, side="left"))
-                if j < len(t):
-                    out_key.append(k); out_rise.append(start); out_alert.append(deadline)
-                    r = int(np.searchsorted(rises, j, side="left"))
-                    continue
-                if pd.isna(end_t) or deadline <= float(end_t):
-                    out_key.append(k); out_rise.append(start); out_alert.append(deadline)
-                break
-        return pd.DataFrame({key: object_column(out_key), "rise_ts": np.asarray(out_rise, dtype=np.int64),
-                             "alert_ts": np.asarray(out_alert, dtype=np.int64)})
-
-    key_type = readings.schema[key].dataType.simpleString()
-    return apply_per_run(runs, [key], "run_id", per_run, f"{key} {key_type}, rise_ts long, alert_ts long",
-                         order=[ts, tie])
+    moved = prev.withColumns({"_rises": F.coalesce(F.col(value) > F.col(f"prev1_{value}"), F.lit(False)),
+                              "_falls": F.coalesce(F.col(value) < F.col(f"prev1_{value}"), F.lit(False))})
+    until = with_next_match(moved, [key], order, None, F.col("_falls"), [ts], out_col="_fall")
+    marked = until.select(key, ts, tie, F.col(f"_fall.{ts}").alias("_fall_ts"), "_rises", "_falls")
+    rises = accept_offers(marked, [key], ts, tie, "_rises", "_falls", 1, int(hold_s)).where("accepted")
+    alert = F.col(ts) + F.lit(int(hold_s))
+    return rises.where(F.col("_fall_ts").isNull() | (F.col("_fall_ts") >= alert)).select(key, F.col(ts).alias("rise_ts"), alert.alias("alert_ts"))

@@ -1,132 +1,182 @@
-"""Sequential per-key rules that are cut into independent runs first.
-
-Some rules carry state from row to row in a way no window expression can
-state: a click quota whose expiry depends on the last *accepted* click, a
-failure period opened by whichever failure came first, a rising-temperature
-timer. Their state resets at known points (a long enough gap, a success, a
-fall), so each key's rows are cut there into runs with ``with_previous`` and
-``with_running_totals`` (both parallel for hot keys), and each run is handled
-by ``apply_per_run``, one streaming ``mapInPandas`` pass over sorted
-partitions. Inside a run the code jumps between block starts with
-``numpy.searchsorted`` instead of stepping row by row.
+"""Rules that carry state from row to row, run in parallel over pieces of one key's rows.
+
+The rule: a key accepts up to ``quota`` offers. The count ends ``expiry_s`` seconds after the last accepted
+offer, or at once when a row clears it. That is a click quota, a period opened by a failed login (a quota of one
+that a success clears), and a timer started by a rise (cleared by a fall).
+
+State that depends on the last *accepted* row can't be stated as a window expression, and a busy key has no point at
+which it surely resets. So each key's rows are cut into pieces of an hour, and the pieces are chained like a parallel scan:
+
+1. Each piece is summed up as "state in, state out". Only states whose last accepted offer lies less than ``expiry_s``
+   before the piece matter, so there are few, and their ways through the piece soon meet.
+2. The summaries of a key, a few numbers each, are gone through in order, which gives every piece its state.
+3. Each piece is done with the state that it starts with.
+
+One key's work spreads over as many tasks as it has hours with rows; a task holds one piece at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import with_previous, with_running_totals
+PIECE_S = 3600
 
 
-def number_runs(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column],
-    bucket: Column,
-    breaks_before: Callable[[DataFrame], Column],
-    prev_cols: Sequence[str],
-    run_col: str = "run_id",
-) -> DataFrame:
-    """Number runs per key: a new run starts at rows where ``breaks_before`` is true.
+def blocks(t: np.ndarray, quota: int, expiry: int, count: int = 0, last: int = 0) -> Iterator[tuple[int, int, int, int, int]]:
+    """Goes through offers without a clearing row or a long gap between them, ``count`` of them accepted before, at ``last`` the latest.
 
-    ``breaks_before`` receives the frame with ``prev1_<c>`` columns for each
-    of ``prev_cols`` (null on a key's first row) and returns a boolean column.
+    Yields per block its first offer, the ends of those accepted and refused, the number accepted so far and the time of the latest.
     """
-    with_prev = with_previous(df, keys, order_by, bucket, prev_cols, k=1, keep_cluster=True)
-    flagged = with_prev.withColumn("_brk", F.coalesce(breaks_before(with_prev), F.lit(True)).cast("int"))
-    # Same keys and buckets: the running totals reuse the clustering of the previous step.
-    numbered = with_running_totals(flagged, keys, order_by, None, {run_col: F.col("_brk")})
-    return numbered.drop("_brk", "running_count", "_k", "_bkt", *[f"prev1_{c}" for c in prev_cols])
+    i = 0
+    while i < len(t):
+        end = min(i + quota - count, len(t))
+        count += end - i
+        last = int(t[end - 1]) if end > i else last
+        refused = max(int(np.searchsorted(t, last + expiry)), end) if count == quota else end
+        yield i, end, refused, count, last
+        i, count = refused, 0
 
 
-def quota_in_run(t: np.ndarray, quota: int, expiry: float) -> tuple[np.ndarray, np.ndarray]:
-    """Quota rule on one run (time-sorted, fresh state at the first row).
+def ways_through(t: np.ndarray, quota: int, expiry: int, states: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """What each of ``states`` (count, last) becomes: the same two and the first offer of the last block, -1 if it was open before.
 
-    Accept ``quota`` rows, then drop until a row at least ``expiry`` after the
-    last accepted one, which starts a fresh block. Returns (passed, prior_count).
-    """
-    n = len(t)
-    passed = np.zeros(n, dtype=bool)
-    prior = np.zeros(n, dtype=np.int32)
-    i = 0
-    while i < n:
-        end = min(i + quota, n)
-        passed[i:end] = True
-        prior[i:end] = np.arange(end - i, dtype=np.int32)
-        if end == n:
-            break
-        nxt = max(int(np.searchsorted(t, t[end - 1] + expiry, side="left")), end)
-        prior[end:nxt] = quota
-        i = nxt
-    return passed, prior
-
-
-def periods_in_run(t: np.ndarray, length: float) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy periods over one time-sorted run: each opens at the first row not
-    inside the previous period and covers ``[start, start + length)``.
-    Returns (start index, row count) per period."""
-    starts, counts = [], []
-    i, n = 0, len(t)
-    while i < n:
-        j = int(np.searchsorted(t, t[i] + length, side="left"))
-        starts.append(i)
-        counts.append(j - i)
-        i = j
-    return np.asarray(starts, dtype=np.int64), np.asarray(counts, dtype=np.int64)
-
-
-def apply_per_run(df: DataFrame, keys: Sequence[str], run_col: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: str, order: Sequence[str], runs_per_chunk: int = 64,
-                  num_partitions: int | None = None) -> DataFrame:
-    """Run ``fn`` over whole runs, streaming each partition through Python once.
-
-    Rows are clustered by (keys, chunk of ``runs_per_chunk`` runs), so a hot
-    key's runs spread over partitions, and sorted by (keys, run, order)
-    inside each partition. ``mapInPandas`` then feeds Arrow batches; a run cut
-    by a batch boundary is carried into the next batch, so ``fn`` always sees
-    complete runs (several per call; split them with ``run_slices``). Memory
-    per task is one batch plus the longest run.
+    Ways that come to the same block go on together.
     """
-    chunk = F.floor(F.col(run_col) / F.lit(runs_per_chunk))
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [*keys, run_col]
-    staged = df.repartition(parts, *keys, chunk).sortWithinPartitions(*group_cols, *order)
+    known: dict[int, tuple[int, int, int]] = {}
+    out = {}
+    for state in states:
+        way, after = [], (0, 0, -1)
+        for i, _, _, count, last in blocks(t, quota, expiry, *state):
+            started = i or not state[0]
+            if started and i in known:
+                after = known[i]
+                break
+            way += [i] if started else []
+            after = count, last, i if started else -1
+        known.update(dict.fromkeys(way, after))
+        out[state] = after
+    return out
 
-    def per_partition(batches):
-        carry = None
+
+class _Pieces:
+    """Offers of many pieces, each cut into stretches where the count surely starts anew: after a clearing row or a long enough gap."""
+
+    def __init__(self, pdf: pd.DataFrame, groups: list[str], ts: str, tie: str, offers: str, clears: str, expiry: int):
+        piece = pdf.groupby(groups, sort=False, dropna=False).ngroup().to_numpy()
+        self.rows = np.flatnonzero(pdf[offers].to_numpy(bool))
+        cleared = np.flatnonzero(pdf[clears].to_numpy(bool))
+        self.t, self.tie, self.piece = pdf[ts].to_numpy()[self.rows], pdf[tie].to_numpy()[self.rows], piece[self.rows]
+        before = np.searchsorted(cleared, self.rows)
+        anew = (np.diff(before) > 0) | (np.diff(self.piece) > 0) | (np.diff(self.t) >= expiry)
+        self.starts = np.flatnonzero(np.r_[True, anew]) if len(self.rows) else np.empty(0, np.int64)
+        self.ends = np.r_[self.starts[1:], len(self.rows)] if len(self.rows) else self.starts
+        # Of each piece with offers: its first row, its first and last stretch, and whether a clearing row lies before or behind all offers.
+        of = self.piece[self.starts]
+        self.first = np.flatnonzero(np.r_[True, np.diff(of) > 0]) if len(of) else of
+        self.last = np.r_[self.first[1:], len(of)] - 1 if len(of) else of
+        begins = np.searchsorted(piece, of[self.first])
+        ends = np.searchsorted(piece, of[self.first], side="right")
+        self.row = begins
+        self.cleared_first = before[self.starts[self.first]] > np.searchsorted(cleared, begins)
+        self.cleared_last = np.searchsorted(cleared, ends) > before[self.ends[self.last] - 1]
+
+
+def _whole_groups(staged: DataFrame, groups: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``fn`` over partitions sorted by ``groups``, many whole groups at a time; a group cut by a batch is held until it is whole."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
+            pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            if not len(pdf):
                 continue
-            ids = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
-            last_start = int(np.flatnonzero(ids != ids[-1])[-1]) + 1 if (ids != ids[-1]).any() else 0
-            carry = pdf.iloc[last_start:].reset_index(drop=True)
-            if last_start > 0:
-                yield fn(pdf.iloc[:last_start].reset_index(drop=True))
-        if carry is not None and len(carry):
-            yield fn(carry)
-
-    return staged.mapInPandas(per_partition, schema)
-
-
-def run_slices(pdf: pd.DataFrame, keys: Sequence[str], run_col: str, order: Sequence[str]):
-    """Sort a frame of whole runs and yield ``(start, stop)`` row ranges, one per (keys, run)."""
-    pdf.sort_values([*keys, run_col, *order], kind="mergesort", inplace=True, ignore_index=True)
-    ids = pdf.groupby([*keys, run_col], sort=False, dropna=False).ngroup().to_numpy()
-    cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-    bounds = np.concatenate(([0], cuts, [len(pdf)]))
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        yield int(a), int(b)
-
-
-def object_column(values) -> np.ndarray:
-    """Plain object array for string output columns (no Arrow-backed chunks)."""
-    out = np.empty(len(values), dtype=object)
-    out[:] = list(values)
-    return out
+            ids = pdf.groupby(groups, sort=False, dropna=False).ngroup().to_numpy()
+            start = int(np.searchsorted(ids, ids[-1]))
+            if start:
+                yield fn(pdf.iloc[:start])
+            held = pdf.iloc[start:].reset_index(drop=True)
+        if held is not None:
+            yield fn(held)
+
+    return staged.mapInPandas(run, schema)
+
+
+def accept_offers(rows: DataFrame, keys: Sequence[str], ts: str, tie: str, offers: str, clears: str, quota: int, expiry_s: int) -> DataFrame:
+    """The rows of ``rows`` that offer, each with ``accepted``, ``prior`` (offers accepted before it) and ``first`` (``tie`` of the first
+    offer accepted together with it).
+
+    ``ts`` holds whole seconds, ``tie`` a whole number that orders rows of one second; ``offers`` and ``clears`` are boolean columns.
+    """
+    if expiry_s > PIECE_S:
+        raise ValueError(f"an expiry of up to {PIECE_S} seconds is supported")
+    groups, kept = [*keys, "_piece"], [c for c in rows.columns if c not in (offers, clears)]
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_piece", F.floor(F.col(ts) / PIECE_S))
+    types = {f.name: f.dataType.simpleString() for f in dealt.schema}
+    key_schema = ", ".join(f"{c} {types[c]}" for c in groups)
+
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        """State in, state out, for pieces that a state reaches into or out of; most begin and end quietly."""
+        p, out = _Pieces(pdf, groups, ts, tie, offers, clears, expiry_s), []
+        begin = pdf["_piece"].to_numpy()[p.row] * PIECE_S
+        opens = ~p.cleared_first & (p.t[p.starts[p.first]] < begin + expiry_s)
+        closes = ~p.cleared_last & (p.t[p.ends[p.last] - 1] > begin + PIECE_S - 2 * expiry_s)
+        for k in np.flatnonzero(closes).tolist():
+            a, b, start = int(p.starts[p.last[k]]), int(p.ends[p.last[k]]), int(begin[k])
+            states = [(0, 0)]
+            if opens[k] and p.first[k] == p.last[k]:  # only then does the end depend on the beginning
+                states += [(count, last) for last in range(max(int(p.t[a]) - expiry_s + 1, start - expiry_s), start) for count in range(1, quota + 1)]
+            ways = [[*state, count, last, int(first >= 0), int(p.tie[a + max(first, 0)])]
+                    for state, (count, last, first) in ways_through(p.t[a:b], quota, expiry_s, states).items()]
+            out.append([*(pdf[c].iloc[p.row[k]] for c in groups), ways])
+        # A piece that a state reaches into needs it, whatever becomes of it.
+        out += [[*(pdf[c].iloc[p.row[k]] for c in groups), []] for k in np.flatnonzero(opens & ~closes).tolist()]
+        return pd.DataFrame(out, columns=[*groups, "ways"])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        out, before, state = [], None, (0, 0, 0)
+        for *key, ways in pdf.itertuples(index=False, name=None):
+            if before is None or key[:-1] != before[:-1] or key[-1] != before[-1] + 1:
+                state = (0, 0, 0)
+            elif state[0]:
+                out.append([*key, *state])
+            known = {(int(w[0]), int(w[1])): [int(v) for v in w[2:]] for w in ways}
+            count, last, new, first = known.get(state[:2]) or known.get((0, 0)) or (0, 0, 1, 0)
+            state, before = (count, last, first if new else state[2]), key
+        return pd.DataFrame(out, columns=[*groups, "_count", "_last", "_first"])
+
+    def accept(pdf: pd.DataFrame) -> pd.DataFrame:
+        p = _Pieces(pdf, groups, ts, tie, offers, clears, expiry_s)
+        size = p.ends - p.starts
+        place = np.arange(len(p.t)) - np.repeat(p.starts, size)
+        prior, first = np.minimum(place, quota).astype(np.int32), np.repeat(p.tie[p.starts], size).astype(np.int64)
+        state = pdf["_count"].to_numpy(float)[p.row]
+        open_at = {int(p.first[k]): k for k in np.flatnonzero(~p.cleared_first & (state > 0)).tolist()}
+        for s in np.union1d(np.flatnonzero(size > quota), np.array(list(open_at), np.int64)).tolist():
+            a, b = int(p.starts[s]), int(p.ends[s])
+            count, last, began = 0, 0, 0
+            if s in open_at:
+                count, last, began = (int(pdf[c].iloc[p.row[open_at[s]]]) for c in ("_count", "_last", "_first"))
+                if p.t[a] >= last + expiry_s:
+                    count = 0
+            for i, end, refused, after, _ in blocks(p.t[a:b], quota, expiry_s, count, last):
+                prior[a + i:a + end] = np.arange(after - (end - i), after)
+                prior[a + end:a + refused] = quota
+                first[a + i:a + refused] = p.tie[a + i] if i or not count else began
+        answer = pdf[kept].iloc[p.rows].reset_index(drop=True)
+        return answer.assign(accepted=prior < quota, prior=prior, first=first)
+
+    staged = dealt.repartition(parts, *groups).sortWithinPartitions(*groups, ts, tie)
+    summaries = _whole_groups(staged, groups, sum_up, f"{key_schema}, ways array<array<long>>")
+    by_key = summaries.repartition(parts, *keys).sortWithinPartitions(*groups)
+    states = _whole_groups(by_key, list(keys), chain, f"{key_schema}, _count int, _last long, _first long")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    met = dealt.alias("d").join(states.alias("s"), [F.col("d._piece") == F.col("s._piece"), *same], "left")
+    started = met.select("d.*", "s._count", "s._last", "s._first").repartition(parts, *groups).sortWithinPartitions(*groups, ts, tie)
+    schema = ", ".join(f"{c} {types[c]}" for c in kept) + ", accepted boolean, prior int, first long"
+    return _whole_groups(started, groups, accept, schema)

@@ -6,13 +6,11 @@ own ``seq`` and count as separate clicks everywhere.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_running_totals
-from tidemark.operators.runs import apply_per_run, number_runs, object_column, quota_in_run, run_slices
+from tidemark.operators.runs import accept_offers
 from tidemark.operators.traffic import cap_per_group
 from tidemark.operators.windows import event_time, sliding_window_agg
 from tidemark.sources.tables import read_table
@@ -116,30 +114,10 @@ UNION ALL SELECT seq, '-' AS op, user_id, n - 1 AS cnt FROM n WHERE n > 1
 
 def click_quota(spark: SparkSession, data_dir: str, quota: int = 10, expiry_s: int = 10) -> DataFrame:
     """Pass at most ``quota`` clicks per user while the count is fresh; it expires
-    ``expiry_s`` after the last accepted click.
-
-    A gap of at least ``expiry_s`` between a user's consecutive clicks always
-    resets the count, so runs are cut there and handled independently.
-    """
-    clicks = ad_clicks(spark, data_dir).select("seq", "user_id", "ts_s")
-    order = [F.col("ts_s"), F.col("seq")]
-    runs = number_runs(clicks, ["user_id"], order, hour_bucket(),
-                       lambda d: (F.col("ts_s") - F.col("prev1_ts_s")) >= expiry_s, ["ts_s"])
-
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        passed = np.zeros(len(pdf), dtype=bool)
-        prior = np.zeros(len(pdf), dtype=np.int32)
-        for a, b in run_slices(pdf, ["user_id"], "run_id", ["ts_s", "seq"]):
-            passed[a:b], prior[a:b] = quota_in_run(pdf["ts_s"].to_numpy()[a:b], quota, expiry_s)
-        return pd.DataFrame({
-            "seq": pdf["seq"].to_numpy(),
-            "user_id": pdf["user_id"].to_numpy(),
-            "route": object_column(np.where(passed, "pass", "drop")),
-            "prior_count": prior,
-        })
-
-    return apply_per_run(runs, ["user_id"], "run_id", per_run,
-                         "seq long, user_id long, route string, prior_count int", order=["ts_s", "seq"])
+    ``expiry_s`` after the last accepted click."""
+    clicks = ad_clicks(spark, data_dir).select("seq", "user_id", "ts_s", F.lit(True).alias("_offers"), F.lit(False).alias("_clears"))
+    routed = accept_offers(clicks, ["user_id"], "ts_s", "seq", "_offers", "_clears", quota, expiry_s)
+    return routed.select("seq", "user_id", F.when(F.col("accepted"), "pass").otherwise("drop").alias("route"), F.col("prior").alias("prior_count"))
 
 
 def province_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:

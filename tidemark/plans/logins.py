@@ -6,13 +6,11 @@ arrival); re-sent events are separate events.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import with_next_match, with_previous, with_running_totals
-from tidemark.operators.runs import apply_per_run, periods_in_run, run_slices
+from tidemark.operators.ordered import with_next_match, with_previous
+from tidemark.operators.runs import accept_offers
 from tidemark.sources.tables import read_table
 
 
@@ -74,45 +72,19 @@ WHERE event_type = 'fail' AND t1 = 'fail' AND ts_s - ts1 <= 2
 def login_fail_burst(spark: SparkSession, data_dir: str, period_s: int = 5, min_failures: int = 3) -> DataFrame:
     """5-second periods opened by a failure that collect at least 3 failures without a success.
 
-    No period survives a success or a gap of ``period_s`` between adjacent
-    events, so each user's failures are cut there into runs. Inside a run the
-    periods follow greedily (the first failure at or after a period's end
-    opens the next). The last period of a run is cancelled when the event
-    ending the run is a success inside that period.
+    A period is a quota of one: its first failure is accepted, and those within ``period_s`` are refused. It is
+    cancelled if the user's next success comes within it.
     """
     events = login_events(spark, data_dir).select("user_id", "event_type", "ts_s", "seq")
-    order, bucket = event_order(), hour_bucket()
-    # Previous event, next event and run numbers all cluster on (user, hour) once.
-    prev = with_previous(events, ["user_id"], order, bucket, ["event_type", "ts_s"], k=1, keep_cluster=True)
-    both = with_next_match(prev, ["user_id"], order, None, F.lit(True), ["event_type", "ts_s"], out_col="_next",
-                           keep_cluster=True)
-    fails = both.where(F.col("event_type") == "fail")
-    brk = (F.col("prev1_event_type").isNull() | (F.col("prev1_event_type") != "fail")
-           | ((F.col("ts_s") - F.col("prev1_ts_s")) >= period_s))
-    runs = with_running_totals(fails.withColumn("_brk", brk.cast("int")), ["user_id"], order, None,
-                               {"run_id": F.col("_brk")})
-    runs = runs.select("user_id", "ts_s", "seq", "run_id",
-                       F.col("_next.event_type").alias("_next_type"), F.col("_next.ts_s").alias("_next_ts"))
-
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        users, starts_out, counts_out = [], [], []
-        for a, b in run_slices(pdf, ["user_id"], "run_id", ["ts_s", "seq"]):
-            t = pdf["ts_s"].to_numpy()[a:b]
-            starts, counts = periods_in_run(t, period_s)
-            keep = counts >= min_failures
-            last_start = t[starts[-1]]
-            nxt_type, nxt_ts = pdf["_next_type"].iloc[b - 1], pdf["_next_ts"].iloc[b - 1]
-            if nxt_type == "success" and nxt_ts < last_start + period_s:
-                keep[-1] = False
-            users.extend([pdf["user_id"].iloc[a]] * int(keep.sum()))
-            starts_out.extend(t[starts[keep]].tolist())
-            counts_out.extend(counts[keep].tolist())
-        return pd.DataFrame({"user_id": np.asarray(users, dtype=np.int64),
-                             "period_start": np.asarray(starts_out, dtype=np.int64),
-                             "failures": np.asarray(counts_out, dtype=np.int32)})
-
-    return apply_per_run(runs, ["user_id"], "run_id", per_run, "user_id long, period_start long, failures int",
-                         order=["ts_s", "seq"])
+    succeeds = F.coalesce(F.col("event_type") == "success", F.lit(False))
+    until = with_next_match(events, ["user_id"], event_order(), hour_bucket(), succeeds, ["ts_s"], out_col="_success")
+    marked = until.select("user_id", "ts_s", "seq", F.col("_success.ts_s").alias("_success_ts"),
+                          F.coalesce(F.col("event_type") == "fail", F.lit(False)).alias("_offers"), succeeds.alias("_clears"))
+    failures = accept_offers(marked, ["user_id"], "ts_s", "seq", "_offers", "_clears", 1, period_s)
+    periods = failures.groupBy("user_id", "first").agg(F.min("ts_s").alias("period_start"), F.count("*").cast("int").alias("failures"),
+                                                       F.min("_success_ts").alias("_success_ts"))
+    whole = F.col("_success_ts").isNull() | (F.col("_success_ts") >= F.col("period_start") + period_s)
+    return periods.where((F.col("failures") >= min_failures) & whole).select("user_id", "period_start", "failures")
 
 
 def user_parity_partition(spark: SparkSession, data_dir: str) -> DataFrame:
