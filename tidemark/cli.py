@@ -33,6 +33,7 @@ from tidemark.plans import behavior, clicks, corpus, customers, logins, marketin
 from tidemark.session import get_session
 from tidemark.streaming.closing import start_closing
 from tidemark.streaming.forms import CLOSING_FORMS
+from tidemark.streaming.merging import latest_profiles, profile_histories, start_merging
 
 PLAN_MODULES = (behavior, clicks, marketing, sensors, weblog, logins, orders, customers, oil, corpus)
 
@@ -78,11 +79,14 @@ def _live_parsers() -> dict:
 # folders of their status, so typed rows and rejects are separate outputs.
 LIVE_PARSERS = _live_parsers()
 
+# Keyed customer tables that live batches are merged into.
+MERGED_TABLES = {"customer_profile_upsert": latest_profiles, "customer_history": profile_histories}
+
 # Jobs with a live (streaming) form.
 LIVE_JOBS = ("hot_items", "click_blacklist", "click_quota", "order_timeout",
              "temperature_jump_alert", "temperature_rise_alert", "mean_deviation_alert", "login_fail_pairs",
              "login_fail_consecutive", "login_fail_burst", "order_events_exactly_once", "message_time_archive",
-             "customer_topic_forward", *LIVE_PARSERS, *CLOSING_FORMS)
+             "customer_topic_forward", *LIVE_PARSERS, *CLOSING_FORMS, *MERGED_TABLES)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -223,6 +227,9 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
             "seq", "order_id", "event_type", "tx_id", "ts_s")
         return start_exactly_once_delivery(events, target, checkpoint, "seq", available_now=available_now)
     msgs = read_feed_stream(spark, data_dir, "customer_msgs")
+    if job in MERGED_TABLES:
+        profiles = customers.profile_messages(customers.parse_customer_messages(msgs))
+        return start_merging(profiles, target, checkpoint, "cust_id", MERGED_TABLES[job], available_now=available_now)
     if job == "message_time_archive":
         return start_text_archive(msgs, target, checkpoint, "payload", "msg_ts", available_now=available_now)
     if job == "customer_topic_forward":

@@ -56,17 +56,19 @@ def best_substring_rule(
     (smallest wins); ``keep`` names rule columns to return. Facts without a
     rule are dropped.
 
-    Each fact emits its distinct substrings of the lengths that rule keys have
-    and joins the rules on equality, so no fact meets a rule it does not
-    contain, whatever the number of rules. An empty rule key occurs in every text.
+    A rule is looked up by its key's beginning, cut to the largest power of two that fits. So
+    a fact emits its distinct substrings of a few lengths only, whatever the number of rules, and the
+    keys that begin like one of them are compared in full. An empty rule key occurs in every text.
     """
-    lengths = rules.agg(F.collect_set(F.length(rule_key))).scalar()
+    begins = F.when(F.length(rule_key) > 0, F.floor(F.pow(F.lit(2), F.floor(F.log2(F.length(rule_key)))))).otherwise(F.lit(0)).cast("int")
+    keyed = rules.withColumn("_begin", F.substring(F.col(rule_key), F.lit(1), begins))
+    lengths = keyed.agg(F.collect_set(F.length("_begin"))).scalar()
     sized = facts.select(fact_id, fact_time, text_col, lengths.alias("_lengths"))
     sized = sized.select(fact_id, fact_time, text_col, F.explode("_lengths").alias("_n"))
     starts = F.sequence(F.lit(1), F.greatest(F.length(text_col) - F.col("_n") + 1, F.lit(1)))
     pieces = F.transform(starts, lambda i: F.substring(F.col(text_col), i, F.col("_n")))
-    exploded = sized.select(fact_id, fact_time, F.explode(F.array_distinct(pieces)).alias("_piece"))
-    matched = exploded.join(rules, F.col("_piece") == F.col(rule_key)).where(in_effect(F.col(fact_time)))
+    exploded = sized.select(fact_id, fact_time, text_col, F.explode(F.array_distinct(pieces)).alias("_piece"))
+    matched = exploded.join(keyed, F.col("_piece") == F.col("_begin")).where(F.contains(F.col(text_col), F.col(rule_key)) & in_effect(F.col(fact_time)))
     best = F.min(F.struct(*[c.alias(f"_r{i}") for i, c in enumerate(rank_cols)], *[F.col(k) for k in keep]))
     picked = matched.groupBy(fact_id).agg(best.alias("_best"))
     return picked.select(fact_id, *[F.col("_best")[k].alias(k) for k in keep])

@@ -7,7 +7,7 @@ run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import traffic
@@ -347,3 +347,26 @@ w AS (SELECT *, max(ts_s) OVER (ORDER BY a RANGE BETWEEN UNBOUNDED PRECEDING AND
 SELECT make_timestamp((ts_s - ts_s % 3600 + 3600) * 1000000) AS window_end, count(*) AS rows
 FROM w WHERE wm IS NULL OR ts_s - ts_s % 3600 + 3600 > wm GROUP BY 1
 """
+
+
+def visitor_retention(spark: SparkSession, data_dir: str, offset_s: int = 8 * 3600) -> DataFrame:
+    """Of the visitors first seen on a local day (UTC+8), how many view a page again on each later day, and their share.
+
+    Each visitor's days meet in one small set, so the page views are shuffled once, at most one per visitor, day and task.
+    """
+    views = read_table(spark, data_dir, "user_behavior").where(F.col("behavior") == "pv")
+    days = views.groupBy("user_id").agg(F.collect_set(F.floor((F.col("ts_s") + offset_s) / 86400).cast("int")).alias("days"))
+    visits = days.select(F.array_min("days").alias("_first"), F.explode("days").alias("_day"))
+    counts = visits.groupBy("_first", (F.col("_day") - F.col("_first")).alias("days_later")).agg(F.count("*").alias("visitors"))
+    cohort = Window.partitionBy("_first").orderBy("days_later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(F.date_from_unix_date("_first").alias("first_day"), "days_later", "visitors",
+                         (F.col("visitors") / F.first("visitors").over(cohort)).alias("share"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts_s + 28800) AT TIME ZONE 'UTC' AS DATE) AS day FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day FROM d),
+c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS visitors FROM f GROUP BY ALL)
+SELECT c.first_day, c.days_later, c.visitors, c.visitors / z.visitors AS share
+FROM c JOIN c z ON z.first_day = c.first_day AND z.days_later = 0
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_running_totals
+from tidemark.operators.ranking import top_n
 from tidemark.operators.runs import accept_offers
 from tidemark.operators.traffic import cap_per_group
 from tidemark.operators.windows import event_time, sliding_window_agg
@@ -57,9 +58,15 @@ FROM n
 """
 
 
+def passed_clicks(spark: SparkSession, data_dir: str, cap: int = 100, offset_s: int = 8 * 3600) -> DataFrame:
+    """The clicks that ``click_blacklist`` lets pass."""
+    clicks = ad_clicks(spark, data_dir).withColumn("day", local_day("ts_s", offset_s))
+    return top_n(clicks, ["user_id", "ad_id", "day"], [F.col("ts_s"), F.col("seq")], cap)
+
+
 def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped clicks per province in 1-hour windows sliding every 5 seconds."""
-    passed = blacklist_routes(ad_clicks(spark, data_dir)).where(F.col("route") == "pass")
+    passed = passed_clicks(spark, data_dir)
     counts = sliding_window_agg(passed.withColumn("event_time", event_time("ts_s")), "event_time",
                                 3600, 5, ["province"])
     return counts.select("window_end", "province", "cnt")

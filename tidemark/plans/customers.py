@@ -11,12 +11,15 @@ from tidemark.operators.enrich import (
     validity_ranges,
 )
 from tidemark.operators.late import running_max
+from tidemark.operators.ordered import with_next_match, with_previous, with_running_totals
 from tidemark.sinks.files import rolling_parts
 from tidemark.sources.snapshots import read_rules_file, rule_map_snapshots
 from tidemark.sources.tables import read_table
 from tidemark.streaming.runners import table_snapshot
 
 FIELDS = ("custId", "custInfo", "custPhone")
+# Offsets in one bucket of a customer's messages.
+MESSAGES = 1 << 16
 
 
 # Up to and including the next number outside strings; the number is the second group.
@@ -112,6 +115,42 @@ SELECT cust_id, cust_info, cust_phone, msg_offset FROM v WHERE k = 1
 """
 
 
+def profile_versions(messages: DataFrame) -> DataFrame:
+    """Versions of each customer's profile in ``messages`` (cust_id, msg_offset, msg_ts, cust_info, cust_phone), in order of ``msg_offset``.
+
+    A message starts a version if its profile differs from the one before it. Only those messages are numbered
+    and get the time of the next one. ``msg_offset`` is that of the version's first message.
+    """
+    order, profile = [F.col("msg_offset")], ["cust_info", "cust_phone"]
+    seen = with_previous(messages, ["cust_id"], order, F.floor(F.col("msg_offset") / MESSAGES), ["msg_offset", *profile], k=1, keep_cluster=True)
+    same = F.col("prev1_msg_offset").isNotNull()
+    for c in profile:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev1_{c}"))
+    numbered = with_running_totals(seen.where(~same), ["cust_id"], order, None, count_col="version", keep_cluster=True)
+    ended = with_next_match(numbered, ["cust_id"], order, None, F.lit(True), ["msg_ts"], out_col="_next")
+    return ended.select("cust_id", F.col("version").cast("int").alias("version"), *profile, F.col("msg_ts").alias("valid_from"),
+                        F.col("_next.msg_ts").alias("valid_to"), "msg_offset")
+
+
+def profile_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages that name their customer, from parsed ones."""
+    return messages.where((F.col("status") == "ok") & F.col("cust_id").isNotNull()).select("cust_id", "msg_offset", "msg_ts", "cust_info", "cust_phone")
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's profile with the period in which it was current."""
+    return profile_versions(profile_messages(customer_messages(spark, data_dir))).drop("msg_offset")
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH v AS (SELECT *, lag(msg_offset) OVER w AS o1, lag(cust_info) OVER w AS i1, lag(cust_phone) OVER w AS p1
+           FROM {VALID_SQL} WHERE cust_id IS NOT NULL WINDOW w AS (PARTITION BY cust_id ORDER BY msg_offset)),
+c AS (SELECT * FROM v WHERE o1 IS NULL OR cust_info IS DISTINCT FROM i1 OR cust_phone IS DISTINCT FROM p1)
+SELECT cust_id, CAST(row_number() OVER w AS INTEGER) AS version, cust_info, cust_phone, msg_ts AS valid_from, lead(msg_ts) OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY cust_id ORDER BY msg_offset)
+"""
+
+
 def customer_count_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer message counts as JSON documents keyed by customer id."""
     recs = valid_records(spark, data_dir).where(F.col("cust_id").isNotNull())

@@ -71,9 +71,9 @@ def order_funnel(spark: SparkSession, data_dir: str, limit_s: int = 10) -> DataF
     events = order_events(spark, data_dir).select("order_id", "event_type", "ts_s", "seq")
     order, bucket = event_order(), hour_bucket()
     with_pay = with_next_match(events, ["order_id"], order, bucket, F.col("event_type") == "pay",
-                               ["ts_s"], out_col="next_pay")
+                               ["ts_s"], out_col="next_pay", keep_cluster=True)
     staged = with_pay.withColumn("_pay_ts", F.col("next_pay.ts_s")).drop("next_pay")
-    with_mod = with_next_match(staged, ["order_id"], order, bucket, F.col("event_type") == "modify",
+    with_mod = with_next_match(staged, ["order_id"], order, None, F.col("event_type") == "modify",
                                ["ts_s", "_pay_ts"], out_col="next_mod")
     creates = with_mod.where(F.col("event_type") == "create")
     m_ok = F.coalesce((F.col("next_mod.ts_s") - F.col("ts_s")) < limit_s, F.lit(False))
@@ -319,3 +319,16 @@ SELECT pay_channel, make_timestamp((pay_ts - pay_ts % 3600) * 1000000) AS pay_ho
        count(*) FILTER (WHERE d <= 8) / count(*) AS on_time
 FROM j GROUP BY 1, 2
 """
+
+
+def receipt_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentiles of the delay of receipts after the first payment, per channel and day of payment.
+
+    Each group is a quantile summary of fixed size that merges across tasks; ranks are off by at most ``1 / accuracy`` of the group.
+    """
+    first_pay = payments(spark, data_dir).groupBy("tx_id").agg(F.min("ts_s").alias("pay_ts"))
+    joined = receipts(spark, data_dir).select("tx_id", "pay_channel", "ts_s").join(first_pay, "tx_id")
+    day = F.date_from_unix_date(F.floor(F.col("pay_ts") / 86400).cast("int"))
+    stats = joined.groupBy("pay_channel", day.alias("pay_day")).agg(
+        F.count("*").alias("receipts"), F.percentile_approx(F.col("ts_s") - F.col("pay_ts"), [0.5, 0.95, 0.99], accuracy).alias("_p"))
+    return stats.select("pay_channel", "pay_day", "receipts", *[F.get("_p", i).alias(c) for i, c in enumerate(("p50", "p95", "p99"))])

@@ -235,10 +235,10 @@ FROM {READINGS_SQL} WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_s, line_no R
 
 def sensor_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling reduce per sensor: time advances one second per reading, value is the reading + 10."""
-    readings = sensor_readings(spark, data_dir)
-    numbered = with_running_totals(readings, ["sensor_id"], reading_order(), hour_bucket(), count_col="n")
-    firsts = readings.groupBy("sensor_id").agg(F.min("ts_s").alias("first_ts"))
-    out = numbered.join(firsts, "sensor_id")
+    prev = with_previous(sensor_readings(spark, data_dir), ["sensor_id"], reading_order(), hour_bucket(), ["line_no"], k=1, keep_cluster=True)
+    # Only the sensor's first reading adds to this total, so it stays at that reading's time.
+    started = F.when(F.col("prev1_line_no").isNull(), F.col("ts_s")).otherwise(F.lit(0))
+    out = with_running_totals(prev, ["sensor_id"], reading_order(), None, {"first_ts": started}, count_col="n")
     first = F.col("n") == 1
     return out.select("line_no", "sensor_id", "n",
                       F.when(first, F.col("ts_s")).otherwise(F.col("first_ts") + F.col("n") - 1).alias("out_ts"),
