@@ -192,21 +192,24 @@ def _bucket_rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, text) of the documents in ``wanted`` (node, _id). A bitmap of their ids keeps most other texts from being moved."""
+    """(_id, text) of the documents in ``wanted`` (node, _id) and few others, picked out by a bitmap of ids where they are."""
     bitmap = bitmap_of(wanted.select(F.xxhash64("_id")), wanted.count())
     may_be_wanted = F.pandas_udf(lambda h: pd.Series(bitmap_has(bitmap, h.to_numpy().view(_U))), "boolean")
     ids = docs.select(F.col("doc_id").cast("long").alias("_id"), "text").where(F.col("_id").isNotNull())
-    return ids.where(may_be_wanted(F.xxhash64("_id"))).join(wanted, "_id").select("node", "text")
+    return ids.where(may_be_wanted(F.xxhash64("_id")))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole texts are similar. A hub with many partners is sent to several tasks."""
+def _verify(pairs: DataFrame, wanted: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole texts are similar. A hub with many partners is sent to several tasks.
+
+    ``wanted`` (node, _id) names a document for each node, ``texts`` (_id, text) has their texts.
+    """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / _SHARE).cast("int").alias("shares"))
     hubs = shares.select("a", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("a").alias("node"))
     others = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"), F.col("b").alias("node"))
     # Written out, so that Spark knows how small it is and need not move all texts for a few pairs.
-    sent = materialised(hubs.unionAll(others))
-    dealt = (sent.join(texts, "node").select("a", "share", "node", "text").repartition("a", "share")
+    sent = materialised(hubs.unionAll(others).join(wanted, "node"))
+    dealt = (sent.join(texts, "_id").select("a", "share", "node", "text").repartition("a", "share")
                   .sortWithinPartitions("a", "share", F.col("node") != F.col("a")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +280,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
     wanted = compared.select(F.explode(F.array("a", "b")).alias("node")).unionAll(members.select("node")).distinct()
     wanted = materialised(wanted.join(names, "node").withColumnRenamed("doc_id", "_id"))
     texts = materialised(_texts_of(docs, wanted))
-    links = materialised(_verify(compared, texts, words, percent))
+    traits = materialised(traits.join(wanted, "node", "left_semi"))
+    links = materialised(_verify(compared, wanted, texts, words, percent))
     large = not members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET).isEmpty()
     for turn in range(star_turns + 1 if large else 1):
         components = connected_components(links)
@@ -285,7 +289,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
         open_pairs = _open_pairs(members, traits, components, percent, turn, turn == star_turns or not large)
         more = materialised(open_pairs.join(done, ["a", "b"], "left_anti"))
         compared = compared.unionAll(more)
-        links = links.unionAll(materialised(_verify(more, texts, words, percent)))
+        links = links.unionAll(materialised(_verify(more, wanted, texts, words, percent)))
     components = connected_components(links)
     named = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
