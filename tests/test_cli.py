@@ -39,6 +39,7 @@ def test_live_forward_resumes_without_duplicates(spark, scratch_dir):
     want = customers.customer_topic_forward(spark, data_dir)
     assert got.count() == want.count()
     assert got.select("value").exceptAll(want.select("value")).count() == 0
+    assert got.select("msg_offset", "key", "value").exceptAll(want).count() == 0
 
 
 def test_live_archive_writes_minute_folders(spark, scratch_dir):

@@ -217,6 +217,13 @@ def test_async_lookup_drops_timeouts_and_keeps_the_rest(spark):
     assert all(r["v"] == f"v{r['id']}" for r in got)
 
 
+def test_async_lookup_fails_when_no_call_returns(spark):
+    keys = spark.range(0, 60, numPartitions=1).withColumn("k", F.col("id").cast("string"))
+    stuck = async_lookup(keys, "k", lambda: lambda k: time.sleep(10_000), "v", T.StringType(), max_in_flight=2, timeout_s=0.2, stalled_s=0.5)
+    with pytest.raises(Exception, match="have not returned"):
+        stuck.collect()
+
+
 def test_live_order_timeouts_match_the_batch_job(spark, scratch_dir):
     from tidemark.plans import orders
     from tidemark.streaming.sequences import order_timeouts

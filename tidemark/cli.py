@@ -234,7 +234,7 @@ def start_stream(spark: SparkSession, job: str, data_dir: str, out_dir: str, ava
         return start_text_archive(msgs, target, checkpoint, "payload", "msg_ts", available_now=available_now)
     if job == "customer_topic_forward":
         valid = customers.parse_customer_messages(msgs).where(F.col("status") == "ok")
-        records = valid.select(F.col("cust_id").alias("key"), F.col("payload").alias("value"))
+        records = valid.select("msg_offset", F.col("cust_id").alias("key"), F.col("payload").alias("value"))
         return start_topic_forward(records, target, checkpoint, available_now=available_now)
     raise ValueError(f"{job} has no live form; live jobs: {', '.join(LIVE_JOBS)}")
 

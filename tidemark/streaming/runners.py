@@ -60,8 +60,8 @@ def start_window_counts(stream: DataFrame, keys: Sequence[str], ts: str, size: s
 
 
 def start_topic_forward(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False):
-    """Forward ``key, value`` records to an output folder of JSON lines, exactly once per source record."""
-    writer = (stream.select("key", "value").writeStream.format("json").outputMode("append")
+    """Forward records (``key``, ``value`` and where they come from) to an output folder of JSON lines, exactly once per source record."""
+    writer = (stream.writeStream.format("json").outputMode("append")
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(path)
