@@ -111,6 +111,14 @@ def _all_keys(members: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
     return search, found
 
 
+def _packed(search: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Both kinds of keys in 55 bits each, with a lowest bit that is set in those to be found only.
+
+    Short rows matter, as the keys are most of what is shuffled. Keys that are equal by chance only cost a comparison.
+    """
+    return np.concatenate([search >> _U(9) << _U(1), found >> _U(9) << _U(1) | _U(1)]).view(np.int64)
+
+
 def _node(members: np.ndarray) -> int:
     return int(np.sum(mix(members ^ _U(0xD6E8FEB86659FD93)), dtype=_U).astype(np.int64)) if len(members) else 0
 
@@ -131,31 +139,31 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 part = batch.slice(start, _TEXTS)
                 sets = shingle_sets(part.column("text").to_pylist(), words)
                 nodes = [_node(s) for s in sets]
-                search, found = [], []
+                keys = []
                 for node, members in zip(nodes, sets):
                     a, b = (none, none) if node in seen or not len(members) else _all_keys(members, percent)
                     seen.add(node)
-                    search.append(a.view(np.int64))
-                    found.append(b.view(np.int64))
+                    keys.append(_packed(a, b))
                 parity = np.stack([_parity(s) for s in sets])
                 bits = pa.StructArray.from_arrays([pa.array(c) for c in np.ascontiguousarray(parity.T)], [f"p{i}" for i in range(parity.shape[1])])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), bits,
-                     pa.array(search, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "node", "parity", "search", "found"])
+                     pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "node", "parity", "keys"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, f"doc_id long, n_shingles long, node long, parity {_PARITY_TYPE}, search array<long>, found array<long>")
+        run, f"doc_id long, n_shingles long, node long, parity {_PARITY_TYPE}, keys array<long>")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams (key, rest, node) sorted in that order, and yields the nodes that share a key someone searches by.
+    """Streams (node, key) sorted by packed key and node, and yields the nodes that share a key someone searches by.
 
     ``bucket`` is the key where a bucket comes in several rows, each with its first node in front, or else 0.
     """
     key, hub, held, long = None, None, [], False
     for batch in batches:
-        keys, rest, nodes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "rest", "node"))
+        nodes, packed = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "key"))
+        keys, rest = packed >> 1, packed & 1 == 1
         if not len(keys):
             continue
         starts = np.flatnonzero(np.r_[keys[0] != key, keys[1:] != keys[:-1]])
@@ -262,10 +270,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, star_t
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links of similar documents reach."""
     sets = materialised(_sets(docs, words, percent))
     names = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    keys = sets.select(F.explode("search").alias("key"), F.lit(False).alias("rest"), "node").unionAll(
-        sets.select(F.explode("found").alias("key"), F.lit(True).alias("rest"), "node"))
+    keys = sets.select("node", F.explode("keys").alias("key"))
     traits = materialised(sets.where(F.col("n_shingles") > 0).groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity")))
-    buckets = materialised(keys.repartition("key").sortWithinPartitions("key", "rest", "node")
+    buckets = materialised(keys.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "node")
                                .mapInArrow(_buckets, "bucket long, nodes array<long>").distinct())
     hub = F.element_at("nodes", 1)
     pairs = buckets.select(hub.alias("a"), F.explode("nodes").alias("b")).where(F.col("a") != F.col("b")).distinct()
