@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import traffic
 from tidemark.operators.late import route_late
+from tidemark.operators.similarity import similar_items as most_similar
 from tidemark.operators.windows import (
     cumulative_window_agg,
     event_time,
@@ -370,3 +371,24 @@ c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*)
 SELECT c.first_day, c.days_later, c.visitors, c.visitors / z.visitors AS share
 FROM c JOIN c z ON z.first_day = c.first_day AND z.days_later = 0
 """
+
+
+def similar_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Recommendations: for each item the 5 others whose interested users (who carted, favoured or bought it) overlap most with its own."""
+    interests = read_table(spark, data_dir, "user_behavior").where(F.col("behavior").isin("cart", "fav", "buy"))
+    found = most_similar(interests, "item_id", "user_id", n)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("other").alias("other_item_id"), "users_both", "similarity")
+
+
+SIMILAR_ITEMS_SQL = """
+WITH i AS (SELECT DISTINCT item_id, user_id FROM user_behavior
+           WHERE behavior IN ('cart', 'fav', 'buy') AND item_id IS NOT NULL AND user_id IS NOT NULL),
+s AS (SELECT item_id, count(*) AS n FROM i GROUP BY item_id),
+b AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS users_both
+      FROM i x JOIN i y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL),
+r AS (SELECT b.*, users_both / (s.n + o.n - users_both) AS similarity
+      FROM b JOIN s USING (item_id) JOIN s o ON o.item_id = b.other_item_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id) AS INTEGER) AS rank,
+       other_item_id, users_both, similarity
+FROM r QUALIFY rank <= 5
+"""
