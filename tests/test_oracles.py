@@ -9,7 +9,7 @@ from table_folders import data_root
 from oracle import assert_same
 
 PLAN_MODULES = ["behavior", "clicks", "marketing", "sensors", "weblog", "logins", "orders", "customers", "oil",
-                "corpus", "reports"]
+                "corpus", "reports", "feeds"]
 
 
 def _cases():

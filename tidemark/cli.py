@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tidemark.plans import behavior, clicks, corpus, customers, logins, marketing, oil, orders, reports, sensors, weblog
+from tidemark.plans import behavior, clicks, corpus, customers, feeds, logins, marketing, oil, orders, reports, sensors, weblog
 from tidemark.session import get_session
 from tidemark.streaming.closing import start_closing
 from tidemark.streaming.forms import CLOSING_FORMS
 from tidemark.streaming.merging import latest_profiles, profile_histories, start_merging
 
-PLAN_MODULES = (behavior, clicks, marketing, sensors, weblog, logins, orders, customers, oil, corpus, reports)
+PLAN_MODULES = (behavior, clicks, marketing, sensors, weblog, logins, orders, customers, oil, corpus, reports, feeds)
 
 # Jobs whose rows are routed: the column whose values name the output folders.
 ROUTED_BY = {
