@@ -71,3 +71,12 @@ def test_repeated_rows_and_ids(spark):
     df = spark.createDataFrame([(*r, "x", "y") for r in repeated], VECTORS)
     for search in (nearest, top_inner_products):
         assert by_query(search(df, F.col("vec_id") % 20 == 0, 3)) == {0: [(7, 5.0), (9, 4.0), (18, 3.0)]}
+
+
+def test_pairs_of_shards_and_query_blocks_are_not_sorted(spark, capsys):
+    """Each pair holds a whole shard: sorting them would write the table once for each block of queries."""
+    df = spark.createDataFrame([(i, [1.0, float(i)], "x", "y") for i in range(40)], VECTORS)
+    top_inner_products(df, F.col("vec_id") % 20 == 0, 3).explain()
+    operators = [line.split("- ")[-1].split()[0] for line in capsys.readouterr().out.splitlines() if "- " in line]
+    below = operators[operators.index("MapInArrow") + 1:]
+    assert below[:2] == ["Project", "CartesianProduct"]

@@ -2,7 +2,8 @@
 
 Candidates are dealt to shards of bounded size, each with a ball tree of its own. Blocks of queries
 walk a tree by the highest possible inner product of its balls, and skip a ball that cannot reach
-the k-th score that a query has so far; that score goes along from shard to shard.
+the k-th score that a query has so far; that score goes along from shard to shard. Work grows with
+queries times vectors, what is written to disk only with the vectors.
 
 Defined results: vectors that are null, empty or hold null or non-finite components take no part;
 vectors of different length never meet; a query never finds its own id; equal scores go to the
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read
 from tidemark.llm.vectors import asked_once, best, block, finite, pack, unpack
 
-#: Vectors in a shard, in a leaf of its tree, in a block of queries, and shards that one task goes through.
-SHARD, LEAF, QUERIES, RUN = 4096, 128, 1024, 8
+#: Vectors in a shard, in a leaf of its tree and in a block of queries.
+SHARD, LEAF, QUERIES = 4096, 128, 2048
+#: Blocks of queries that one task goes through, and most tasks that share the shards for them.
+RUN, TASKS = 8, 128
 
 
 def build_tree(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -87,41 +90,34 @@ def search(queries: np.ndarray, own: np.ndarray, tree: tuple[np.ndarray, ...], s
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row for which ``is_query`` holds, the ``k`` largest inner products with other rows."""
     rows = finite(vectors).withColumn("length", F.size("embedding").cast("long"))
-    n = rows.count()
-    shards = -(-n // SHARD)
-    groups = max(1, -(-shards // RUN))
+    n, n_queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
     tree = "ids binary, vectors binary, balls binary, centers binary, radii binary"
-    shard = block(SHARD, n)
-    trees = pack(rows.withColumn("shard", shard), ["length", "shard"], build_tree, tree).withColumn("run", F.pmod("shard", F.lit(groups)))
+    trees = pack(rows.withColumn("shard", block(SHARD, n)), ["length", "shard"], build_tree, tree)
     queries = asked_once(rows.where(is_query)).withColumn("length", F.size("embedding").cast("long"))
-    asked = pack(queries.withColumn("block", block(QUERIES, n)), ["length", "block"]).toDF("length", "block", "query_ids", "queries")
-    asked = asked.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
+    asked = pack(queries.withColumn("block", block(QUERIES, n_queries)), ["length", "block"]).toDF("length", "block", "query_ids", "queries")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, state = None, None
-
-        def answer() -> pa.RecordBatch:
-            own, _, scores, found = state
+        best_so_far = {}
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at] for name in batch.schema.names}
+                own, queries = unpack(row["query_ids"].as_buffer(), row["queries"].as_buffer())
+                ids, x = unpack(row["ids"].as_buffer(), row["vectors"].as_buffer())
+                balls, radii = np.frombuffer(row["balls"].as_buffer(), np.int64).reshape(-1, 4), np.frombuffer(row["radii"].as_buffer())
+                centers = np.frombuffer(row["centers"].as_buffer()).reshape(len(balls), -1)
+                key = row["length"].as_py(), row["block"].as_py()
+                if key not in best_so_far:
+                    best_so_far[key] = own.copy(), np.full((len(own), k), -np.inf), np.full((len(own), k), np.iinfo(np.int64).max)
+                search(queries, own, (ids, x, balls, centers, radii), *best_so_far[key][1:])
+        for own, scores, found in best_so_far.values():
             real = np.isfinite(scores)
-            return pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(own[:, None], found.shape)[real]), pa.array(found[real]), pa.array(scores[real])],
-                                              names=["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(own[:, None], found.shape)[real]), pa.array(found[real]), pa.array(scores[real])],
+                                             names=["query_id", "vec_id", "score"])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (row["length"], row["run"], row["block"]) != at:
-                    if state:
-                        yield answer()
-                    at = row["length"], row["run"], row["block"]
-                    own, queries = unpack(row["query_ids"], row["queries"])
-                    state = own, queries, np.full((len(own), k), -np.inf), np.full((len(own), k), np.iinfo(np.int64).max)
-                own, queries, scores, found = state
-                ids, x = unpack(row["ids"], row["vectors"])
-                balls, radii = np.frombuffer(row["balls"], np.int64).reshape(-1, 4), np.frombuffer(row["radii"])
-                search(queries, own, (ids, x, balls, np.frombuffer(row["centers"]).reshape(len(balls), -1), radii), scores, found)
-        if state:
-            yield answer()
-
-    met = asked.join(trees, ["length", "run"]).sortWithinPartitions("length", "run", "block", "shard")
+    # Trees stream past a few blocks of queries that a task holds, so pairs of the two are never sorted or written.
+    trees = trees.repartition(max(1, min(TASKS, -(-n // SHARD))), "shard")
+    asked = asked.repartition(max(1, -(-n_queries // (QUERIES * RUN))), "block")
+    met = trees.hint("shuffle_replicate_nl").join(asked, "length")
     return best(met.mapInArrow(run, "query_id long, vec_id long, score double"), k)
 
 
