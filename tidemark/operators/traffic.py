@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import polynomial_offset
-from tidemark.operators.ranking import ranking_report, top_n
+from tidemark.operators.ranking import ranking_report, top_counts, top_n
 from tidemark.operators.windows import sliding_window_agg, tumbling_window, tumbling_window_agg
 
 
@@ -28,11 +28,10 @@ def hot_items(
 
     Output: ``window_end, item_id, cnt, rank``; ties go to the smaller item.
     Counting runs through ``sliding_window_agg`` (pane counts, no per-row
-    fan-out); ranking keeps n rows per window with a partial group limit.
+    fan-out); ranking sorts only rows that can be among a window's first n.
     """
     counts = sliding_window_agg(views, time_col, size_s, slide_s, [item_col])
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col(item_col).asc()], n)
-    return ranked.select("window_end", item_col, "cnt", "rank")
+    return top_counts(counts, "window_end", item_col, n).select("window_end", item_col, "cnt", "rank")
 
 
 def hot_items_report(ranked: DataFrame, item_col: str = "item_id") -> DataFrame:

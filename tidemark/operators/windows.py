@@ -141,16 +141,10 @@ def sliding_window_agg(
         *[(-F.col(f"_v_{n}")).alias(f"d_{n}") for n in sums],
     )
     deltas = panes.select(*keys, F.explode(F.array(enter, leave)).alias("_e")).select(*keys, "_e.*")
-    if keys:
-        # Cluster by key once: the merge of equal starts and the running sum
-        # below both reuse this partitioning.
-        deltas = deltas.repartition(*keys)
-    events = deltas.groupBy(*keys, "s").agg(
-        F.sum("dn").alias("dn"), *[F.sum(f"d_{n}").alias(f"d_{n}") for n in sums])
 
     w = Window.partitionBy(*keys).orderBy("s")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.select(
+    events = deltas.select(
         *keys,
         "s",
         F.lead("s").over(w).alias("next_s"),
@@ -158,7 +152,8 @@ def sliding_window_agg(
         *[F.sum(f"d_{n}").over(running).alias(f"run_{n}") for n in sums],
     )
     starts = F.explode(F.sequence(F.col("s"), F.col("next_s") - F.lit(slide), F.lit(slide)))
-    out = (events.where(F.col("run_n") > 0)
+    # Of changes at the same start, the last one holds the sum of them all.
+    out = (events.where((F.col("next_s") > F.col("s")) & (F.col("run_n") > 0))
                  .select(*keys, starts.alias("_ws"), "run_n", *[f"run_{n}" for n in sums]))
     return out.select(
         F.timestamp_micros(F.col("_ws")).alias("window_start"),
