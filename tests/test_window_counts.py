@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import top_counts, top_n
-from tidemark.operators.traffic import hot_items
+from tidemark.operators.traffic import hot_items, hot_items_report
 
 
 def plan(df, capsys):
@@ -30,3 +30,11 @@ def test_hot_items_sorts_only_rows_within_their_windows_limits(spark, capsys):
     views = spark.range(100).selectExpr("id AS item_id", "timestamp_seconds(id * 60) AS event_time")
     ranking = plan(hot_items(views), capsys).split("WindowGroupLimit [window_end", 2)[2].splitlines()
     assert "Sort" in ranking[1] and any("BroadcastHashJoin" in line for line in ranking[2:6])
+
+
+def test_report_is_made_from_rows_within_the_limits(spark, capsys):
+    views = spark.range(100).selectExpr("id % 7 AS item_id", "timestamp_seconds(id * 60) AS event_time")
+    report = hot_items_report(hot_items(views))
+    assert "BroadcastHashJoin" in plan(report, capsys)
+    first = report.orderBy("window_end").first()["report"]
+    assert first == "window_end=1970-01-01 00:05:00\n" + "\n".join(f"No.{i + 1} item={i} count=1" for i in range(5))
