@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import top_counts, top_n
 from tidemark.operators.traffic import hot_items, hot_items_report
+from tidemark.operators.windows import cumulative_window_agg
 
 
 def plan(df, capsys):
@@ -38,3 +39,10 @@ def test_report_is_made_from_rows_within_the_limits(spark, capsys):
     assert "BroadcastHashJoin" in plan(report, capsys)
     first = report.orderBy("window_end").first()["report"]
     assert first == "window_end=1970-01-01 00:05:00\n" + "\n".join(f"No.{i + 1} item={i} count=1" for i in range(5))
+
+
+def test_cumulative_counts_shuffle_once(spark, capsys):
+    events = spark.range(100).selectExpr("id % 3 AS user_id", "timestamp_seconds(id * 60) AS event_time")
+    counts = cumulative_window_agg(events, "event_time", 1800, 3600, ["user_id"])
+    assert plan(counts, capsys).count("Exchange") == 1
+    assert sum(r["cnt"] for r in counts.where("window_end = window_start + INTERVAL 1 HOUR").collect()) == 100

@@ -185,21 +185,21 @@ def cumulative_window_agg(
 
     Each period ``[h, h + size)`` has windows ``[h, h + step)``, ``[h, h + 2 step)``
     ... ``[h, h + size)``. A row at time t belongs to those whose end is after t.
-    Rows are first counted per (key, step) bucket so the fan-out runs on
-    aggregated rows, not raw ones.
+    Each (key, period) is one row with a counter per window, so the rows are
+    grouped and shuffled once.
     """
     size, step = _micros(size_s), _micros(step_s)
     t = F.unix_micros(F.col(time_col))
-    buckets = (df.select(*keys, (t - F.pmod(t, F.lit(step))).alias("_b"))
-                 .groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n")))
-    period = F.col("_b") - F.pmod(F.col("_b"), F.lit(size))
-    ends = F.sequence(F.col("_b") + F.lit(step), period + F.lit(size), F.lit(step))
-    exploded = buckets.select(*keys, period.alias("_h"), F.explode(ends).alias("_e"), "_n")
-    return (exploded.groupBy(*keys, "_h", "_e").agg(F.sum("_n").alias(count_col))
-                    .select(*keys,
-                            F.timestamp_micros(F.col("_h")).alias("window_start"),
-                            F.timestamp_micros(F.col("_e")).alias("window_end"),
-                            count_col))
+    into = F.pmod(t, F.lit(size))
+    ends = range(step, size + 1, step)
+    periods = (df.select(*keys, (t - into).alias("_h"), into.alias("_t"))
+                 .groupBy(*keys, "_h").agg(*[F.count_if(F.col("_t") < end).alias(f"_n{end}") for end in ends]))
+    windows = F.array(*[F.struct((F.col("_h") + end).alias("e"), F.col(f"_n{end}").alias("n")) for end in ends])
+    return (periods.select(*keys, "_h", F.explode(windows).alias("_w")).where(F.col("_w.n") > 0)
+                   .select(*keys,
+                           F.timestamp_micros(F.col("_h")).alias("window_start"),
+                           F.timestamp_micros(F.col("_w.e")).alias("window_end"),
+                           F.col("_w.n").alias(count_col)))
 
 
 def session_window_agg(
