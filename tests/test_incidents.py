@@ -28,3 +28,13 @@ def test_incidents_equal_a_walk_through_the_alerts(spark, folder):
     got = reports.sensor_incidents(spark, data_dir)
     assert got.columns == ["sensor_id", "started_ts", "ended_ts", "jumps", "rises", "deviations"]
     assert want and sorted(map(list, got.collect())) == sorted(want)
+
+
+def test_alert_jobs_share_one_shuffle_of_the_readings(spark):
+    """Besides it, the lines are read for the two tables of what each hour hands on to the next."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = reports.sensor_incidents(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 3

@@ -7,12 +7,14 @@ buckets instead, so agreement checks the splitting.
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pytest
 
 from table_folders import data_root
 from oracle import duck_for
+from tidemark.operators.monitoring import rise_alerts
 from tidemark.plans import behavior, clicks, logins, sensors
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
@@ -79,6 +81,19 @@ def test_temperature_rise_alert_matches_simulation(spark, folder):
     assert got == want
 
 
+def test_rises_of_close_readings_match_simulation(spark):
+    """Made-up readings a few seconds apart over two hours, with equal times and values, one sensor without a name."""
+    rng, rows = random.Random(3), []
+    for sensor in ("", "busy", "b"):
+        t = 3000
+        for _ in range(3000 if sensor == "busy" else 200):
+            t += rng.choice([0, 1, 2, 3, 5, 9, 10, 11])
+            rows.append((len(rows), sensor, t, float(rng.choice([1, 2, 3, 3, 4]) + t // 15)))
+    df = spark.createDataFrame([(n, s or None, t, v) for n, s, t, v in rows], "line_no long, sensor_id string, ts_s long, temperature double")
+    got = rise_alerts(df, "sensor_id", "ts_s", "line_no", "temperature", sensors.hour_bucket())
+    assert sorted((r[0] or "", *r[1:]) for r in got.collect()) == simulate_rise(rows)
+
+
 def simulate_expiring_sum(readings, every=10, ttl=5):
     by = defaultdict(list)
     for line_no, sid, t, v in readings:

sensor_incidents: share one shuffle of the readings between the alert jobs

Symptom: sensor_incidents shuffled many times its input; the readings alone went through three shuffles, and the rise rule sent them through three more.
Evidence: over 0.01 GB of sensor lines, 125 MB of shuffle written and 175 MB read, 5269 JVM CPU seconds per GB.
Fix: readings are dealt out by sensor and hour before helper columns are added, so that all alert jobs read one shuffle. What an hour hands on to the next no longer carries its sort columns. The rise rule goes through held rises only, in one shuffle for both passes, and incidents take their times from the session.
Effect: at 1 GB of input CPU 974 -> 753 s, shuffle 1.27 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 3288 -> 2469 s, shuffle 7.61 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.13 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 604 -> 839 MB; with hot keys, at 1 GB of input CPU 935 -> 773 s, shuffle 1.27 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.19 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -125,7 +125,9 @@ def rise_alerts(readings: DataFrame, key: str, ts: str, tie: str, value: str, bu
     moved = prev.withColumns({"_rises": F.coalesce(F.col(value) > F.col(f"prev1_{value}"), F.lit(False)),
                               "_falls": F.coalesce(F.col(value) < F.col(f"prev1_{value}"), F.lit(False))})
     until = with_next_match(moved, [key], order, None, F.col("_falls"), [ts], out_col="_fall")
-    marked = until.select(key, ts, tie, F.col(f"_fall.{ts}").alias("_fall_ts"), "_rises", "_falls")
-    rises = accept_offers(marked, [key], ts, tie, "_rises", "_falls", 1, int(hold_s)).where("accepted")
     alert = F.col(ts) + F.lit(int(hold_s))
-    return rises.where(F.col("_fall_ts").isNull() | (F.col("_fall_ts") >= alert)).select(key, F.col(ts).alias("rise_ts"), alert.alias("alert_ts"))
+    # A rise whose fall comes in time only holds off others before that fall, which don't alert either.
+    fall_ts = F.col(f"_fall.{ts}")
+    held = until.where(F.col("_rises") & (fall_ts.isNull() | (fall_ts >= alert))).select(key, ts, tie, "_rises", "_falls")
+    rises = accept_offers(held, [key], ts, tie, "_rises", "_falls", 1, int(hold_s)).where("accepted")
+    return rises.select(key, F.col(ts).alias("rise_ts"), alert.alias("alert_ts"))

@@ -32,6 +32,12 @@ def _clustered(df: DataFrame, keys: Sequence[str], bucket: Column | None) -> Dat
     return df.withColumn("_bkt", bucket).withColumn("_k", F.struct(*[F.col(k) for k in keys]))
 
 
+def _dealt(df: DataFrame, keys: Sequence[str], bucket: Column | None) -> DataFrame:
+    """Deal the rows out by key and bucket as they are, so that helper columns aren't shuffled and
+    steps that need the same columns of the same rows share one shuffle."""
+    return df if bucket is None else df.repartition(F.struct(*[F.col(k) for k in keys]), bucket)
+
+
 def with_running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -49,11 +55,8 @@ def with_running_totals(
     sums become 0 counts / null sums at the start).
     """
     sums = dict(sums or {})
-    staged = _clustered(df, keys, bucket)
-    for name, c in sums.items():
-        staged = staged.withColumn(f"_v_{name}", c)
-    per_bucket = staged.groupBy("_k", "_bkt").agg(
-        F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_v_{n}").alias(f"_bs_{n}") for n in sums])
+    per_bucket = _clustered(df, keys, bucket).groupBy("_k", "_bkt").agg(
+        F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{n}") for n, c in sums.items()])
     before = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         "_k", "_bkt",
@@ -62,9 +65,8 @@ def with_running_totals(
 
     upper = Window.currentRow if include_current else -1
     inside = Window.partitionBy("_k", "_bkt").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upper)
-    counted = staged.withColumn("_in", F.count(F.lit(1)).over(inside))
-    for n in sums:
-        counted = counted.withColumn(f"_is_{n}", F.sum(f"_v_{n}").over(inside))
+    counted = _clustered(_dealt(df, keys, bucket), keys, bucket).withColumns(
+        {"_in": F.count(F.lit(1)).over(inside), **{f"_is_{n}": F.sum(c).over(inside) for n, c in sums.items()}})
     out = counted.join(carry, ["_k", "_bkt"], "left")
     out = out.withColumn(count_col, (F.col("_in") + F.coalesce(F.col("_cn"), F.lit(0))).cast("long"))
     for n in sums:
@@ -72,7 +74,7 @@ def with_running_totals(
         total = F.when(inside_sum.isNull(), carried).when(carried.isNull(), inside_sum) \
                  .otherwise(inside_sum + carried)
         out = out.withColumn(n, total)
-    out = out.drop("_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("v", "is", "cs", "bs")])
+    out = out.drop("_in", "_cn", *[f"_{p}_{n}" for n in sums for p in ("is", "cs")])
     return out if keep_cluster else out.drop("_k", "_bkt")
 
 
@@ -94,23 +96,19 @@ def with_previous(
     ``k`` rows of the key's earlier buckets, gathered from the last ``k`` rows
     of each bucket (at most k non-empty buckets back suffice).
     """
-    order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = _clustered(df, keys, bucket)
-    for name, c in zip(order_names, order_by):
-        staged = staged.withColumn(name, c)
     inside = Window.partitionBy("_k", "_bkt").orderBy(*order_by)
-    staged = staged.withColumn("_rn", F.row_number().over(inside))
-    for j in range(1, k + 1):
-        for c in cols:
-            staged = staged.withColumn(f"_lag{j}_{c}", F.lag(c, j).over(inside))
+    staged = _clustered(_dealt(df, keys, bucket), keys, bucket).withColumns(
+        {"_rn": F.row_number().over(inside), **{f"_lag{j}_{c}": F.lag(c, j).over(inside) for j in range(1, k + 1) for c in cols}})
 
+    order_names = [f"_o{i}" for i in range(len(order_by))]
     tail_struct = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
     last_k = Window.partitionBy("_k", "_bkt").orderBy(*[F.col(n).desc() for n in order_names])
-    # The last k rows of each bucket, oldest first.
-    tails = (staged.select("_k", "_bkt", tail_struct.alias("_t"), F.row_number().over(last_k).alias("_rk"))
+    # The last k rows of each bucket, oldest first; once in order, they go on without the order's columns.
+    tails = (_clustered(df, keys, bucket).withColumns(dict(zip(order_names, order_by)))
+                   .select("_k", "_bkt", tail_struct.alias("_t"), F.row_number().over(last_k).alias("_rk"))
                    .where(F.col("_rk") <= k)
                    .groupBy("_k", "_bkt")
-                   .agg(F.array_sort(F.collect_list("_t")).alias("_tail")))
+                   .agg(F.transform(F.array_sort(F.collect_list("_t")), lambda t: F.struct(*[t[c].alias(c) for c in cols])).alias("_tail")))
     earlier = Window.partitionBy("_k").orderBy("_bkt").rowsBetween(-k, -1)
     gathered = F.flatten(F.collect_list("_tail").over(earlier))
     start = F.greatest(F.size(gathered) - F.lit(k) + F.lit(1), F.lit(1))
@@ -124,7 +122,7 @@ def with_previous(
             from_carry = F.when(idx >= 1, F.get(F.col("_carry"), idx - 1)[c])
             out = out.withColumn(f"{prefix}{j}_{c}",
                                  F.when(F.col("_rn") > j, F.col(f"_lag{j}_{c}")).otherwise(from_carry))
-    out = out.drop("_rn", "_carry", *order_names, *[f"_lag{j}_{c}" for j in range(1, k + 1) for c in cols])
+    out = out.drop("_rn", "_carry", *[f"_lag{j}_{c}" for j in range(1, k + 1) for c in cols])
     return out if keep_cluster else out.drop("_k", "_bkt")
 
 
@@ -147,20 +145,17 @@ def with_next_match(
     table with one row per (key, bucket). ``order_by`` must be a total order.
     """
     order_names = [f"_o{i}" for i in range(len(order_by))]
-    staged = _clustered(df, keys, bucket).withColumn("_m", F.coalesce(match, F.lit(False)))
-    for name, c in zip(order_names, order_by):
-        staged = staged.withColumn(name, c)
-    payload = F.struct(*[F.col(n) for n in order_names], *[F.col(c).alias(c) for c in cols])
+    helpers = {"_m": F.coalesce(match, F.lit(False)), **dict(zip(order_names, order_by))}
+    found = F.struct(*[F.col(c).alias(c) for c in cols])
     later_inside = (Window.partitionBy("_k", "_bkt").orderBy(*[F.col(n).desc() for n in order_names])
                           .rowsBetween(Window.unboundedPreceding, -1))
-    staged = staged.withColumn("_nx", F.last(F.when(F.col("_m"), payload), ignorenulls=True).over(later_inside))
-    per_bucket = staged.groupBy("_k", "_bkt").agg(F.min(F.when(F.col("_m"), payload)).alias("_bf"))
+    staged = _clustered(_dealt(df, keys, bucket), keys, bucket).withColumns(helpers).withColumn(
+        "_nx", F.last(F.when(F.col("_m"), found), ignorenulls=True).over(later_inside))
+    first = F.min(F.when(F.col("_m"), F.struct(*order_names, found.alias("found"))))
+    per_bucket = _clustered(df, keys, bucket).withColumns(helpers).groupBy("_k", "_bkt").agg(first["found"].alias("_bf"))
     later_buckets = (Window.partitionBy("_k").orderBy(F.col("_bkt").desc())
                            .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select("_k", "_bkt", F.last("_bf", ignorenulls=True).over(later_buckets).alias("_carry"))
     out = staged.join(carry, ["_k", "_bkt"], "left")
-    found = F.coalesce(F.col("_nx"), F.col("_carry"))
-    out = (out.withColumn(out_col, F.struct(*[found[c].alias(c) for c in cols]))
-              .withColumn(out_col, F.when(found.isNotNull(), F.col(out_col)))
-              .drop("_m", "_nx", "_carry", *order_names))
+    out = out.withColumn(out_col, F.coalesce("_nx", "_carry")).drop("_m", "_nx", "_carry", *order_names)
     return out if keep_cluster else out.drop("_k", "_bkt")

@@ -116,7 +116,8 @@ def accept_offers(rows: DataFrame, keys: Sequence[str], ts: str, tie: str, offer
         raise ValueError(f"an expiry of up to {PIECE_S} seconds is supported")
     groups, kept = [*keys, "_piece"], [c for c in rows.columns if c not in (offers, clears)]
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_piece", F.floor(F.col(ts) / PIECE_S))
+    # Both passes read this one shuffle. Structs are equal where their nulls match, so the join meets the rows where they lie.
+    dealt = rows.withColumn("_piece", F.floor(F.col(ts) / PIECE_S)).repartition(parts, F.struct(*groups))
     types = {f.name: f.dataType.simpleString() for f in dealt.schema}
     key_schema = ", ".join(f"{c} {types[c]}" for c in groups)
 
@@ -171,12 +172,11 @@ def accept_offers(rows: DataFrame, keys: Sequence[str], ts: str, tie: str, offer
         answer = pdf[kept].iloc[p.rows].reset_index(drop=True)
         return answer.assign(accepted=prior < quota, prior=prior, first=first)
 
-    staged = dealt.repartition(parts, *groups).sortWithinPartitions(*groups, ts, tie)
+    staged = dealt.sortWithinPartitions(*groups, ts, tie)
     summaries = _whole_groups(staged, groups, sum_up, f"{key_schema}, ways array<array<long>>")
     by_key = summaries.repartition(parts, *keys).sortWithinPartitions(*groups)
     states = _whole_groups(by_key, list(keys), chain, f"{key_schema}, _count int, _last long, _first long")
-    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    met = dealt.alias("d").join(states.alias("s"), [F.col("d._piece") == F.col("s._piece"), *same], "left")
+    met = dealt.alias("d").join(states.alias("s"), F.struct(*[f"d.{c}" for c in groups]) == F.struct(*[f"s.{c}" for c in groups]), "left")
     started = met.select("d.*", "s._count", "s._last", "s._first").repartition(parts, *groups).sortWithinPartitions(*groups, ts, tie)
     schema = ", ".join(f"{c} {types[c]}" for c in kept) + ", accepted boolean, prior int, first long"
     return _whole_groups(started, groups, accept, schema)

@@ -25,9 +25,10 @@ def sensor_incidents(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> D
              "deviations": (sensors.mean_deviation_alert, "ts_s")}
     alerts = reduce(DataFrame.unionAll, (
         job(spark, data_dir).select("sensor_id", F.col(at).cast("long").alias("ts_s"), F.lit(kind).alias("kind")) for kind, (job, at) in kinds.items()))
-    return session_window_agg(alerts.withColumn("event_time", event_time("ts_s")), "event_time", gap_s, ["sensor_id"], [
-        F.min("ts_s").alias("started_ts"), F.max("ts_s").alias("ended_ts"), *[_count(F.col("kind") == kind).alias(kind) for kind in kinds],
-    ]).select("sensor_id", "started_ts", "ended_ts", *kinds)
+    cases = session_window_agg(alerts.withColumn("event_time", event_time("ts_s")), "event_time", gap_s, ["sensor_id"],
+                               [_count(F.col("kind") == kind).alias(kind) for kind in kinds])
+    return cases.select("sensor_id", F.unix_seconds("session_start").alias("started_ts"),
+                        (F.unix_seconds("session_end") - gap_s).alias("ended_ts"), *kinds)
 
 
 def install_survival(spark: SparkSession, data_dir: str) -> DataFrame:
