unique_visitors_bitmap: read the characters of ASCII text without hex digits

Symptom: unique_visitors_bitmap spent most of its time on hashing user ids, not on counting them.
Evidence: over 0.06 GB, 371 JVM CPU seconds per GB and 9 of GC; 20 of 22 CPU seconds lay in the stage that hashes. Each character was cut out of a hex text and converted back to a number.
Fix: text of ASCII characters, such as ids and addresses, is split into characters and their codes taken directly; other text goes the old way. A step that the optimizer removed anyway is gone.
Effect: at 1 GB of input CPU 672 -> 298 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3731 -> 1193 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 82 -> 30 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 640 -> 305 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,12 +14,17 @@ _TWO_31 = 1 << 31
 
 
 def _utf16_units(s: Column) -> Column:
-    """UTF-16 code units of ``s`` as an array of longs (surrogate pairs split, as the JVM sees them)."""
+    """UTF-16 code units of ``s`` as an array of longs (surrogate pairs split, as the JVM sees them).
+
+    ASCII text, such as ids and addresses, has one unit per character; only other text takes the way through hex digits.
+    """
+    ascii_units = F.transform(F.split(s, ""), lambda c: F.ascii(c).cast("long"))
     hexed = F.hex(F.encode(s, "UTF-16BE"))
     n_units = F.length(hexed) / F.lit(4)
     positions = F.sequence(F.lit(0), (n_units - F.lit(1)).cast("int"))
     units = F.transform(positions, lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"))
-    return F.when(F.length(hexed) == 0, F.array().cast("array<long>")).otherwise(units)
+    return (F.when(F.octet_length(s) == 0, F.array().cast("array<long>"))
+             .when(F.octet_length(s) == F.length(s), ascii_units).otherwise(units))
 
 
 def jvm_string_hash(s: Column) -> Column:

@@ -71,10 +71,9 @@ def unique_visitors_bitmap(views: DataFrame, time_col: str = "event_time", user_
 
     Each user sets the bit at ``polynomial_offset(decimal text of id)``; users
     whose offsets collide count once. Counting distinct offsets gives exactly
-    the number of set bits without materialising a bitmap per window. Only one
-    row for each user and window is hashed.
+    the number of set bits without materialising a bitmap per window.
     """
-    visitors = tumbling_window(views, time_col, size_s).select("window_end", user_col).distinct()
+    visitors = tumbling_window(views, time_col, size_s)
     offsets = visitors.select("window_end", polynomial_offset(F.col(user_col).cast("string"), base, bits).alias("offset"))
     return offsets.distinct().groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
 
