@@ -6,6 +6,7 @@ import numpy as np
 from table_folders import data_root
 from tokenizers import Tokenizer
 
+from tidemark.llm import bpe
 from tidemark.llm.bpe import decode, default_vocabulary, encode, token_report
 
 ODD = [None, "", "  ", "aaaa aaaaa aaaaaaaa", "It's WE'LL they're can't 'S", "ΑΣ ΣΑΣ. İstanbul ǅ ŉ", "éà ́x ﬁ Å",
@@ -34,3 +35,17 @@ def test_report_over_the_tables(spark):
         text = own.decode(ids, skip_special_tokens=False)
         want.append((r.doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
     assert sorted(map(tuple, token_report(spark, folder).collect())) == sorted(want)
+
+
+def test_full_store_keeps_frequent_words(monkeypatch):
+    """Made-up texts with one word in all of them, new words in each, and a store that is soon full."""
+    monkeypatch.setattr(bpe, "STORE_WORDS", 40)
+    encoder, own, learned = bpe._Encoder(bpe.vocabulary(default_vocabulary())), Tokenizer.from_file(default_vocabulary()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: learned.extend(pieces) or learn(pieces))
+    for i in range(40):
+        texts = [f"often <|endoftext|>x{i} " + " ".join(f"New{i}-{j}!" for j in range(i % 7)), None, "", f"word{i // 9} often"]
+        ids, ends = encoder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert len(encoder.place) < 60
+    assert learned.count("often") == 1

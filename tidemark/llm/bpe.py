@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with a public tokenizer's vocabulary.
 
 The distinct words of a batch are merged together: their symbols lie in one flat
-array, and each numpy round finds the lowest-ranked pair of every word by binary
-search over the sorted keys of all pairs. Words met before come from a bounded
+array, and each numpy round merges the lowest-ranked pair of every word. Ranks come
+from a binary search over the sorted keys of all pairs. Words met before come from a bounded
 per-task store.
 
 The vocabulary is a tokenizers JSON file of the kind "BPE with word ends": text in
@@ -21,6 +21,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from tidemark.llm.common import read
 
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct words that a task keeps encoded; then it starts anew.
+#: Distinct words that a task keeps encoded; then it forgets the half that it met least.
 STORE_WORDS = 150_000
 #: Texts that are encoded together.
 TEXTS = 200
@@ -68,10 +69,18 @@ class Vocabulary:
         left, right, made = (np.array(x, np.int64) for x in zip(*((ids[a], ids[b], ids[a + b]) for a, b in model["merges"])))
         keys = left << 32 | right
         order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks, self.pair_made = keys[order], order, made[order]
+        self.pair_keys, self.pair_ranks, self.made = keys[order], order, made
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
+    def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The ranks of the pairs that begin at the places ``at``."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        known = (self.pair_keys[found] == keys) & (word[at] == word[after]) & (at < after)
+        return np.where(known, self.pair_ranks[found], _NO_PAIR)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and the number of each word's."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -80,11 +89,8 @@ class Vocabulary:
         symbols[ends - 1] = self.final[np.frombuffer(b"".join(w[-1:] for w in words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
         done_word, done_symbol, done_place = [], [], []
+        rank = self._ranks(symbols, word, np.arange(len(symbols)))
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            known = (self.pair_keys[at] == keys) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self.pair_ranks[at], _NO_PAIR), _NO_PAIR)
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lowest = np.minimum.reduceat(rank, starts)
             lengths = np.diff(np.r_[starts, len(word)])
@@ -97,9 +103,13 @@ class Vocabulary:
                 # Of pairs that overlap, as in "aaa", every other one merges, from the left.
                 run = np.maximum.accumulate(np.where(np.r_[True, hit[1:] != hit[:-1] + 1], np.arange(hit.size), 0))
                 hit = hit[(np.arange(hit.size) - run) % 2 == 0]
-                symbols[hit] = self.pair_made[at[hit]]
+                symbols[hit] = self.made[rank[hit]]
                 active[hit + 1] = False
-            symbols, word = symbols[active], word[active]
+            merged = (np.cumsum(active) - 1)[hit]
+            symbols, word, rank = symbols[active], word[active], rank[active]
+            if hit.size:  # only pairs with a merged symbol are new
+                new = np.r_[merged, np.maximum(merged - 1, 0)]
+                rank[new] = self._ranks(symbols, word, new)
         if not done_word:
             return np.empty(0, np.int32), np.zeros(0, np.int64)
         word, symbol = np.concatenate(done_word), np.concatenate(done_symbol)
@@ -120,12 +130,21 @@ class _Encoder:
 
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
-        self._clear()
-
-    def _clear(self) -> None:
-        self.place: dict[str, int] = {s: k for k, s in enumerate(self.vocab.special)}
-        self.flat = np.array([*self.vocab.special.values()], np.int32)
+        self.place: dict[str, int] = {s: k for k, s in enumerate(vocab.special)}
+        self.flat = np.array([*vocab.special.values()], np.int32)
         self.start = np.arange(len(self.place) + 1, dtype=np.int64)
+        self.met = np.zeros(len(self.place), np.int64)
+
+    def _forget(self) -> None:
+        """Keep the special tokens and the pieces met most often; earlier meetings count half from now on."""
+        special = len(self.vocab.special)
+        most = special + np.argsort(-self.met[special:], kind="stable")[:STORE_WORDS // 2]
+        keep = np.r_[:special, np.sort(most)]
+        pieces = [*self.place]
+        self.place = {pieces[k]: i for i, k in enumerate(keep.tolist())}
+        self.flat, sizes = _gather(self.flat, self.start, keep)
+        self.start = np.r_[0, np.cumsum(sizes)]
+        self.met = self.met[keep] // 2
 
     def _pieces(self, text: str) -> list[str]:
         if "<|" in text:
@@ -140,27 +159,31 @@ class _Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         # Lower case goes by single characters, so a final sigma stays an inner one.
-        words = [self.vocab.pattern.findall(unicodedata.normalize("NFC", p).replace("Σ", "σ").lower()) for p in pieces]
+        # No piece holds a line end, so all of them are changed as one text.
+        lower = unicodedata.normalize("NFC", "\n".join(pieces)).replace("Σ", "σ").lower()
+        words = [*map(self.vocab.pattern.findall, lower.split("\n"))]
         distinct = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
         ids, counts = self.vocab.merge([w.encode() for w in distinct]) if distinct else (np.empty(0, np.int32), np.empty(0, np.int64))
-        use = np.fromiter((distinct[w] for ws in words for w in ws), np.int64)
+        use = np.fromiter(map(distinct.__getitem__, chain.from_iterable(words)), np.int64)
         flat, sizes = _gather(ids, np.r_[0, np.cumsum(counts)], use)
         owner = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, words), np.int64, len(words)))
         per_piece = np.bincount(owner, weights=sizes, minlength=len(pieces)).astype(np.int64)
         self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
         self.flat = np.concatenate([self.flat, flat])
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(per_piece)])
+        self.met = np.concatenate([self.met, np.zeros(len(pieces), np.int64)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin and end."""
         pieces = [self._pieces(t) if t else [] for t in texts]
         if len(self.place) > STORE_WORDS:
-            self._clear()
+            self._forget()
         new = set().union(*pieces) - self.place.keys()
         if new:
             self._learn([*new])
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        use = np.fromiter((self.place[p] for ps in pieces for p in ps), np.int64, int(sizes.sum()))
+        use = np.fromiter(map(self.place.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
+        self.met += np.bincount(use, minlength=len(self.met))
         flat, counts = _gather(self.flat, self.start, use)
         ends = np.r_[0, np.cumsum(counts)]
         return flat, ends[np.r_[0, np.cumsum(sizes)]]
